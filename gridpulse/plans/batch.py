@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import anomalies as an
+from gridpulse.operators import feed as fd
+from gridpulse.operators import quality as qa
+from gridpulse.operators import seasonality as se
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import reports as rp
 from gridpulse.operators.cleaning import current_readings, listed
@@ -200,3 +203,92 @@ def anomaly_rate_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFr
             spark, tables_dir, ["asset_id", "date", "temperature_c", "vibration_mm"], ["asset_type", "manufacturer"]
         )
     )
+
+
+# -- data quality audits -----------------------------------------------------
+
+def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    assets, readings, logs = read_fleet(spark, tables_dir)
+    return {"assets": assets, "sensor_readings": readings, "maintenance_logs": logs}
+
+
+def audit_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.audit_unique_keys(_raw_tables(spark, tables_dir))
+
+
+def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.audit_not_null(_raw_tables(spark, tables_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.audit_foreign_keys(_raw_tables(spark, tables_dir))
+
+
+def audit_value_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.audit_value_domains(_raw_tables(spark, tables_dir))
+
+
+def exact_repeat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.exact_repeat_counts(_raw_tables(spark, tables_dir))
+
+
+# -- feed health -------------------------------------------------------------
+
+def asset_day_calendar(spark: SparkSession, tables_dir: str, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
+    return fd.asset_day_calendar(read_table(spark, tables_dir, "assets"), start, end)
+
+
+def missing_reading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.missing_reading_days(read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "assets"))
+
+
+def reading_completeness(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    return fd.reading_completeness(
+        read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "assets"), year
+    )
+
+
+def late_readings(spark: SparkSession, tables_dir: str, late_after_hours: float = 48) -> DataFrame:
+    return fd.late_readings(read_table(spark, tables_dir, "sensor_readings"), late_after_hours)
+
+
+def reading_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.reading_versions(read_table(spark, tables_dir, "sensor_readings"))
+
+
+def asset_reporting_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.asset_reporting_span(read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "assets"))
+
+
+def silent_assets(spark: SparkSession, tables_dir: str, as_of=None, quiet_days: int = 3) -> DataFrame:
+    return fd.silent_assets(
+        read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "assets"), as_of, quiet_days
+    )
+
+
+def fleet_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.fleet_composition(read_table(spark, tables_dir, "assets"), read_table(spark, tables_dir, "sensor_readings"))
+
+
+def profile_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.profile_sensor_readings(read_table(spark, tables_dir, "sensor_readings"))
+
+
+def daily_fleet_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.daily_fleet_output(
+        listed_current(spark, tables_dir, ["asset_id", "date", "output_kw", "efficiency"], ["asset_type"])
+    )
+
+
+def rolling_7day_efficiency(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return fd.rolling_efficiency(listed_current(spark, tables_dir, ["asset_id", "date", "efficiency"]), days)
+
+
+# -- seasonality ---------------------------------------------------------------
+
+def seasonal_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.seasonal_efficiency(listed_current(spark, tables_dir, ["asset_id", "date", "efficiency"], ["asset_type"]))
+
+
+def efficiency_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.efficiency_vs_expected(seasonal_efficiency(spark, tables_dir))

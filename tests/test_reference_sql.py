@@ -7,8 +7,11 @@ import os
 import pytest
 
 from gridpulse.operators import anomalies as an
+from gridpulse.operators import feed as fd
+from gridpulse.operators import quality as qa
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import reports as rp
+from gridpulse.operators import seasonality as se
 from gridpulse.operators.rollups import EFFICIENCY_METRICS_SQL
 from gridpulse.plans import batch
 
@@ -50,6 +53,24 @@ CASES = {
     "fault_day_runs": (batch.fault_day_runs, an.FAULT_DAY_RUNS_SQL),
     "monthly_anomaly_trend": (batch.monthly_anomaly_trend, an.MONTHLY_ANOMALY_TREND_SQL),
     "anomaly_rate_by_manufacturer": (batch.anomaly_rate_by_manufacturer, an.ANOMALY_RATE_BY_MANUFACTURER_SQL),
+    "audit_unique_keys": (batch.audit_unique_keys, qa.AUDIT_UNIQUE_KEYS_SQL),
+    "audit_not_null": (batch.audit_not_null, qa.AUDIT_NOT_NULL_SQL),
+    "audit_foreign_keys": (batch.audit_foreign_keys, qa.AUDIT_FOREIGN_KEYS_SQL),
+    "audit_value_domains": (batch.audit_value_domains, qa.AUDIT_VALUE_DOMAINS_SQL),
+    "exact_repeat_counts": (batch.exact_repeat_counts, qa.EXACT_REPEAT_COUNTS_SQL),
+    "asset_day_calendar": (batch.asset_day_calendar, fd.ASSET_DAY_CALENDAR_SQL),
+    "missing_reading_days": (batch.missing_reading_days, fd.MISSING_READING_DAYS_SQL),
+    "reading_completeness": (batch.reading_completeness, fd.READING_COMPLETENESS_SQL),
+    "late_readings": (batch.late_readings, fd.LATE_READINGS_SQL),
+    "reading_versions": (batch.reading_versions, fd.READING_VERSIONS_SQL),
+    "asset_reporting_span": (batch.asset_reporting_span, fd.ASSET_REPORTING_SPAN_SQL),
+    "silent_assets": (batch.silent_assets, fd.SILENT_ASSETS_SQL),
+    "fleet_composition": (batch.fleet_composition, fd.FLEET_COMPOSITION_SQL),
+    "profile_sensor_readings": (batch.profile_sensor_readings, fd.PROFILE_SENSOR_READINGS_SQL),
+    "daily_fleet_output": (batch.daily_fleet_output, fd.DAILY_FLEET_OUTPUT_SQL),
+    "rolling_7day_efficiency": (batch.rolling_7day_efficiency, fd.ROLLING_7DAY_EFFICIENCY_SQL),
+    "seasonal_efficiency": (batch.seasonal_efficiency, se.SEASONAL_EFFICIENCY_SQL),
+    "efficiency_vs_expected": (batch.efficiency_vs_expected, se.EFFICIENCY_VS_EXPECTED_SQL),
 }
 
 
@@ -61,7 +82,10 @@ def tables(request):
     return directory, duckdb_over(directory)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+ONLY = os.environ.get("GRIDPULSE_ONLY")
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if not ONLY or n in ONLY.split(",")))
 def test_matches_reference(spark, tables, name):
     directory, con = tables
     job, sql = CASES[name]
