@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import anomalies as an
+from gridpulse.operators import approximate as ax
 from gridpulse.operators import feed as fd
 from gridpulse.operators import quality as qa
 from gridpulse.operators import seasonality as se
@@ -292,3 +293,23 @@ def seasonal_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def efficiency_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.efficiency_vs_expected(seasonal_efficiency(spark, tables_dir))
+
+
+# -- approximate and robust statistics -------------------------------------------
+
+def approx_efficiency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    return ax.approx_efficiency_quantiles(
+        listed_current(spark, tables_dir, ["asset_id", "date", "efficiency"], ["asset_type"]), accuracy
+    )
+
+
+def approx_distinct_reporting_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ax.approx_distinct_reporting_assets(read_table(spark, tables_dir, "sensor_readings"))
+
+
+def approx_top_anomaly_assets(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return ax.approx_top_anomaly_assets(an.sensor_anomalies_all(_anomaly_input(spark, tables_dir)), k)
+
+
+def sigma_clipped_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ax.sigma_clipped_efficiency(listed_current(spark, tables_dir, ["asset_id", "date", "efficiency"]))

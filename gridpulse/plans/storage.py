@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import canonical_job_type, month_of
 from gridpulse.operators import anomalies as an
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import reports as rp
 from gridpulse.operators.cleaning import current_readings, listed, unique_jobs, unlisted
-from gridpulse.operators.rollups import efficiency_metrics
+from gridpulse.operators.rollups import EFFICIENCY_METRICS_CTE, EFFICIENCY_METRICS_SQL, efficiency_metrics
 from gridpulse.session import run_dir
 from gridpulse.sources.tables import read_fleet, read_table, store_table, write_csv
 
@@ -194,3 +195,37 @@ def store_fleet_tables_job(spark: SparkSession, tables_dir: str, out_dir: str |
         write_csv(stored, out.csv(name))
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, STORED_TABLES)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the rows each job stores and returns.
+
+
+BUILD_EFFICIENCY_METRICS_SQL = EFFICIENCY_METRICS_SQL
+
+INGEST_SENSOR_READINGS_SQL = f"""
+WITH {q.CURRENT_READINGS_CTE.strip()}
+SELECT reading_id, asset_id, date, output_kw, efficiency, temperature_c, vibration_mm, uptime_hours, reported_at, month
+FROM current_readings WHERE asset_id IN (SELECT asset_id FROM assets)"""
+
+INGEST_MAINTENANCE_LOGS_SQL = f"""
+WITH {q.UNIQUE_JOBS_CTE.strip()}
+SELECT log_id, asset_id, date, job_type AS maintenance_type, duration_hours, cost_cad, technician, resolved, notes, month
+FROM unique_jobs WHERE asset_id IN (SELECT asset_id FROM assets)"""
+
+STORE_FLEET_TABLES_SQL = f"""
+WITH {EFFICIENCY_METRICS_CTE.strip()},
+clean_readings AS ({INGEST_SENSOR_READINGS_SQL.replace("WITH " + q.CURRENT_READINGS_CTE.strip(), "")}),
+{q.UNIQUE_JOBS_CTE.strip()}
+SELECT 'assets' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM assets
+UNION ALL SELECT 'sensor_readings', CAST(count(*) AS BIGINT) FROM clean_readings
+UNION ALL SELECT 'maintenance_logs', CAST(count(*) AS BIGINT) FROM listed_jobs
+UNION ALL SELECT 'efficiency_metrics', CAST(count(*) AS BIGINT) FROM efficiency_metrics"""
+
+RUN_FLEET_REPORTS_SQL = f"""
+SELECT k.total_output_mwh, k.avg_fleet_efficiency, k.avg_availability_pct, k.total_maintenance_cost, k.total_assets,
+       CAST(f.flagged_assets AS BIGINT) AS flagged_assets,
+       a.total_anomalous_readings AS anomalous_readings, a.high_risk_readings
+FROM ({rp.FLEET_SUMMARY_SQL}) k,
+     (SELECT count(*) AS flagged_assets FROM ({rp.FLAG_UNDERPERFORMERS_SQL})) f,
+     ({an.ANOMALY_SUMMARY_SQL}) a"""
