@@ -16,8 +16,9 @@ from gridpulse.operators import feed as fd
 from gridpulse.operators import quality as qa
 from gridpulse.operators import seasonality as se
 from gridpulse.operators import maintenance as mt
+from gridpulse.operators import models as ml
 from gridpulse.operators import reports as rp
-from gridpulse.operators.cleaning import current_readings, listed
+from gridpulse.operators.cleaning import current_readings, listed, unique_jobs
 from gridpulse.operators.rollups import efficiency_metrics as build_metrics
 from gridpulse.sources.tables import read_fleet, read_table
 
@@ -313,3 +314,35 @@ def approx_top_anomaly_assets(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def sigma_clipped_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ax.sigma_clipped_efficiency(listed_current(spark, tables_dir, ["asset_id", "date", "efficiency"]))
+
+
+# -- learned views -------------------------------------------------------------
+
+def asset_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    return ml.asset_profile_clusters(metrics(spark, tables_dir), k)
+
+
+def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    assets, readings, logs = read_fleet(spark, tables_dir)
+    current = listed(
+        current_readings(readings, ["asset_id", "date", "efficiency", "temperature_c", "vibration_mm", "uptime_hours"]),
+        assets,
+        ["asset_type", "capacity_kw"],
+    )
+    jobs = unique_jobs(logs, ["log_id", "asset_id", "date", "maintenance_type"])
+    return ml.failure_risk_model(ml.failure_examples(current, jobs))
+
+
+def efficiency_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.efficiency_forecast(metrics(spark, tables_dir))
+
+
+def learned_reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.learned_reading_anomalies(
+        listed_current(
+            spark,
+            tables_dir,
+            ["asset_id", "date", "output_kw", "efficiency", "temperature_c", "vibration_mm", "uptime_hours"],
+            ["asset_type", "capacity_kw"],
+        )
+    )

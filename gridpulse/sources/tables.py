@@ -62,6 +62,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -78,6 +80,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
