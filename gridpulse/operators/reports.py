@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.measures import decimal_mean, decimal_sum, half_even, half_up
+from gridpulse.operators.ranking import rank_within
 from gridpulse.operators.rollups import EFFICIENCY_METRICS_CTE
 
 # Fixed-point scales for re-aggregating metric columns: means carry up to 10
@@ -146,11 +147,12 @@ def asset_efficiency_rank(m: DataFrame) -> DataFrame:
     """Per-asset totals with the efficiency rank within the asset type (1 is worst).
 
     Ranks use the unrounded mean, share a rank on ties and leave gaps; a null
-    mean ranks first. The window runs over one row per asset, partitioned by
-    type.
+    mean ranks first. The rank is computed from value counts and buckets
+    (:func:`gridpulse.operators.ranking.rank_within`), so no asset type is
+    sorted in a single task.
     """
-    w = Window.partitionBy("asset_type").orderBy(F.col("mean_efficiency").asc_nulls_first())
-    return _asset_totals(m).select(
+    ranked = rank_within(_asset_totals(m), "asset_type", "mean_efficiency", "efficiency_rank_asc")
+    return ranked.select(
         "asset_id",
         "asset_type",
         "region",
@@ -159,7 +161,7 @@ def asset_efficiency_rank(m: DataFrame) -> DataFrame:
         F.col("events").alias("ytd_maintenance_events"),
         half_up("cost", 2).alias("ytd_maintenance_cost_cad"),
         half_up("availability", 2).alias("ytd_availability_pct"),
-        F.rank().over(w).cast("long").alias("efficiency_rank_asc"),
+        F.col("efficiency_rank_asc").cast("long").alias("efficiency_rank_asc"),
     )
 
 
