@@ -6,8 +6,8 @@ reported at or after the cutoff, finds the asset-months they touch (any later
 delivery is new or supersedes an earlier version), recomputes exactly those
 asset-months from the whole feed and merges them into the stored table by
 (asset_id, month). Asset-months no later delivery touches keep their
-first-run rows; only partitions holding an affected asset-month are
-rewritten.
+first-run rows; the table is partitioned by month and a hash bucket of the
+asset id, and only partitions holding an affected asset-month are rewritten.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions.fleet import month_of
 from gridpulse.operators.rollups import efficiency_metrics
 from gridpulse.session import run_dir
-from gridpulse.sources.merge import read_partitioned, upsert_partitioned, write_partitioned
+from gridpulse.sources.merge import asset_bucket, read_partitioned, upsert_partitioned, write_partitioned
 from gridpulse.sources.tables import read_fleet
 
 METRIC_COLUMNS = (
@@ -40,17 +40,19 @@ METRIC_COLUMNS = (
     "capacity_factor_pct",
 )
 
-PARTITION = "part_month"
+PARTITIONS = ["part_month", "bucket"]
+# Hash buckets of the asset id per month partition.
+BUCKETS = 16
 
 
 def _partitioned(m: DataFrame) -> DataFrame:
-    return m.withColumn(PARTITION, F.col("month"))
+    return m.withColumn("part_month", F.col("month")).withColumn("bucket", asset_bucket(BUCKETS))
 
 
 def first_run(readings: DataFrame, logs: DataFrame, assets: DataFrame, path: str, cutoff: dt.datetime) -> None:
     """Store the metrics of deliveries reported before ``cutoff``."""
     early = readings.where(F.col("reported_at") < F.lit(cutoff))
-    write_partitioned(_partitioned(efficiency_metrics(early, logs, assets)), path, PARTITION)
+    write_partitioned(_partitioned(efficiency_metrics(early, logs, assets)), path, PARTITIONS)
 
 
 def merge_run(readings: DataFrame, logs: DataFrame, assets: DataFrame, path: str, cutoff: dt.datetime) -> None:
@@ -59,8 +61,8 @@ def merge_run(readings: DataFrame, logs: DataFrame, assets: DataFrame, path: str
     touched = late.select("asset_id", month_of("date").alias("month")).distinct()
     affected_readings = readings.withColumn("month", month_of("date")).join(touched, ["asset_id", "month"], "left_semi")
     recomputed = efficiency_metrics(affected_readings, logs, assets)
-    upsert_partitioned(_partitioned(recomputed), path, ["asset_id", "month"], PARTITION,
-                       [*METRIC_COLUMNS, PARTITION])
+    upsert_partitioned(_partitioned(recomputed), path, ["asset_id", "month"], PARTITIONS,
+                       [*METRIC_COLUMNS, *PARTITIONS])
 
 
 def incremental_efficiency_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

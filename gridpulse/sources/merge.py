@@ -1,7 +1,9 @@
 """Keyed upserts into month-partitioned Parquet tables.
 
 Plain Parquet has no MERGE statement, so a keyed upsert rewrites only the
-partitions that receive changed rows, using dynamic partition overwrite:
+partitions that receive changed rows, using dynamic partition overwrite.
+Tables are partitioned by month and by a hash bucket of the asset id, so a
+change rewrites one bucket of one month, not the whole month:
 existing rows of those partitions whose key is not updated are carried over,
 updated keys take their new rows, and untouched partitions are left as they
 are. The write goes through Spark's staging folder and replaces the affected
@@ -25,43 +27,48 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+def _cols(partition_cols: str | Sequence[str]) -> list[str]:
+    return [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: str | Sequence[str]) -> None:
     """Replace the partitions of ``path`` that ``df`` holds rows for."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*_cols(partition_cols))
         .parquet(path)
     )
 
 
-def upsert_partitioned(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
+def touched_rows(spark: SparkSession, path: str, touched: DataFrame, partition_cols: str | Sequence[str]) -> DataFrame:
+    """Stored rows of the partitions listed in ``touched``; partition filters prune the scan."""
+    return spark.read.parquet(path).join(touched, _cols(partition_cols), "left_semi")
+
+
+def upsert_partitioned(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str],
                        columns: Sequence[str] | None = None) -> None:
     """Upsert ``updates`` into the table at ``path`` by ``keys``.
 
     ``updates`` holds the complete new rows of every changed key (one row per
-    key), including the partition column. Keys must not move between
+    key), including the partition columns. Keys must not move between
     partitions.
     """
     spark = updates.sparkSession
+    parts = _cols(partition_cols)
     cols = list(columns or updates.columns)
     updates = updates.select(*cols)
     if not table_exists(spark, path):
-        write_partitioned(updates, path, partition_col)
+        write_partitioned(updates, path, parts)
         return
     existing = spark.read.schema(updates.schema).parquet(path)
-    touched = updates.select(partition_col).distinct()
+    touched = updates.select(*parts).distinct()
     carried = (
-        existing.join(touched, partition_col, "left_semi")
+        existing.join(touched, parts, "left_semi")
         .join(updates.select(*keys), list(keys), "left_anti")
         .select(*cols)
     )
-    write_partitioned(carried.unionByName(updates), path, partition_col)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Replace whole partitions with freshly computed rows (no key carry-over)."""
-    write_partitioned(rows, path, partition_col)
+    write_partitioned(carried.unionByName(updates), path, parts)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -70,6 +77,6 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | No
     return df.select(*columns) if columns else df
 
 
-def month_partition(df: DataFrame, date_col: str = "date", name: str = "part_month") -> DataFrame:
-    """Add the ``yyyy-MM`` partition column for a date column."""
-    return df.withColumn(name, F.date_format(F.col(date_col), "yyyy-MM"))
+def asset_bucket(buckets: int, asset_col: str = "asset_id"):
+    """Stable hash bucket of an asset id, used to split month partitions."""
+    return F.pmod(F.xxhash64(F.col(asset_col)), F.lit(buckets)).cast("int")

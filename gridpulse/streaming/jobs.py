@@ -26,36 +26,48 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.fleet import anomaly_filter, canonical_job_type, day_end, month_of, risk_level
 from gridpulse.operators.cleaning import READING_COLUMNS, current_readings, listed, unlisted
-from gridpulse.operators.feed import daily_fleet_output
 from gridpulse.operators.rollups import efficiency_metrics
-from gridpulse.sources.merge import read_partitioned, table_exists, upsert_partitioned, write_partitioned
+from gridpulse.sources.merge import (
+    asset_bucket,
+    read_partitioned,
+    table_exists,
+    touched_rows,
+    upsert_partitioned,
+    write_partitioned,
+)
 from gridpulse.streaming.feeds import job_stream, reading_stream, run_available
 
 PART = "part_month"
+BUCKET = "bucket"
+PARTS = [PART, BUCKET]
+# Hash buckets per month partition of the stored tables; size it so that one
+# bucket of one month is a comfortable rewrite for the cluster.
+DEFAULT_BUCKETS = 16
 READING_VALUE_COLUMNS = list(READING_COLUMNS)
 
 
-def _with_part(df: DataFrame) -> DataFrame:
-    return df.withColumn(PART, month_of("date"))
+def _with_part(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(PART, month_of("date")).withColumn(BUCKET, asset_bucket(buckets))
 
 
-def merge_latest_readings(updates: DataFrame, path: str, extra: dict[str, F.Column] | None = None) -> None:
-    """Merge reading versions into the month-partitioned table at ``path``, latest wins.
+def merge_latest_readings(updates: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
+                          extra: dict[str, F.Column] | None = None) -> None:
+    """Merge reading versions into the (month, bucket)-partitioned table at ``path``, latest wins.
 
     ``updates`` has the reading columns; ``extra`` adds constant columns
-    (such as a quarantine reason) to the stored rows.
+    (such as a quarantine reason) to the stored rows. Only the partitions the
+    batch touches are read and rewritten.
     """
     spark = updates.sparkSession
     batch = current_readings(updates.select(*READING_VALUE_COLUMNS))
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*READING_VALUE_COLUMNS, PART)
-        touched = _with_part(batch).select(PART).distinct()
-        old = stored.join(touched, PART, "left_semi").select(*READING_VALUE_COLUMNS)
+        touched = _with_part(batch, buckets).select(*PARTS).distinct()
+        old = touched_rows(spark, path, touched, PARTS).select(*READING_VALUE_COLUMNS)
         batch = current_readings(old.unionByName(batch))
-    out = _with_part(batch)
+    out = _with_part(batch, buckets)
     for name, value in (extra or {}).items():
         out = out.withColumn(name, value)
-    write_partitioned(out, path, PART)
+    write_partitioned(out, path, PARTS)
 
 
 def maintain_current_readings(
@@ -64,26 +76,28 @@ def maintain_current_readings(
     assets: DataFrame,
     out_dir: str,
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Keep ``out_dir/current_readings`` (listed assets) and ``out_dir/quarantine`` up to date.
 
     After each merge every function in ``derived`` receives the current
-    readings of the months the batch touched and returns rows (with
-    ``part_month``) that replace those months in ``out_dir/<name>``.
+    readings of the (month, bucket) partitions the batch touched and returns
+    rows carrying ``part_month`` and ``bucket`` that replace those partitions
+    in ``out_dir/<name>``.
     """
     current_path = f"{out_dir}/current_readings"
     quarantine_path = f"{out_dir}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         versions = batch.select(*READING_VALUE_COLUMNS)
-        merge_latest_readings(listed(versions, assets), current_path)
-        merge_latest_readings(unlisted(versions, assets), quarantine_path, {"reason": F.lit("unknown_asset")})
+        merge_latest_readings(listed(versions, assets), current_path, buckets)
+        merge_latest_readings(unlisted(versions, assets), quarantine_path, buckets, {"reason": F.lit("unknown_asset")})
         if not derived or not table_exists(spark, current_path):
             return
-        touched = _with_part(versions).select(PART).distinct()
-        rows = spark.read.parquet(current_path).join(touched, PART, "left_semi")
+        touched = _with_part(versions, buckets).select(*PARTS).distinct()
+        rows = touched_rows(spark, current_path, touched, PARTS)
         for name, build in derived.items():
-            write_partitioned(build(rows), f"{out_dir}/{name}", PART)
+            write_partitioned(build(rows), f"{out_dir}/{name}", PARTS)
 
     run_available(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoints/current_readings")
 
@@ -112,7 +126,8 @@ def stream_efficiency_metrics(spark: SparkSession, source_dir: str, logs: DataFr
     """
 
     def metrics(rows: DataFrame) -> DataFrame:
-        return efficiency_metrics(rows.select(*READING_VALUE_COLUMNS), logs, assets).withColumn(PART, F.col("month"))
+        m = efficiency_metrics(rows.select(*READING_VALUE_COLUMNS), logs, assets)
+        return m.withColumn(PART, F.col("month")).withColumn(BUCKET, asset_bucket(DEFAULT_BUCKETS))
 
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
     maintain_current_readings(spark, stream, assets, out_dir, {"efficiency_metrics": metrics})
@@ -121,16 +136,40 @@ def stream_efficiency_metrics(spark: SparkSession, source_dir: str, logs: DataFr
 
 def stream_daily_fleet_output(spark: SparkSession, source_dir: str, assets: DataFrame, out_dir: str,
                               pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily output per asset type, corrected as late readings and new versions arrive."""
+    """Daily output per asset type, corrected as late readings and new versions arrive.
+
+    Each touched (month, bucket) partition stores exact partial sums per day,
+    asset type and bucket (reading count, output in hundredths of a kW,
+    efficiency in ten-thousandths and its count); the result adds the
+    partials of all buckets, which gives the same numbers as one pass over
+    all current readings.
+    """
     register = assets.select("asset_id", "asset_type")
 
-    def daily(rows: DataFrame) -> DataFrame:
-        return daily_fleet_output(rows.join(register, "asset_id")).withColumn(PART, month_of("date"))
+    def partials(rows: DataFrame) -> DataFrame:
+        return rows.join(register, "asset_id").groupBy("date", "asset_type", PART, BUCKET).agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.sum(F.rint(F.col("output_kw") * 100).cast("long")).alias("output_centi_kw"),
+            F.sum(F.rint(F.col("efficiency") * 10000).cast("long")).alias("efficiency_scaled"),
+            F.count("efficiency").alias("efficiency_n"),
+        )
 
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
-    maintain_current_readings(spark, stream, assets, out_dir, {"daily_fleet_output": daily})
-    return read_partitioned(
-        spark, f"{out_dir}/daily_fleet_output", ["date", "asset_type", "readings", "output_kw_total", "mean_efficiency"]
+    maintain_current_readings(spark, stream, assets, out_dir, {"daily_partials": partials})
+    totals = spark.read.parquet(f"{out_dir}/daily_partials").groupBy("date", "asset_type").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("output_centi_kw").alias("output_centi_kw"),
+        F.sum("efficiency_scaled").alias("efficiency_scaled"),
+        F.sum("efficiency_n").alias("efficiency_n"),
+    )
+    return totals.select(
+        "date",
+        "asset_type",
+        "readings",
+        F.coalesce(F.col("output_centi_kw").cast("double") / 100, F.lit(0.0)).alias("output_kw_total"),
+        F.try_divide(F.col("efficiency_scaled").cast("double") / 10000, F.col("efficiency_n").cast("double")).alias(
+            "mean_efficiency"
+        ),
     )
 
 
