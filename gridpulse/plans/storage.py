@@ -83,9 +83,12 @@ def run_fleet_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | N
         "report_flags": flags,
         "report_regional": rp.regional_comparison(m),
     }
+    # Reports keyed by month, type or region are small and go to one ordered
+    # file each; the ranking and the flags have a row per asset and keep
+    # their sort order across ordered part files.
+    small = {"report_monthly_trend", "report_maintenance", "report_regional"}
     for name, df in exports.items():
-        # Reports are small (one row per asset at most), so one ordered file each.
-        write_csv(df, out.csv(name), single_file=True)
+        write_csv(df, out.csv(name), single_file=name in small)
     current = listed(
         current_readings(readings, ["asset_id", "date", "temperature_c", "vibration_mm", "efficiency"]),
         assets,

@@ -39,10 +39,15 @@ def test_run_fleet_reports_summary_and_exports(spark, small, scratch_dir):
     summary = storage.run_fleet_reports_job(spark, directory, scratch_dir)
     assert_same_rows(summary, con, storage.RUN_FLEET_REPORTS_SQL)
     for name in storage.REPORT_EXPORTS:
-        parts = glob.glob(f"{scratch_dir}/csv/{name}/part-*.csv")
-        assert len(parts) == 1, name
+        parts = sorted(glob.glob(f"{scratch_dir}/csv/{name}/part-*.csv"))
+        assert parts, name
+        if name in ("report_monthly_trend", "report_maintenance", "report_regional"):
+            assert len(parts) == 1, name
         with open(parts[0], encoding="utf-8") as handle:
             assert handle.readline().strip(), name
+    ranking = spark.read.option("header", True).option("inferSchema", True).csv(f"{scratch_dir}/csv/report_asset_ranking")
+    values = [r.ytd_efficiency_pct for r in ranking.collect()]
+    assert values == sorted(values, key=lambda v: (v is not None, v))
 
 
 def test_ingest_sensor_readings(spark, small, scratch_dir):
