@@ -296,3 +296,41 @@ SELECT log_id, asset_id, date, {q.canonical_job_type('maintenance_type')} AS mai
        CAST(count(eff_after) AS BIGINT) AS readings_after,
        {q.scaled_mean('eff_after', 4)} - {q.scaled_mean('eff_before', 4)} AS change
 FROM w GROUP BY log_id, asset_id, date, maintenance_type"""
+
+
+def repair_effectiveness(logs: DataFrame, assets: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per failure-repair type, how often the asset needs another failure repair soon after.
+
+    Failure repairs are emergency and corrective jobs of listed assets (one
+    per ``log_id``). A repair is followed up when the same asset has a failure
+    repair on one of the next ``within_days`` days. Each failure day is
+    expanded backwards over its window and equi-joined on (asset_id, date),
+    so no pair of jobs is enumerated.
+    """
+    jobs = _listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type"], ())
+    failures = jobs.where(is_failure_job("maintenance_type"))
+    followed = (
+        failures.select("asset_id", "date").distinct()
+        .select("asset_id", F.explode(F.sequence(F.date_sub("date", within_days), F.date_sub("date", 1))).alias("date"))
+        .distinct()
+        .withColumn("followed_up", F.lit(True))
+    )
+    marked = failures.join(followed, ["asset_id", "date"], "left")
+    return marked.groupBy("maintenance_type").agg(
+        F.count(F.lit(1)).alias("repairs"),
+        F.count_if(F.coalesce("followed_up", F.lit(False))).alias("followed_within_window"),
+    ).withColumn("repeat_rate_pct", half_up(F.col("followed_within_window") / F.col("repairs") * 100, 1))
+
+
+REPAIR_EFFECTIVENESS_SQL = f"""
+WITH jobs AS (SELECT DISTINCT log_id, asset_id, date, maintenance_type FROM maintenance_logs
+              WHERE asset_id IN (SELECT asset_id FROM assets)
+                AND lower(trim(maintenance_type)) IN ('emergency', 'corrective'))
+SELECT {q.canonical_job_type('j.maintenance_type')} AS maintenance_type, CAST(count(*) AS BIGINT) AS repairs,
+       CAST(count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM jobs k WHERE k.asset_id = j.asset_id AND k.date BETWEEN j.date + 1 AND j.date + 30))
+       AS BIGINT) AS followed_within_window,
+       {q.half_up('''CAST(count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM jobs k WHERE k.asset_id = j.asset_id AND k.date BETWEEN j.date + 1 AND j.date + 30))
+       AS DOUBLE) / count(*) * 100''', 1)} AS repeat_rate_pct
+FROM jobs j GROUP BY 1"""

@@ -128,3 +128,6 @@ efficiency_metrics AS (
 )"""
 
 EFFICIENCY_METRICS_SQL = f"WITH {EFFICIENCY_METRICS_CTE.strip()}\nSELECT * FROM efficiency_metrics"
+
+MONTHLY_SENSOR_ROLLUP_SQL = f"WITH {EFFICIENCY_METRICS_CTE.strip()}\nSELECT * FROM sensor_monthly"
+MONTHLY_MAINTENANCE_ROLLUP_SQL = f"WITH {EFFICIENCY_METRICS_CTE.strip()}\nSELECT * FROM maintenance_monthly"

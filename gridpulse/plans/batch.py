@@ -9,6 +9,7 @@ arguments with the fleet defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridpulse.operators import anomalies as an
 from gridpulse.operators import approximate as ax
@@ -20,6 +21,8 @@ from gridpulse.operators import models as ml
 from gridpulse.operators import reports as rp
 from gridpulse.operators.cleaning import current_readings, listed, unique_jobs
 from gridpulse.operators.rollups import efficiency_metrics as build_metrics
+from gridpulse.operators.rollups import monthly_maintenance_rollup as build_maintenance_rollup
+from gridpulse.operators.rollups import monthly_sensor_rollup as build_sensor_rollup
 from gridpulse.sources.tables import read_fleet, read_table
 
 
@@ -48,6 +51,19 @@ def efficiency_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics(spark, tables_dir)
 
 
+def monthly_sensor_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readings of every reporting asset id rolled up to asset-months."""
+    readings = read_table(spark, tables_dir, "sensor_readings")
+    return build_sensor_rollup(current_readings(readings, ["asset_id", "date", "output_kw", "efficiency", "uptime_hours"]))
+
+
+def monthly_maintenance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unique jobs with an asset id rolled up to asset-months."""
+    logs = read_table(spark, tables_dir, "maintenance_logs")
+    jobs = unique_jobs(logs, ["log_id", "asset_id", "date", "cost_cad", "duration_hours"])
+    return build_maintenance_rollup(jobs.where(F.col("asset_id").isNotNull()))
+
+
 def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.fleet_summary(metrics(spark, tables_dir))
 
@@ -156,6 +172,12 @@ def days_between_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.days_between_failures(read_table(spark, tables_dir, "maintenance_logs"), read_table(spark, tables_dir, "assets"))
 
 
+def repair_effectiveness(spark: SparkSession, tables_dir: str, within_days: int = 30) -> DataFrame:
+    return mt.repair_effectiveness(
+        read_table(spark, tables_dir, "maintenance_logs"), read_table(spark, tables_dir, "assets"), within_days
+    )
+
+
 def maintenance_without_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     assets, readings, logs = read_fleet(spark, tables_dir)
     return mt.maintenance_without_readings(logs, readings, assets)

@@ -12,13 +12,19 @@ from gridpulse.operators import quality as qa
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import reports as rp
 from gridpulse.operators import seasonality as se
-from gridpulse.operators.rollups import EFFICIENCY_METRICS_SQL
+from gridpulse.operators.rollups import (
+    EFFICIENCY_METRICS_SQL,
+    MONTHLY_MAINTENANCE_ROLLUP_SQL,
+    MONTHLY_SENSOR_ROLLUP_SQL,
+)
 from gridpulse.plans import batch
 
 from conftest import assert_same_rows, data_root, duckdb_over
 
 CASES = {
     "efficiency_metrics": (batch.efficiency_metrics, EFFICIENCY_METRICS_SQL),
+    "monthly_sensor_rollup": (batch.monthly_sensor_rollup, MONTHLY_SENSOR_ROLLUP_SQL),
+    "monthly_maintenance_rollup": (batch.monthly_maintenance_rollup, MONTHLY_MAINTENANCE_ROLLUP_SQL),
     "fleet_summary": (batch.fleet_summary, rp.FLEET_SUMMARY_SQL),
     "monthly_fleet_trend": (batch.monthly_fleet_trend, rp.MONTHLY_FLEET_TREND_SQL),
     "asset_performance_ranking": (batch.asset_performance_ranking, rp.ASSET_PERFORMANCE_RANKING_SQL),
@@ -44,6 +50,7 @@ CASES = {
     "maintenance_monthly_trend": (batch.maintenance_monthly_trend, mt.MAINTENANCE_MONTHLY_TREND_SQL),
     "days_between_failures": (batch.days_between_failures, mt.DAYS_BETWEEN_FAILURES_SQL),
     "maintenance_without_readings": (batch.maintenance_without_readings, mt.MAINTENANCE_WITHOUT_READINGS_SQL),
+    "repair_effectiveness": (batch.repair_effectiveness, mt.REPAIR_EFFECTIVENESS_SQL),
     "maintenance_effect_on_efficiency": (batch.maintenance_effect_on_efficiency, mt.MAINTENANCE_EFFECT_ON_EFFICIENCY_SQL),
     "sensor_anomalies": (batch.sensor_anomalies, an.SENSOR_ANOMALIES_SQL),
     "sensor_anomalies_all": (batch.sensor_anomalies_all, an.SENSOR_ANOMALIES_ALL_SQL),
