@@ -9,12 +9,10 @@ from gridpulse.plans import batch
 from conftest import tables_dir
 
 BATCH_QUERIES = [
-    name for name in dir(batch)
-    if not name.startswith("_") and callable(getattr(batch, name)) and name not in {
-        "metrics", "listed_current", "read_fleet", "read_table", "current_readings", "listed", "unique_jobs",
-        "build_metrics", "asset_profile_clusters", "failure_risk_model", "efficiency_forecast",
-        "learned_reading_anomalies", "DataFrame", "SparkSession",
-    }
+    name for name, value in vars(batch).items()
+    if not name.startswith("_") and callable(value) and getattr(value, "__module__", None) == batch.__name__
+    and name not in {"metrics", "listed_current", "asset_profile_clusters", "failure_risk_model",
+                     "efficiency_forecast", "learned_reading_anomalies"}
 ]
 PANDAS_BACKED = {"sigma_clipped_efficiency", "approx_top_anomaly_assets"}
 
