@@ -127,11 +127,15 @@ def regional_efficiency(m: DataFrame) -> DataFrame:
 
 
 def fleet_monthly_view(m: DataFrame) -> DataFrame:
-    """Monthly performance per asset type with asset count and output in kWh."""
+    """Monthly performance per asset type with asset count and output in kWh.
+
+    The metrics hold one row per asset and month, so within a month the
+    distinct asset count is the row count: no distinct aggregation is needed.
+    """
     return (
         m.groupBy("month", "asset_type")
         .agg(
-            F.count_distinct("asset_id").alias("asset_count"),
+            F.count(F.lit(1)).alias("asset_count"),
             half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
             half_up(_sum2("total_output_kwh"), 0).alias("total_output_kwh"),
             half_up(_mean2("availability_pct"), 2).alias("avg_availability_pct"),
@@ -195,11 +199,11 @@ def cost_per_mwh(m: DataFrame) -> DataFrame:
 
 
 def regional_monthly_trend(m: DataFrame) -> DataFrame:
-    """Performance per month and region."""
+    """Performance per month and region; one row per asset and month makes the asset count a row count."""
     return (
         m.groupBy("month", "region")
         .agg(
-            F.count_distinct("asset_id").alias("assets"),
+            F.count(F.lit(1)).alias("assets"),
             half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
             half_up(_sum2("total_output_kwh") / 1000, 2).alias("output_mwh"),
             half_up(_mean2("availability_pct"), 2).alias("availability_pct"),
