@@ -29,11 +29,14 @@ def rank_within(df: DataFrame, group: str, value: str, out: str, buckets: int =
     """Add ``out`` = rank of ``value`` ascending (nulls first) within ``group``."""
     distinct = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(value, fractions, accuracy)).scalar()
+    # Bounds only balance the buckets (any bounds give exact ranks), so they
+    # are taken over the distinct values, reusing the aggregate above.
+    bounds = distinct.agg(F.percentile_approx(value, fractions, accuracy)).scalar()
     v = F.col(value)
-    below = sum((F.when(bounds[i] < v, F.lit(1)).otherwise(F.lit(0)) for i in range(1, buckets - 1)),
-                F.when(bounds[0] < v, F.lit(1)).otherwise(F.lit(0)))
-    keyed = distinct.withColumn("_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(below))
+    # Number of bounds strictly below the value: its first position in the
+    # sorted bounds-plus-value array, minus one. One reference to the sketch.
+    below = F.array_position(F.sort_array(F.concat(bounds, F.array(v))), v) - 1
+    keyed = distinct.withColumn("_bucket", F.when(v.isNull(), F.lit(-1)).otherwise(below.cast("int")))
     totals = keyed.groupBy(group, "_bucket").agg(F.sum("_n").alias("_bucket_n"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)))
