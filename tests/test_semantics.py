@@ -37,6 +37,7 @@ def job(log_id, asset, day, cost, hours, resolved, kind="Preventive"):
 
 @pytest.fixture
 def one_asset(spark):
+    # Made-up register, readings and jobs for the test (the hand-computed case).
     assets = spark.createDataFrame(
         [("WTG-001", "Wind Turbine", "Northern Grid", 2000.0, 2010, "Maker", 12.0)], ASSETS
     )
