@@ -113,28 +113,23 @@ CLIPPED_SCHEMA = StructType(
 )
 
 
-def sigma_clip(values: np.ndarray, sigmas: float = 3.0) -> tuple[np.ndarray, int]:
-    """Repeatedly drop values farther than ``sigmas`` population deviations from the mean.
+def _clip_group(sigmas: float):
+    """The per-group function run by ``applyInPandas``.
 
-    Returns the kept values and the number of rounds that dropped something.
+    It is self-contained (numpy and pandas only), so Python workers need no
+    access to this package to run it.
     """
-    kept = values
-    rounds = 0
-    while kept.size:
-        mean = kept.mean()
-        std = kept.std()
-        keep = np.abs(kept - mean) <= sigmas * std
-        if keep.all():
-            break
-        kept = kept[keep]
-        rounds += 1
-    return kept, rounds
-
 
-def _clip_group(sigmas: float):
     def clip(pdf: pd.DataFrame) -> pd.DataFrame:
         values = pdf["efficiency"].to_numpy(dtype="float64")
-        kept, rounds = sigma_clip(values, sigmas)
+        # Repeatedly drop values farther than ``sigmas`` population standard
+        # deviations from the mean, until a round drops nothing.
+        kept, rounds = values, 0
+        while kept.size:
+            keep = np.abs(kept - kept.mean()) <= sigmas * kept.std()
+            if keep.all():
+                break
+            kept, rounds = kept[keep], rounds + 1
         return pd.DataFrame(
             {
                 "asset_id": [pdf["asset_id"].iloc[0]],
