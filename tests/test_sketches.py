@@ -156,3 +156,24 @@ def test_peer_zscores_match_reference(spark, directory):
         assert (row.z_score is None) == (z is None)
         if z is not None:
             assert row.z_score == pytest.approx(z, rel=1e-6, abs=1e-9)
+
+
+def test_distinct_sketch_exact_for_small_counts(spark):
+    # Made-up readings: month m carries exactly m * 7 distinct asset ids, each delivered twice.
+    rows = spark.range(1, 15).select(
+        F.format_string("2023-%02d-01", ((F.col("id") - 1) % 12 + 1).cast("int")).alias("d"),
+        F.explode(F.sequence(F.lit(1), (F.col("id") * 7).cast("int"))).alias("i"),
+    )
+    readings = rows.select(
+        F.to_date("d").alias("date"),
+        F.concat(F.lit("WTG-"), F.col("i").cast("string")).alias("asset_id"),
+        F.explode(F.array(F.lit(1), F.lit(2))).alias("copy"),
+    ).repartition(5)
+    got = {r.month: (r.approx_assets, r.deliveries) for r in ax.approx_distinct_reporting_assets(readings).collect()}
+    exact = {
+        r.month: (r.n, r.rows)
+        for r in readings.groupBy(F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(F.count_distinct("asset_id").alias("n"), F.count(F.lit(1)).alias("rows"))
+        .collect()
+    }
+    assert got == exact
