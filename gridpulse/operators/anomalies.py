@@ -92,29 +92,46 @@ def top_anomalous_assets(all_anomalies: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def monthly_anomaly_trend(current_listed: DataFrame) -> DataFrame:
-    """Anomalous and high-risk readings per month and asset type, with the rate."""
+def monthly_anomaly_trend(current: DataFrame, assets: DataFrame) -> DataFrame:
+    """Anomalous and high-risk readings per month and asset type, with the rate.
+
+    Current readings are first counted per asset and month, so the join with
+    the register sees one row per asset-month instead of one per reading.
+    """
+    per_asset = current.withColumn("month", month_of("date")).groupBy("asset_id", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_anomalous()).alias("a"),
+        F.count_if(is_high_risk()).alias("h"),
+    )
     return (
-        current_listed.withColumn("month", month_of("date"))
+        per_asset.join(assets.select("asset_id", "asset_type"), "asset_id")
         .groupBy("month", "asset_type")
         .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(is_anomalous()).alias("anomalous_readings"),
-            F.count_if(is_high_risk()).alias("high_risk_readings"),
+            F.sum("n").alias("readings"),
+            F.sum("a").alias("anomalous_readings"),
+            F.sum("h").alias("high_risk_readings"),
         )
         .withColumn("anomaly_rate_pct", half_up(F.col("anomalous_readings") / F.col("readings") * 100, 2))
         .orderBy("month", "asset_type")
     )
 
 
-def anomaly_rate_by_manufacturer(current_listed: DataFrame) -> DataFrame:
-    """Share of anomalous current readings per asset type and manufacturer."""
+def anomaly_rate_by_manufacturer(current: DataFrame, assets: DataFrame) -> DataFrame:
+    """Share of anomalous current readings per asset type and manufacturer.
+
+    Readings are counted per asset before the join with the register, so the
+    join and the final grouping see one row per reporting asset.
+    """
+    per_asset = current.groupBy("asset_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_anomalous()).alias("a")
+    )
     return (
-        current_listed.groupBy("asset_type", "manufacturer")
+        per_asset.join(assets.select("asset_id", "asset_type", "manufacturer"), "asset_id")
+        .groupBy("asset_type", "manufacturer")
         .agg(
-            F.count_distinct("asset_id").alias("assets"),
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(is_anomalous()).alias("anomalous_readings"),
+            F.count(F.lit(1)).alias("assets"),
+            F.sum("n").alias("readings"),
+            F.sum("a").alias("anomalous_readings"),
         )
         .withColumn("anomaly_rate_pct", half_up(F.col("anomalous_readings") / F.col("readings") * 100, 2))
     )

@@ -216,16 +216,16 @@ def fault_day_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_anomaly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    assets, readings, _ = read_fleet(spark, tables_dir)
     return an.monthly_anomaly_trend(
-        listed_current(spark, tables_dir, ["asset_id", "date", "temperature_c", "vibration_mm"], ["asset_type"])
+        current_readings(readings, ["asset_id", "date", "temperature_c", "vibration_mm"]), assets
     )
 
 
 def anomaly_rate_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    assets, readings, _ = read_fleet(spark, tables_dir)
     return an.anomaly_rate_by_manufacturer(
-        listed_current(
-            spark, tables_dir, ["asset_id", "date", "temperature_c", "vibration_mm"], ["asset_type", "manufacturer"]
-        )
+        current_readings(readings, ["asset_id", "date", "temperature_c", "vibration_mm"]), assets
     )
 
 
