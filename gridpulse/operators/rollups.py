@@ -57,6 +57,9 @@ def monthly_maintenance_rollup(jobs: DataFrame) -> DataFrame:
     )
 
 
+METRIC_INPUT_COLUMNS = ["asset_id", "date", "output_kw", "efficiency", "uptime_hours"]
+
+
 def efficiency_metrics(readings: DataFrame, logs: DataFrame, assets: DataFrame) -> DataFrame:
     """The asset-month metrics from the raw feed, the raw job log and the register.
 
@@ -65,7 +68,15 @@ def efficiency_metrics(readings: DataFrame, logs: DataFrame, assets: DataFrame)
     are rounded to 2 decimals with ties to even; a zero capacity gives a null
     capacity factor instead of an error.
     """
-    current = current_readings(readings, ["asset_id", "date", "output_kw", "efficiency", "uptime_hours"])
+    return metrics_from_current(current_readings(readings, METRIC_INPUT_COLUMNS), logs, assets)
+
+
+def metrics_from_current(current: DataFrame, logs: DataFrame, assets: DataFrame) -> DataFrame:
+    """The asset-month metrics from readings that are already one current row per reading.
+
+    Jobs that reuse stored current readings call this directly and skip a
+    second version pick over the feed.
+    """
     sensor = monthly_sensor_rollup(current)
     jobs = unique_jobs(logs, ["log_id", "asset_id", "date", "cost_cad", "duration_hours"]).where(
         F.col("asset_id").isNotNull()

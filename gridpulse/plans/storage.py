@@ -21,7 +21,13 @@ from gridpulse.operators import anomalies as an
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import reports as rp
 from gridpulse.operators.cleaning import current_readings, listed, unique_jobs, unlisted
-from gridpulse.operators.rollups import EFFICIENCY_METRICS_CTE, EFFICIENCY_METRICS_SQL, efficiency_metrics
+from gridpulse.operators.rollups import (
+    EFFICIENCY_METRICS_CTE,
+    EFFICIENCY_METRICS_SQL,
+    METRIC_INPUT_COLUMNS,
+    efficiency_metrics,
+    metrics_from_current,
+)
 from gridpulse.session import run_dir
 from gridpulse.sources.tables import read_fleet, read_table, store_table, write_csv
 
@@ -68,12 +74,21 @@ def run_fleet_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | N
                           threshold: float = 0.78) -> DataFrame:
     """The report run: KPIs, flag and anomaly counts, and the five report exports.
 
-    The asset-month metrics are computed once and stored; every report reads
-    the stored table. Returns the one-row run summary.
+    Current readings and the asset-month metrics are computed once and
+    stored; every report reads the stored tables. Returns the one-row run
+    summary.
     """
     out = _output(spark, out_dir, "run_fleet_reports")
     assets, readings, logs = read_fleet(spark, tables_dir)
-    m = store_table(efficiency_metrics(readings, logs, assets), "efficiency_metrics", out.table("efficiency_metrics"))
+    # The version pick over the feed is the largest shuffle of the run: do it
+    # once, store the current readings, and derive the metrics and the
+    # anomaly report from the stored copy.
+    current = store_table(
+        current_readings(readings, [*METRIC_INPUT_COLUMNS, "temperature_c", "vibration_mm"]),
+        "current_readings",
+        out.table("current_readings"),
+    )
+    m = store_table(metrics_from_current(current, logs, assets), "efficiency_metrics", out.table("efficiency_metrics"))
     ranking = rp.asset_performance_ranking(m)
     flags = rp.flag_underperformers(ranking, threshold)
     exports = {
@@ -89,12 +104,10 @@ def run_fleet_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     small = {"report_monthly_trend", "report_maintenance", "report_regional"}
     for name, df in exports.items():
         write_csv(df, out.csv(name), single_file=name in small)
-    current = listed(
-        current_readings(readings, ["asset_id", "date", "temperature_c", "vibration_mm", "efficiency"]),
-        assets,
-        ["asset_type", "region"],
+    anomalies_input = listed(
+        current.select("asset_id", "date", "temperature_c", "vibration_mm", "efficiency"), assets, ["asset_type", "region"]
     )
-    summary = an.anomaly_summary(an.sensor_anomalies(current))
+    summary = an.anomaly_summary(an.sensor_anomalies(anomalies_input))
     # The three counts are scalar subqueries of the one-row KPI aggregate.
     flagged = flags.select(F.count(F.lit(1))).scalar()
     anomalous = summary.select("total_anomalous_readings").scalar()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.fleet import anomaly_filter, canonical_job_type, day_end, month_of, risk_level
 from gridpulse.operators.cleaning import READING_COLUMNS, current_readings, listed, unlisted
-from gridpulse.operators.rollups import efficiency_metrics
+from gridpulse.operators.rollups import metrics_from_current
 from gridpulse.sources.merge import (
     asset_bucket,
     read_partitioned,
@@ -126,7 +126,7 @@ def stream_efficiency_metrics(spark: SparkSession, source_dir: str, logs: DataFr
     """
 
     def metrics(rows: DataFrame) -> DataFrame:
-        m = efficiency_metrics(rows.select(*READING_VALUE_COLUMNS), logs, assets)
+        m = metrics_from_current(rows.select(*READING_VALUE_COLUMNS), logs, assets)
         return m.withColumn(PART, F.col("month")).withColumn(BUCKET, asset_bucket(DEFAULT_BUCKETS))
 
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
