@@ -265,7 +265,7 @@ def peer_efficiency_zscores(m: DataFrame) -> DataFrame:
     """
     peers = m.groupBy("month", "asset_type").agg(
         F.count("avg_efficiency").alias("peers"),
-        F.avg("avg_efficiency").alias("peer_mean"),
+        _eff_mean().alias("peer_mean"),
         F.stddev_samp("avg_efficiency").alias("peer_stddev"),
     )
     out = m.select("asset_id", "month", "asset_type", "avg_efficiency").join(peers, ["month", "asset_type"])
