@@ -45,6 +45,9 @@ def test_run_fleet_reports_summary_and_exports(spark, small, scratch_dir):
             assert len(parts) == 1, name
         with open(parts[0], encoding="utf-8") as handle:
             assert handle.readline().strip(), name
+    current = spark.read.parquet(f"{scratch_dir}/tables/current_readings")
+    readings = con.execute("SELECT count(DISTINCT reading_id) FROM sensor_readings").fetchone()[0]
+    assert current.count() == readings == current.select("reading_id").distinct().count()
     ranking = spark.read.option("header", True).option("inferSchema", True).csv(f"{scratch_dir}/csv/report_asset_ranking")
     values = [r.ytd_efficiency_pct for r in ranking.collect()]
     assert values == sorted(values, key=lambda v: (v is not None, v))
