@@ -81,7 +81,7 @@ def _write_part(tokenizer, end_id: int, width: int):
     return write
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, file_chars: int = 32_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, file_chars: int = 64_000_000) -> None:
     """Encode whole texts and write them as token files in ascending ``doc_id`` order.
 
     ``end_id`` closes each document; a missing text is empty. Missing document
