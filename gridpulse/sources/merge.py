@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,18 +33,36 @@ def _cols(partition_cols: str | Sequence[str]) -> list[str]:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: str | Sequence[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` holds rows for."""
+    """Replace the partitions of ``path`` that ``df`` holds rows for.
+
+    Rows are gathered by partition first, so each gets few files; Spark splits
+    partitions too large for one task.
+    """
+    parts = _cols(partition_cols)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, parts))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*_cols(partition_cols))
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
-def touched_rows(spark: SparkSession, path: str, touched: DataFrame, partition_cols: str | Sequence[str]) -> DataFrame:
-    """Stored rows of the partitions listed in ``touched``; partition filters prune the scan."""
-    return spark.read.parquet(path).join(touched, _cols(partition_cols), "left_semi")
+def touched_rows(spark: SparkSession, path: str, touched: DataFrame, partition_cols: str | Sequence[str],
+                 schema: StructType) -> DataFrame:
+    """Stored rows of the partitions that ``touched`` has rows for.
+
+    The distinct partition values, at most as many as the table has partitions,
+    become a filter, so the scan lists and reads only these. The declared
+    schema also reads a table that holds no rows yet.
+    """
+    parts = _cols(partition_cols)
+    listed = touched.select(*parts).distinct()
+    values = listed.collect()
+    stored = spark.read.schema(schema).parquet(path)
+    for name in parts:
+        stored = stored.where(F.col(name).isin(list({row[name] for row in values})))
+    return stored.join(F.broadcast(spark.createDataFrame(values, listed.schema)), parts, "left_semi")
 
 
 def upsert_partitioned(updates: DataFrame, path: str, keys: Sequence[str], partition_cols: str | Sequence[str],
@@ -54,27 +73,31 @@ def upsert_partitioned(updates: DataFrame, path: str, keys: Sequence[str], parti
     key), including the partition columns. Keys must not move between
     partitions.
     """
-    spark = updates.sparkSession
     parts = _cols(partition_cols)
     cols = list(columns or updates.columns)
-    updates = updates.select(*cols)
+    updates = updates.select(*cols).persist()
+    try:
+        _upsert(updates, path, keys, parts)
+    finally:
+        updates.unpersist()
+
+
+def _upsert(updates: DataFrame, path: str, keys: Sequence[str], parts: list[str]) -> None:
+    spark, cols = updates.sparkSession, updates.columns
     if not table_exists(spark, path):
         write_partitioned(updates, path, parts)
         return
-    existing = spark.read.schema(updates.schema).parquet(path)
-    touched = updates.select(*parts).distinct()
     carried = (
-        existing.join(touched, parts, "left_semi")
+        touched_rows(spark, path, updates, parts, updates.schema)
         .join(updates.select(*keys), list(keys), "left_anti")
         .select(*cols)
     )
     write_partitioned(carried.unionByName(updates), path, parts)
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a partitioned table; the partition column comes back as a string."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a partitioned table. With its declared schema, it can also be read while it has no rows."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def asset_bucket(buckets: int, asset_col: str = "asset_id"):

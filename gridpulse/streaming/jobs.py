@@ -21,12 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gridpulse.functions.fleet import anomaly_filter, canonical_job_type, day_end, month_of, risk_level
+from gridpulse.functions.measures import scaled_sum
 from gridpulse.operators.cleaning import READING_COLUMNS, current_readings, listed, unlisted
 from gridpulse.operators.rollups import metrics_from_current
+from gridpulse.schemas import SENSOR_READINGS
 from gridpulse.sources.merge import (
     asset_bucket,
     read_partitioned,
@@ -50,20 +53,26 @@ def _with_part(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(PART, month_of("date")).withColumn(BUCKET, asset_bucket(buckets))
 
 
+STORED_READINGS = StructType(
+    [SENSOR_READINGS[c] for c in READING_VALUE_COLUMNS] + [StructField(PART, StringType()), StructField(BUCKET, IntegerType())]
+)
+
+
 def merge_latest_readings(updates: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
-                          extra: dict[str, F.Column] | None = None) -> None:
+                          extra: dict[str, F.Column] | None = None, every_version: bool = False) -> None:
     """Merge reading versions into the (month, bucket)-partitioned table at ``path``, latest wins.
 
     ``updates`` has the reading columns; ``extra`` adds constant columns
-    (such as a quarantine reason) to the stored rows. Only the partitions the
-    batch touches are read and rewritten.
+    (such as a quarantine reason) to the stored rows. With ``every_version``
+    each version is kept once instead. Only the partitions the batch touches
+    are read and rewritten.
     """
     spark = updates.sparkSession
-    batch = current_readings(updates.select(*READING_VALUE_COLUMNS))
+    settle = (lambda rows: rows.dropDuplicates(["reading_id", "reported_at"])) if every_version else current_readings
+    batch = settle(updates.select(*READING_VALUE_COLUMNS))
     if table_exists(spark, path):
-        touched = _with_part(batch, buckets).select(*PARTS).distinct()
-        old = touched_rows(spark, path, touched, PARTS).select(*READING_VALUE_COLUMNS)
-        batch = current_readings(old.unionByName(batch))
+        old = touched_rows(spark, path, _with_part(batch, buckets), PARTS, STORED_READINGS)
+        batch = settle(old.select(*READING_VALUE_COLUMNS).unionByName(batch))
     out = _with_part(batch, buckets)
     for name, value in (extra or {}).items():
         out = out.withColumn(name, value)
@@ -89,24 +98,30 @@ def maintain_current_readings(
     quarantine_path = f"{out_dir}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.select(*READING_VALUE_COLUMNS)
+        versions = batch.select(*READING_VALUE_COLUMNS).persist()
+        reason = {"reason": F.lit("unknown_asset")}
         merge_latest_readings(listed(versions, assets), current_path, buckets)
-        merge_latest_readings(unlisted(versions, assets), quarantine_path, buckets, {"reason": F.lit("unknown_asset")})
-        if not derived or not table_exists(spark, current_path):
-            return
-        touched = _with_part(versions, buckets).select(*PARTS).distinct()
-        rows = touched_rows(spark, current_path, touched, PARTS)
-        for name, build in derived.items():
-            write_partitioned(build(rows), f"{out_dir}/{name}", PARTS)
+        merge_latest_readings(unlisted(versions, assets), quarantine_path, buckets, reason, every_version=True)
+        if derived:
+            rows = touched_rows(spark, current_path, _with_part(versions, buckets), PARTS, STORED_READINGS)
+            for name, build in derived.items():
+                write_partitioned(build(rows), f"{out_dir}/{name}", PARTS)
+        versions.unpersist()
 
     run_available(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoints/current_readings")
 
 
 def stream_ingest_sensor_readings(spark: SparkSession, source_dir: str, assets: DataFrame, out_dir: str,
-                                  pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming upsert of current readings; returns the stored table."""
-    maintain_current_readings(spark, reading_stream(spark, source_dir, pattern, max_files_per_trigger), assets, out_dir)
-    return read_partitioned(spark, f"{out_dir}/current_readings", READING_VALUE_COLUMNS)
+                                  pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Streaming upsert of current readings; returns the stored table.
+
+    ``buckets`` splits each month; raise it with the fleet, and keep it for the
+    life of a table.
+    """
+    stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
+    maintain_current_readings(spark, stream, assets, out_dir, buckets=buckets)
+    return read_partitioned(spark, f"{out_dir}/current_readings", STORED_READINGS).select(*READING_VALUE_COLUMNS)
 
 
 METRIC_COLUMNS = (
@@ -131,7 +146,7 @@ def stream_efficiency_metrics(spark: SparkSession, source_dir: str, logs: DataFr
 
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
     maintain_current_readings(spark, stream, assets, out_dir, {"efficiency_metrics": metrics})
-    return read_partitioned(spark, f"{out_dir}/efficiency_metrics", list(METRIC_COLUMNS))
+    return read_partitioned(spark, f"{out_dir}/efficiency_metrics").select(*METRIC_COLUMNS)
 
 
 def stream_daily_fleet_output(spark: SparkSession, source_dir: str, assets: DataFrame, out_dir: str,
@@ -206,7 +221,8 @@ def stream_reading_quarantine(spark: SparkSession, source_dir: str, assets: Data
     ``efficiency_range`` (below 0 or above 1), then ``uptime_range`` (below 0
     or above 24); nulls fail no range rule. Other versions pass unchanged to
     ``out_dir/passed``. Each batch writes its own partition, so a re-run batch
-    replaces its earlier attempt.
+    replaces its earlier attempt. The stream keeps no state: a version delivered
+    again in a later batch is dropped when the few failing rows are read.
     """
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
     register = assets.select("asset_id", F.lit(True).alias("listed"))
@@ -220,11 +236,10 @@ def stream_reading_quarantine(spark: SparkSession, source_dir: str, assets: Data
         stream.join(register, "asset_id", "left")
         .withColumn("reason", reason)
         .drop("listed")
-        .dropDuplicates(["reading_id", "reported_at"])
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
+        tagged = batch.dropDuplicates(["reading_id", "reported_at"]).withColumn("batch_id", F.lit(batch_id)).persist()
         write_partitioned(
             tagged.where(F.col("reason").isNotNull()).select("reading_id", "reported_at", "asset_id", "reason", "batch_id"),
             f"{out_dir}/quarantine",
@@ -235,11 +250,14 @@ def stream_reading_quarantine(spark: SparkSession, source_dir: str, assets: Data
             f"{out_dir}/passed",
             "batch_id",
         )
+        tagged.unpersist()
 
     run_available(routed.writeStream.foreachBatch(route), f"{out_dir}/_checkpoints/quarantine")
+    columns = "reading_id string, reported_at timestamp, asset_id string, reason string"
     if not table_exists(spark, f"{out_dir}/quarantine"):
-        return spark.createDataFrame([], "reading_id string, reported_at timestamp, asset_id string, reason string")
-    return spark.read.parquet(f"{out_dir}/quarantine").select("reading_id", "reported_at", "asset_id", "reason")
+        return spark.createDataFrame([], columns)
+    stored = spark.read.schema(columns).parquet(f"{out_dir}/quarantine").dropDuplicates(["reading_id", "reported_at"])
+    return stored.drop("batch_id")
 
 
 COST_TOTAL_COLUMNS = ["maintenance_type", "event_count", "total_cost_cad"]
@@ -284,34 +302,33 @@ def stream_hourly_delivery_counts(spark: SparkSession, source_dir: str, out_dir:
                                   pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries, distinct readings and late deliveries per UTC hour of arrival.
 
-    A stateful count per (hour, reading) runs in update mode; each changed key
-    is upserted into a day-partitioned table, and the hourly counts of the
-    touched days are rebuilt from it.
+    Each batch stores its own counts per hour and reading, under its batch id,
+    so a re-run batch replaces its earlier attempt and the stream keeps no
+    state. The result adds the batches up.
     """
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
     late = F.col("reported_at") > day_end("date") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-    per_reading = (
-        stream.withColumn("window_start", F.window("reported_at", "1 hour").start)
-        .groupBy("window_start", "reading_id")
-        .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(late).alias("late_deliveries"))
-    )
-    keys_path = f"{out_dir}/hour_readings"
-    hours_path = f"{out_dir}/hourly_delivery_counts"
+    counts_path = f"{out_dir}/hour_readings"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("part_day", F.date_format("window_start", "yyyy-MM-dd"))
-        upsert_partitioned(rows, keys_path, ["window_start", "reading_id"], "part_day")
-        touched = rows.select("part_day").distinct()
-        stored = spark.read.parquet(keys_path).join(touched, "part_day", "left_semi")
-        hourly = stored.groupBy("part_day", "window_start").agg(
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.date_trunc("hour", "reported_at").alias("window_start"), "reading_id").agg(
+            F.count(F.lit(1)).alias("deliveries"), F.count_if(late).alias("late_deliveries")
+        )
+        write_partitioned(counts.withColumn("batch_id", F.lit(batch_id)), counts_path, "batch_id")
+
+    run_available(stream.writeStream.foreachBatch(count), f"{out_dir}/_checkpoints/hourly")
+    schema = "window_start timestamp, reading_id string, deliveries long, late_deliveries long"
+    stored = spark.read.schema(schema).parquet(counts_path)
+    return (
+        stored.groupBy("window_start", "reading_id")
+        .agg(F.sum("deliveries").alias("deliveries"), F.sum("late_deliveries").alias("late_deliveries"))
+        .groupBy("window_start")
+        .agg(
             F.sum("deliveries").alias("deliveries"),
             F.count(F.lit(1)).alias("distinct_readings"),
             F.sum("late_deliveries").alias("late_deliveries"),
         )
-        write_partitioned(hourly, hours_path, "part_day")
-
-    run_available(per_reading.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/_checkpoints/hourly")
-    return spark.read.parquet(hours_path).select("window_start", "deliveries", "distinct_readings", "late_deliveries")
+    )
 
 
 def stream_asset_last_seen(spark: SparkSession, source_dir: str, out_dir: str, buckets: int = 16,
@@ -341,48 +358,43 @@ def stream_late_reading_watermark(spark: SparkSession, source_dir: str, out_dir:
                                   pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily delivery rollup that closes days behind an event-time watermark.
 
-    The event time of a delivery is its reading day. Before each batch the
-    watermark is the latest reading day seen in earlier batches minus
-    ``allowed_lateness_days``. A delivery for a day before the watermark
-    arrives after its day was closed and is set aside in ``late_deliveries``;
-    the others feed the daily rollup. A day is final once the watermark has
-    passed it. Each batch records its own rows and watermark under its batch
-    id, so a re-run batch replaces its earlier attempt.
+    The event time of a delivery is its reading day. The watermark of a day of
+    arrival is the latest reading day among all deliveries that arrived on
+    earlier days, minus ``allowed_lateness_days``. A delivery for a day before
+    the watermark arrives after its day was closed and is set aside in
+    ``late_deliveries``; of the others, the latest version of each reading
+    counts. A day is final once the watermark has passed it. Batches of any size
+    give the same result when files come in order of arrival. Each batch records
+    its rows under its batch id, so a re-run batch replaces its earlier attempt.
     """
     stream = reading_stream(spark, source_dir, pattern, max_files_per_trigger)
-    marks_path = f"{out_dir}/watermarks"
-    partial_path = f"{out_dir}/daily_partials"
-    late_path = f"{out_dir}/late_deliveries"
+    marks_path, on_time_path, late_path = (f"{out_dir}/{name}" for name in ("watermarks", "on_time", "late_deliveries"))
+    marks_schema = "arrived date, max_date date, batch_id long"
 
     def close(batch: DataFrame, batch_id: int) -> None:
-        previous = None
-        if table_exists(spark, marks_path):
-            previous = (
-                spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id).agg(F.max("max_date")).first()[0]
-            )
-        watermark = F.date_sub(F.lit(previous), allowed_lateness_days) if previous else None
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        is_late = (F.col("date") < watermark) if watermark is not None else F.lit(False)
-        write_partitioned(tagged.where(is_late).select(*READING_VALUE_COLUMNS, "batch_id"), late_path, "batch_id")
-        on_time = tagged.where(~is_late)
-        partial = on_time.groupBy("batch_id", "date").agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.sum(F.rint(F.col("output_kw") * 100).cast("long")).alias("output_centi_kw"),
-        )
-        write_partitioned(partial, partial_path, "batch_id")
-        mark = tagged.agg(F.max("date").alias("max_date")).withColumn("batch_id", F.lit(batch_id))
-        if previous:
-            mark = mark.select(F.greatest("max_date", F.lit(previous)).alias("max_date"), "batch_id")
-        write_partitioned(mark, marks_path, "batch_id")
+        batch = batch.select(*READING_VALUE_COLUMNS).withColumn("arrived", F.to_date("reported_at")).persist()
+        marks = batch.groupBy("arrived").agg(F.max("date").alias("max_date")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_partitioned(marks, marks_path, "batch_id")
+        days = spark.read.schema(marks_schema).parquet(marks_path).where(F.col("batch_id") <= batch_id)
+        days = days.groupBy("arrived").agg(F.max("max_date").alias("max_date"))
+        earlier = Window.orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)  # one row for each day
+        closed = days.select("arrived", F.date_sub(F.max("max_date").over(earlier), allowed_lateness_days).alias("watermark"))
+        is_late = F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))
+        tagged = batch.join(closed, "arrived", "left").withColumn("late", is_late).withColumn("batch_id", F.lit(batch_id))
+        write_partitioned(tagged.where("late").select(*READING_VALUE_COLUMNS, "batch_id"), late_path, "batch_id")
+        on_time = current_readings(tagged.where("not late").select(*READING_VALUE_COLUMNS))
+        write_partitioned(on_time.withColumn("batch_id", F.lit(batch_id)), on_time_path, "batch_id")
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(close), f"{out_dir}/_checkpoints/watermark")
     # The closing watermark is a scalar subquery over the recorded marks.
-    watermark = spark.read.parquet(marks_path).select(F.date_sub(F.max("max_date"), allowed_lateness_days)).scalar()
-    daily = spark.read.parquet(partial_path).groupBy("date").agg(
-        F.sum("deliveries").alias("deliveries"),
-        (F.sum("output_centi_kw").cast("double") / 100).alias("output_kw_total"),
+    marks = spark.read.schema(marks_schema).parquet(marks_path)
+    watermark = marks.select(F.date_sub(F.max("max_date"), allowed_lateness_days)).scalar()
+    schema = StructType([SENSOR_READINGS[c] for c in READING_VALUE_COLUMNS])
+    daily = current_readings(spark.read.schema(schema).parquet(on_time_path).drop("batch_id")).groupBy("date").agg(
+        F.count(F.lit(1)).alias("readings"), scaled_sum("output_kw", 2).alias("output_kw_total")
     )
-    return daily.select("date", "deliveries", "output_kw_total", (F.col("date") < watermark).alias("final"))
+    return daily.select("date", "readings", "output_kw_total", (F.col("date") < watermark).alias("final"))
 
 
 # ---------------------------------------------------------------------------

@@ -1,27 +1,13 @@
-"""Shared fixtures: one local Spark session and the test tables."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from gridpulse.session import build_session
 
-TABLES = ("assets", "sensor_readings", "maintenance_logs")
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -44,36 +30,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duckdb_over(directory: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the three tables as views under their names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{directory}/{name}.parquet')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float) and value != value:
-        return ("nan",)
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def rows_of(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: tuple((v is None, str(v)) for v in t))
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    """The Spark result equals the DuckDB reference, exactly, ignoring order."""
-    got = rows_of(df.collect())
-    cur = con.execute(sql)
-    want_cols = [d[0] for d in cur.description]
-    want = rows_of(cur.fetchall())
-    assert df.columns == want_cols, (df.columns, want_cols)
-    assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not bad, bad[:5]

@@ -9,7 +9,7 @@ from gridpulse.operators import reports as rp
 from gridpulse.operators.rollups import efficiency_metrics
 from gridpulse.sources.tables import read_fleet
 
-from conftest import rows_of, tables_dir
+from fleet_checks import rows_of, tables_dir
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.plans import batch
 
-from conftest import tables_dir
+from fleet_checks import tables_dir
 
 
 @pytest.fixture(scope="module")

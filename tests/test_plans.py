@@ -6,7 +6,7 @@ import pytest
 
 from gridpulse.plans import batch
 
-from conftest import tables_dir
+from fleet_checks import tables_dir
 
 BATCH_QUERIES = [
     name for name, value in vars(batch).items()

@@ -19,7 +19,7 @@ from gridpulse.operators.rollups import (
 )
 from gridpulse.plans import batch
 
-from conftest import assert_same_rows, data_root, duckdb_over
+from fleet_checks import assert_same_rows, data_root, duckdb_over
 
 CASES = {
     "efficiency_metrics": (batch.efficiency_metrics, EFFICIENCY_METRICS_SQL),

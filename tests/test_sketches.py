@@ -13,7 +13,7 @@ from gridpulse.operators import anomalies as an
 from gridpulse.operators import reports as rp
 from gridpulse.plans import batch
 
-from conftest import duckdb_over, tables_dir
+from fleet_checks import duckdb_over, tables_dir
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,7 @@ from gridpulse.plans import catalog, incremental, storage
 from gridpulse.sources.tables import read_csv
 from gridpulse.schemas import EFFICIENCY_METRICS
 
-from conftest import assert_same_rows, duckdb_over, rows_of, tables_dir
+from fleet_checks import assert_same_rows, duckdb_over, rows_of, tables_dir
 
 
 @pytest.fixture(scope="module")

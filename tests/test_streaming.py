@@ -15,7 +15,7 @@ from gridpulse.plans.storage import BUILD_EFFICIENCY_METRICS_SQL, INGEST_SENSOR_
 from gridpulse.sources.tables import read_table
 from gridpulse.streaming import jobs
 
-from conftest import assert_same_rows, duckdb_over, tables_dir
+from fleet_checks import assert_same_rows, duckdb_over, tables_dir
 
 PIECES = 5
 
@@ -113,7 +113,46 @@ def test_stream_watermark_sets_late_deliveries_aside(spark, feed, scratch_dir):
     landing = f"{scratch_dir}/landing"
     run = lambda: jobs.stream_late_reading_watermark(spark, landing, f"{scratch_dir}/w", 3, max_files_per_trigger=1)
     daily = _run_in_stages(run, feed["readings"], landing)
-    late = spark.read.parquet(f"{scratch_dir}/w/late_deliveries").count()
-    total = feed["con"].execute("SELECT count(*) FROM sensor_readings").fetchone()[0]
-    assert daily.agg(F.sum("deliveries")).first()[0] + late == total
+    late = spark.read.parquet(f"{scratch_dir}/w/late_deliveries").select("reading_id")
+    on_time = spark.read.parquet(f"{scratch_dir}/w/on_time").select("reading_id").distinct()
+    total = feed["con"].execute("SELECT count(DISTINCT reading_id) FROM sensor_readings").fetchone()[0]
+    assert daily.agg(F.sum("readings")).first()[0] == on_time.count()
+    assert on_time.union(late).distinct().count() == total
     assert daily.where("final").count() > 0
+
+
+def _deliveries(spark, folder, rows):
+    """Made-up deliveries, one file for each list, in order of arrival."""
+    columns = "reading_id string, asset_id string, date string, output_kw double, efficiency double, reported_at string"
+    for number, part in enumerate(rows):
+        frame = spark.createDataFrame(part, columns).selectExpr(
+            "reading_id", "asset_id", "cast(date as date) as date", "output_kw", "efficiency", "20.0D as temperature_c",
+            "1.0D as vibration_mm", "24.0D as uptime_hours", "cast(reported_at as timestamp) as reported_at", "cast(null as string) as month",
+        )
+        frame.coalesce(1).write.parquet(f"{folder}/day={number}")
+    return folder
+
+
+def test_clean_feeds_pass_in_several_batches(spark, scratch_dir):
+    days = [f"2023-03-{d:02d}" for d in (1, 2, 3)]
+    feed = _deliveries(spark, f"{scratch_dir}/feed", [[(f"A-{d}", "A", d, 5.125, 0.5, f"{d} 23:00:00")] for d in days])
+    assets = spark.createDataFrame([("A", "Wind Turbine", "North", 100.0)], "asset_id string, asset_type string, region string, capacity_kw double")
+    options = {"max_files_per_trigger": 1}
+    assert jobs.stream_ingest_sensor_readings(spark, feed, assets, f"{scratch_dir}/a", **options).count() == 3
+    assert jobs.stream_daily_fleet_output(spark, feed, assets, f"{scratch_dir}/b", **options).count() == 3
+    assert jobs.stream_reading_quarantine(spark, feed, assets, f"{scratch_dir}/c", **options).count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/c/passed").count() == 3
+
+
+def test_late_deliveries_are_set_aside(spark, scratch_dir):
+    feed = _deliveries(spark, f"{scratch_dir}/feed", [
+        [("A-1", "A", "2023-03-01", 5.0, 0.5, "2023-03-02 01:00:00"), ("A-1", "A", "2023-03-01", 6.0, 0.5, "2023-03-02 02:00:00")],
+        [("A-9", "A", "2023-03-09", 7.0, 0.5, "2023-03-10 01:00:00")],
+        [("B-1", "B", "2023-03-01", 8.0, 0.5, "2023-03-11 01:00:00"), ("B-8", "B", "2023-03-08", 9.0, 0.5, "2023-03-11 01:00:00")],
+    ])
+    for name, files in (("single", 1), ("all", None)):
+        rows = jobs.stream_late_reading_watermark(spark, feed, f"{scratch_dir}/{name}", max_files_per_trigger=files)
+        assert sorted((str(r.date)[-2:], r.readings, r.output_kw_total, r.final) for r in rows.collect()) == [
+            ("01", 1, 6.0, True), ("08", 1, 9.0, False), ("09", 1, 7.0, False),
+        ]
+        assert [r.reading_id for r in spark.read.parquet(f"{scratch_dir}/{name}/late_deliveries").collect()] == ["B-1"]
