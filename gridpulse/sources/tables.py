@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridpulse.schemas import TABLE_SCHEMAS
 
@@ -48,25 +48,27 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header row against a declared schema.
 
-    The header is checked against the schema's column names (so columns are
-    matched by name, never by position alone), empty fields become null,
-    ``True``/``False`` parse as booleans, text is UTF-8 and may span lines
-    inside quotes. A row that does not parse fails the read and the error
+    Columns are matched by the names in the header, in any order; a column that
+    the files lack is null, one that the schema lacks is left out. All files of
+    a folder must share one header. Empty fields become null, quoted empty text
+    stays empty, ``True``/``False`` parse as booleans, text is UTF-8 and may span
+    lines inside quotes. A row that does not parse fails the read and the error
     names the row.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    reader = spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8").option("escape", '"')
+    header = reader.csv(path).columns
+    declared = {field.name: field.dataType for field in schema}
+    rows = (
+        reader.schema(StructType([StructField(name, declared.get(name, StringType())) for name in header]))
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
+        .option("nullValue", "\0")  # any other value than "" keeps quoted empty text apart from empty fields
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+    return rows.select(*[F.col(name) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in declared.items()])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

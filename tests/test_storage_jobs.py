@@ -8,6 +8,8 @@ import os
 
 import pytest
 
+from pyspark.sql.types import StructType
+
 from gridpulse.plans import catalog, incremental, storage
 from gridpulse.sources.tables import read_csv
 from gridpulse.schemas import EFFICIENCY_METRICS
@@ -104,3 +106,12 @@ def test_views_and_parameterised_sql(spark, small, scratch_dir):
     assert_same_rows(catalog.sql_query(spark, directory, out_dir=scratch_dir), con, catalog.SQL_QUERY_SQL)
     ranked = spark.sql("SELECT count(*) AS n FROM v_asset_efficiency_rank WHERE efficiency_rank_asc = ?", args=[1])
     assert ranked.first().n >= 3
+
+
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    # A made-up export: other column order, one column missing, one unknown.
+    (tmp_path / "log.csv").write_text('note,day,id,extra,done\n"",2024-01-02,1,x,True\n,,2,,False\n"two\nlines",2024-01-03,3,"",\n')
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id long, day date, done boolean, note string, month string")).collect()
+    assert [(r.id, str(r.day), r.done, r.note, r.month) for r in rows] == [
+        (1, "2024-01-02", True, "", None), (2, "None", False, None, None), (3, "2024-01-03", None, "two\nlines", None),
+    ]
