@@ -113,17 +113,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     names also the gender of their title, card numbers their checksum. Without
     ``key`` they can't be traced back. A missing text stays missing.
     """
-    found = F.regexp_extract_all(whole_text(), F.lit(ENTITY), F.lit(0))
-    hits = stored(docs.select(row_key().alias("key"), found.alias("found")).where(F.size("found") > 0).distinct(), "surrogates-found")
-    places = hits.select("key", F.posexplode("found").alias("place", "entity"))
+    key_name, found, new = free_name(docs, "key"), free_name(docs, "found"), free_name(docs, "new")
+    searched = docs.withColumn(key_name, row_key()).withColumn(found, F.regexp_extract_all(whole_text(), F.lit(ENTITY), F.lit(0)))
+    searched = stored(searched, "surrogates-searched")
+    # Only documents with personal data take part in the joins; the others stay where they are.
+    personal, clean = searched.where(F.size(found) > 0), searched.where(F.size(found) == 0)
+    places = personal.select(F.col(key_name).alias("key"), F.col(found).alias("found")).distinct().select("key", F.posexplode("found").alias("place", "entity"))
     pairs = places.join(assign_surrogates(places, key), "entity")
     lists = pairs.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
-    lists = stored(lists.select("key", F.col("new.surrogate").alias("new")), "surrogates-lists")
-    name, new = free_name(docs, "key"), free_name(docs, "new")
-    joined = docs.withColumn(name, row_key()).join(lists.toDF(name, new), name, "left")
+    lists = stored(lists.select(F.col("key").alias(key_name), F.col("new.surrogate").alias(new)), "surrogates-lists")
     rest = F.split("text", ENTITY, -1)
     text = F.array_join(F.zip_with(rest, F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return joined.withColumn("text", F.when(F.col(new).isNull(), F.col("text")).otherwise(text)).select(*["`" + c.replace("`", "``") + "`" for c in docs.columns])
+    columns = ["`" + c.replace("`", "``") + "`" for c in docs.columns]
+    return clean.select(*columns).union(personal.join(lists, key_name).withColumn("text", text).select(*columns))
 
 
 def replace_personal_data_job(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
