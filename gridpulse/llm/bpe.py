@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.common import read_documents, row_key, tokenizer_file, whole_text
-from gridpulse.llm.word_pieces import WordEncoder
+from gridpulse.llm.word_pieces import WordEncoder, shared_encoder
 
 #: Texts up to this many characters are encoded in one go.
 LEAF_CHARS = 4096
@@ -74,7 +74,7 @@ def encode_text(encoder: WordEncoder, text: str, leaf_chars: int = LEAF_CHARS) -
 
 def _encode_rows(tokenizer, leaf_chars: int, keep_text: bool = False):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         for batch in batches:
             texts = batch.column("text")
             for at in range(0, batch.num_rows, 500):
@@ -102,7 +102,7 @@ def _join_parts(tokenizer):
         rows = sorted(table.to_pylist(), key=lambda r: r["part"])
         same = sum(r["part"] == 0 for r in rows)  # repeated rows bring equal parts
         rows = rows[::same]
-        ids = join_all(WordEncoder(tokenizer.value), [r["text"] for r in rows], [np.frombuffer(r["ids"], dtype="<u4") for r in rows])
+        ids = join_all(shared_encoder(tokenizer.value), [r["text"] for r in rows], [np.frombuffer(r["ids"], dtype="<u4") for r in rows])
         return pa.table({"doc_id": pa.array([rows[0]["doc_id"]] * same, pa.int64()), "ids": pa.array([ids.tobytes()] * same, pa.binary())})
 
     return join
@@ -140,7 +140,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = LEA
 
 def _decode_rows(tokenizer):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = WordEncoder(tokenizer.value).library
+        library = shared_encoder(tokenizer.value).library
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridpulse.llm import elias_fano
 from gridpulse.llm.bpe import share_tokenizer
 from gridpulse.llm.common import read_documents, stored, tokenizer_file, whole_text
-from gridpulse.llm.word_pieces import WordEncoder
+from gridpulse.llm.word_pieces import shared_encoder
 from gridpulse.session import run_dir
 
 HEADER = "<4sBIQ"
@@ -64,7 +64,7 @@ class TokenFile:
 
 def _write_part(tokenizer, end_id: int, width: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         end = np.array([end_id], dtype=f"<u{width}").tobytes()
         doc_ids, lengths, chunks = [], [], []
         for batch in batches:
@@ -81,7 +81,7 @@ def _write_part(tokenizer, end_id: int, width: int):
     return write
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, file_chars: int = 64_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, file_chars: int = 16_000_000) -> None:
     """Encode whole texts and write them as token files in ascending ``doc_id`` order.
 
     ``end_id`` closes each document; a missing text is empty. Missing document
@@ -93,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)
-    size = WordEncoder(tokenizer.value).library.get_vocab_size()
+    size = shared_encoder(tokenizer.value).library.get_vocab_size()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     chars = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     files = int(chars // file_chars) + 1
@@ -106,7 +106,7 @@ def _read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data in batch.column(0):
             file = TokenFile(data.as_buffer())
-            ends = file.ends.values().astype(np.int64)
+            doc_ids, ends = file.doc_ids(), file.ends.values().astype(np.int64)
             starts = np.concatenate([[0], ends[:-1]])
             for at in range(0, len(file), 2000):
                 some = slice(at, at + 2000)
@@ -115,7 +115,7 @@ def _read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([file.part] * n, pa.int64()),
-                        pa.array(file.doc_ids()[some], pa.int64()),
+                        pa.array(doc_ids[some], pa.int64()),
                         pa.array(starts[some]),
                         pa.array(ids, pa.binary()),
                     ],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -12,6 +13,8 @@ SPACE_RUNS = re.compile(r" \s"), re.compile(r"\n\s")
 WORD_START = re.compile(r"(?= \S)")
 #: From here on, letters are left to the library, whose Unicode tables decide.
 LATIN_END = "ɐ"
+#: Marks that form one piece of their own after a word. An apostrophe may join letters instead.
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 def byte_letters() -> dict[int, str]:
@@ -34,7 +37,7 @@ class WordEncoder:
     library's BPE model, all others through its whole encoder.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
@@ -43,9 +46,9 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.spaced) + len(self.plain) > self.max_words:
-            self.spaced.clear()
-            self.plain.clear()
+        if 2 * (len(self.spaced) + len(self.plain)) > self.max_words:
+            self.spaced.age()
+            self.plain.age()
         ids = []
         if any(run.search(text) for run in SPACE_RUNS):
             for part in WORD_START.split(text):
@@ -61,12 +64,22 @@ class WordEncoder:
         return self.library.encode(text, add_special_tokens=False)
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a tokenizer file, which later tasks of the same Python worker use again."""
+    return WordEncoder(tokenizer_json)
+
+
 class _Words(dict):
-    """The ids of words that follow ``before``, found when first asked for."""
+    """The ids of words that follow ``before``, found when first asked for.
+
+    Ageing forgets the words that were not asked for since the last time.
+    """
 
     def __init__(self, library: Tokenizer, before: str):
         self.library, self.model = library, library.model
         self.letters, self.before = byte_letters(), before
+        self.older: dict[str, bytes] = {}
         # Latin letters do not combine with each other, so a run is normalised letter by letter.
         latin = filter(str.isalpha, map(chr, range(ord(LATIN_END))))
         normalizer = library.normalizer
@@ -74,8 +87,15 @@ class _Words(dict):
         keeps_space = library.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a"
         self.mark = self.letters[ord(" ")] if before and keeps_space else ""
 
+    def age(self) -> None:
+        self.older = self.copy()
+        self.clear()
+
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(".,")
+        if found := self.older.get(word):
+            self[word] = found
+            return found
+        core = word.rstrip(MARKS)
         run = core.translate(self.latin) if core and max(core) < LATIN_END else ""
         if core.isalpha() and run.isalpha():
             ids = self._tokens(self.mark + (run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)))
