@@ -3,10 +3,8 @@
 Floating-point addition is not associative, so a plain ``sum`` of doubles
 changes in its last bits with the shuffle layout and the partition count.
 Reports round those sums to 1 or 2 decimals, where a last-bit change can flip
-a digit. The helpers here add fixed-point values instead: every measure is
-delivered with a known number of decimals, so scaling it to an integer (or a
-decimal) gives an exact, order-independent total that is converted to double
-once, at the end.
+a digit. The helpers here add decimals instead, which gives an exact,
+order-independent total that is converted to double once, at the end.
 
 Two rounding conventions exist:
 
@@ -22,39 +20,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+#: Holds doubles with all their digits from 0.1 on, and totals up to 20 digits before the point.
+EXACT = DecimalType(38, 18)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def scaled_sum(c, scale: int) -> Column:
-    """Exact sum of values with at most ``scale`` decimals, as a double.
-
-    Values are scaled to 64-bit integers, so the aggregation stays a fast
-    fixed-width hash aggregate. Meant for row-level facts, whose groups are
-    far below the 9.2e18 integer limit. Null when every value is null.
-    """
-    factor = 10**scale
-    return F.sum(F.rint(_col(c) * factor).cast("long")).cast("double") / factor
-
-
-def scaled_mean(c, scale: int) -> Column:
-    """Exact mean of values with at most ``scale`` decimals; null if none."""
-    return F.try_divide(scaled_sum(c, scale), F.count(_col(c)).cast("double"))
-
-
-def decimal_sum(c, scale: int) -> Column:
-    """Exact sum through DECIMAL(38, scale), for re-aggregating derived values.
-
-    Used where totals may grow past the 64-bit range or where values such as
-    means carry many decimals. Null when every value is null.
-    """
-    return F.sum(_col(c).cast(DecimalType(38, scale))).cast("double")
+def exact_sum(c) -> Column:
+    """Sum through :data:`EXACT`, as a double; null when every value is null."""
+    return F.sum(_col(c).cast(EXACT)).cast("double")
 
 
-def decimal_mean(c, scale: int) -> Column:
-    """Mean through DECIMAL(38, scale); null if every value is null."""
-    return F.try_divide(decimal_sum(c, scale), F.count(_col(c)).cast("double"))
+def exact_mean(c) -> Column:
+    """Mean through :data:`EXACT`; null if every value is null."""
+    return F.try_divide(exact_sum(c), F.count(_col(c)).cast("double"))
 
 
 def half_up(c, digits: int) -> Column:

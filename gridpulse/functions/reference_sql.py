@@ -8,21 +8,12 @@ engines agree to the last bit.
 from __future__ import annotations
 
 
-def scaled_sum(expr: str, scale: int) -> str:
-    factor = 10**scale
-    return f"(CAST(sum(CAST(round(({expr}) * {factor}) AS BIGINT)) AS DOUBLE) / {factor})"
+def exact_sum(expr: str) -> str:
+    return f"CAST(CAST(sum(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR) AS DOUBLE)"
 
 
-def scaled_mean(expr: str, scale: int) -> str:
-    return f"({scaled_sum(expr, scale)} / CAST(nullif(count({expr}), 0) AS DOUBLE))"
-
-
-def decimal_sum(expr: str, scale: int) -> str:
-    return f"CAST(sum(CAST(({expr}) AS DECIMAL(38, {scale}))) AS DOUBLE)"
-
-
-def decimal_mean(expr: str, scale: int) -> str:
-    return f"({decimal_sum(expr, scale)} / CAST(nullif(count({expr}), 0) AS DOUBLE))"
+def exact_mean(expr: str) -> str:
+    return f"({exact_sum(expr)} / CAST(nullif(count({expr}), 0) AS DOUBLE))"
 
 
 def half_up(expr: str, digits: int) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import day_end, expected_reading_id, month_of
-from gridpulse.functions.measures import half_up, scaled_mean, scaled_sum
+from gridpulse.functions.measures import exact_mean, exact_sum, half_up
 from gridpulse.schemas import READING_MEASURES
 
 DAY = "interval 1 day"
@@ -162,7 +162,7 @@ def fleet_composition(assets: DataFrame, readings: DataFrame) -> DataFrame:
     joined = assets.join(reporting, "asset_id", "left")
     return joined.groupBy("region", "asset_type").agg(
         F.count(F.lit(1)).alias("assets"),
-        (scaled_sum("capacity_kw", 2) / 1000).alias("capacity_mw"),
+        (exact_sum("capacity_kw") / 1000).alias("capacity_mw"),
         F.count_if(F.coalesce("reports", F.lit(False))).alias("reporting_assets"),
         (F.sum("install_year").cast("double") / F.count("install_year")).alias("mean_install_year"),
     )
@@ -171,12 +171,12 @@ def fleet_composition(assets: DataFrame, readings: DataFrame) -> DataFrame:
 def profile_sensor_readings(readings: DataFrame) -> DataFrame:
     """Rows, nulls, min, max and mean of each measure over all raw rows, in one pass."""
     aggs = [F.count(F.lit(1)).alias("row_count")]
-    for c, scale in READING_MEASURES.items():
+    for c in READING_MEASURES:
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
             F.min(c).alias(f"{c}__min"),
             F.max(c).alias(f"{c}__max"),
-            scaled_mean(c, scale).alias(f"{c}__mean"),
+            exact_mean(c).alias(f"{c}__mean"),
         ]
     wide = readings.agg(*aggs)
     stack = ", ".join(f"'{c}', {c}__nulls, {c}__min, {c}__max, {c}__mean" for c in READING_MEASURES)
@@ -190,8 +190,8 @@ def daily_fleet_output(current_listed: DataFrame) -> DataFrame:
     """Per day and asset type: current readings, output total, mean efficiency."""
     return current_listed.groupBy("date", "asset_type").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.coalesce(scaled_sum("output_kw", 2), F.lit(0.0)).alias("output_kw_total"),
-        scaled_mean("efficiency", 4).alias("mean_efficiency"),
+        F.coalesce(exact_sum("output_kw"), F.lit(0.0)).alias("output_kw_total"),
+        exact_mean("efficiency").alias("mean_efficiency"),
     )
 
 
@@ -293,7 +293,7 @@ WHERE l.last_reported_at IS NULL OR l.last_reported_at < TIMESTAMPTZ '2023-12-29
 FLEET_COMPOSITION_SQL = f"""
 WITH reporting AS (SELECT DISTINCT asset_id FROM sensor_readings)
 SELECT a.region, a.asset_type, CAST(count(*) AS BIGINT) AS assets,
-       {q.scaled_sum('a.capacity_kw', 2)} / 1000 AS capacity_mw,
+       {q.exact_sum('a.capacity_kw')} / 1000 AS capacity_mw,
        CAST(count(r.asset_id) AS BIGINT) AS reporting_assets,
        CAST(sum(a.install_year) AS DOUBLE) / count(a.install_year) AS mean_install_year
 FROM assets a LEFT JOIN reporting r ON a.asset_id = r.asset_id
@@ -302,15 +302,15 @@ GROUP BY 1, 2"""
 PROFILE_SENSOR_READINGS_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(*) - count({c}) AS BIGINT) AS null_count, min({c}) AS min_value, max({c}) AS max_value,
-       {q.scaled_mean(c, s)} AS mean_value FROM sensor_readings"""
-    for c, s in READING_MEASURES.items()
+       {q.exact_mean(c)} AS mean_value FROM sensor_readings"""
+    for c in READING_MEASURES
 )
 
 DAILY_FLEET_OUTPUT_SQL = f"""
 WITH {q.CURRENT_READINGS_CTE.strip()}
 SELECT date, asset_type, CAST(count(*) AS BIGINT) AS readings,
-       coalesce({q.scaled_sum('output_kw', 2)}, 0.0) AS output_kw_total,
-       {q.scaled_mean('efficiency', 4)} AS mean_efficiency
+       coalesce({q.exact_sum('output_kw')}, 0.0) AS output_kw_total,
+       {q.exact_mean('efficiency')} AS mean_efficiency
 FROM listed_readings GROUP BY 1, 2"""
 
 ROLLING_7DAY_EFFICIENCY_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import canonical_job_type, is_failure_job, is_open_job, month_of, technician_name
-from gridpulse.functions.measures import half_up, scaled_mean, scaled_sum
+from gridpulse.functions.measures import exact_mean, exact_sum, half_up
 from gridpulse.operators.cleaning import listed, normalise_jobs, unique_jobs
 
 
@@ -31,8 +31,8 @@ def maintenance_breakdown(logs: DataFrame, assets: DataFrame) -> DataFrame:
         jobs.groupBy("asset_type", "maintenance_type")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            half_up(scaled_mean("duration_hours", 1), 1).alias("avg_duration_hrs"),
-            half_up(scaled_sum("cost_cad", 2), 2).alias("total_cost_cad"),
+            half_up(exact_mean("duration_hours"), 1).alias("avg_duration_hrs"),
+            half_up(exact_sum("cost_cad"), 2).alias("total_cost_cad"),
             half_up(F.count_if(F.col("resolved")) / F.count(F.lit(1)) * 100, 1).alias("resolution_rate_pct"),
         )
         .orderBy(F.col("total_cost_cad").desc_nulls_last(), "asset_type", F.col("maintenance_type").asc_nulls_first())
@@ -46,9 +46,9 @@ def maintenance_by_type(logs: DataFrame, assets: DataFrame) -> DataFrame:
         jobs.groupBy("asset_type", "maintenance_type")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            half_up(scaled_mean("duration_hours", 1), 1).alias("avg_duration_hrs"),
-            half_up(scaled_sum("cost_cad", 2), 2).alias("total_cost_cad"),
-            half_up(scaled_mean("cost_cad", 2), 2).alias("avg_cost_per_event_cad"),
+            half_up(exact_mean("duration_hours"), 1).alias("avg_duration_hrs"),
+            half_up(exact_sum("cost_cad"), 2).alias("total_cost_cad"),
+            half_up(exact_mean("cost_cad"), 2).alias("avg_cost_per_event_cad"),
             F.count_if(F.col("resolved")).alias("resolved_count"),
         )
         .orderBy(F.col("total_cost_cad").desc_nulls_last(), "asset_type", F.col("maintenance_type").asc_nulls_first())
@@ -60,7 +60,7 @@ def maintenance_cost_by_event_type(logs: DataFrame) -> DataFrame:
     jobs = normalise_jobs(unique_jobs(logs, ["log_id", "maintenance_type", "cost_cad"]))
     return jobs.groupBy("maintenance_type").agg(
         F.count(F.lit(1)).alias("event_count"),
-        half_up(scaled_sum("cost_cad", 2), 2).alias("total_cost_cad"),
+        half_up(exact_sum("cost_cad"), 2).alias("total_cost_cad"),
     )
 
 
@@ -82,8 +82,8 @@ def technician_workload(logs: DataFrame) -> DataFrame:
         .groupBy("technician")
         .agg(
             F.count(F.lit(1)).alias("jobs"),
-            F.coalesce(scaled_sum("duration_hours", 1), F.lit(0.0)).alias("hours"),
-            half_up(F.coalesce(scaled_sum("cost_cad", 2), F.lit(0.0)), 2).alias("cost_cad"),
+            F.coalesce(exact_sum("duration_hours"), F.lit(0.0)).alias("hours"),
+            half_up(F.coalesce(exact_sum("cost_cad"), F.lit(0.0)), 2).alias("cost_cad"),
             F.count_if(F.lower(F.trim("maintenance_type")) == "emergency").alias("emergency_jobs"),
             F.count_if(is_open_job("resolved")).alias("open_jobs"),
         )
@@ -97,7 +97,7 @@ def open_maintenance_backlog(logs: DataFrame, assets: DataFrame, as_of: str = "2
     open_jobs = jobs.where(is_open_job("resolved") & (F.col("date") <= as_of_date))
     return open_jobs.groupBy("asset_id", "asset_type").agg(
         F.count(F.lit(1)).alias("open_jobs"),
-        F.coalesce(scaled_sum("cost_cad", 2), F.lit(0.0)).alias("open_cost_cad"),
+        F.coalesce(exact_sum("cost_cad"), F.lit(0.0)).alias("open_cost_cad"),
         F.min("date").alias("oldest_open_date"),
         F.datediff(as_of_date, F.min("date")).alias("oldest_age_days"),
     )
@@ -111,8 +111,8 @@ def maintenance_monthly_trend(logs: DataFrame, assets: DataFrame) -> DataFrame:
         .groupBy("month", "maintenance_type")
         .agg(
             F.count(F.lit(1)).alias("jobs"),
-            F.coalesce(scaled_sum("duration_hours", 1), F.lit(0.0)).alias("hours"),
-            half_up(F.coalesce(scaled_sum("cost_cad", 2), F.lit(0.0)), 2).alias("cost_cad"),
+            F.coalesce(exact_sum("duration_hours"), F.lit(0.0)).alias("hours"),
+            half_up(F.coalesce(exact_sum("cost_cad"), F.lit(0.0)), 2).alias("cost_cad"),
             F.count_if(is_open_job("resolved")).alias("open_jobs"),
         )
         .orderBy("month", F.col("maintenance_type").asc_nulls_last())
@@ -184,8 +184,8 @@ def maintenance_effect_on_efficiency(logs: DataFrame, current: DataFrame, assets
     before = F.col("offset") < 0
     after = F.col("offset") > 0
     agg = joined.groupBy("log_id", "asset_id", "date", "maintenance_type").agg(
-        scaled_mean(F.when(before, F.col("efficiency")), 4).alias("before_efficiency"),
-        scaled_mean(F.when(after, F.col("efficiency")), 4).alias("after_efficiency"),
+        exact_mean(F.when(before, F.col("efficiency"))).alias("before_efficiency"),
+        exact_mean(F.when(after, F.col("efficiency"))).alias("after_efficiency"),
         F.count(F.when(before, F.col("efficiency"))).alias("readings_before"),
         F.count(F.when(after, F.col("efficiency"))).alias("readings_after"),
     )
@@ -200,8 +200,8 @@ _JT = q.canonical_job_type("m.maintenance_type")
 MAINTENANCE_BREAKDOWN_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, asset_id, maintenance_type, duration_hours, cost_cad, resolved FROM maintenance_logs)
 SELECT a.asset_type, {_JT} AS maintenance_type, CAST(count(*) AS BIGINT) AS event_count,
-       {q.half_up(q.scaled_mean('m.duration_hours', 1), 1)} AS avg_duration_hrs,
-       {q.half_up(q.scaled_sum('m.cost_cad', 2), 2)} AS total_cost_cad,
+       {q.half_up(q.exact_mean('m.duration_hours'), 1)} AS avg_duration_hrs,
+       {q.half_up(q.exact_sum('m.cost_cad'), 2)} AS total_cost_cad,
        {q.half_up('CAST(count(*) FILTER (WHERE m.resolved) AS DOUBLE) / count(*) * 100', 1)} AS resolution_rate_pct
 FROM jobs m JOIN assets a ON m.asset_id = a.asset_id
 GROUP BY 1, 2 ORDER BY total_cost_cad DESC NULLS LAST, 1, 2 NULLS FIRST"""
@@ -209,9 +209,9 @@ GROUP BY 1, 2 ORDER BY total_cost_cad DESC NULLS LAST, 1, 2 NULLS FIRST"""
 MAINTENANCE_BY_TYPE_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, asset_id, maintenance_type, duration_hours, cost_cad, resolved FROM maintenance_logs)
 SELECT a.asset_type, {_JT} AS maintenance_type, CAST(count(*) AS BIGINT) AS event_count,
-       {q.half_up(q.scaled_mean('m.duration_hours', 1), 1)} AS avg_duration_hrs,
-       {q.half_up(q.scaled_sum('m.cost_cad', 2), 2)} AS total_cost_cad,
-       {q.half_up(q.scaled_mean('m.cost_cad', 2), 2)} AS avg_cost_per_event_cad,
+       {q.half_up(q.exact_mean('m.duration_hours'), 1)} AS avg_duration_hrs,
+       {q.half_up(q.exact_sum('m.cost_cad'), 2)} AS total_cost_cad,
+       {q.half_up(q.exact_mean('m.cost_cad'), 2)} AS avg_cost_per_event_cad,
        CAST(count(*) FILTER (WHERE m.resolved) AS BIGINT) AS resolved_count
 FROM jobs m JOIN assets a ON m.asset_id = a.asset_id
 GROUP BY 1, 2 ORDER BY total_cost_cad DESC NULLS LAST, 1, 2 NULLS FIRST"""
@@ -219,7 +219,7 @@ GROUP BY 1, 2 ORDER BY total_cost_cad DESC NULLS LAST, 1, 2 NULLS FIRST"""
 MAINTENANCE_COST_BY_EVENT_TYPE_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, maintenance_type, cost_cad FROM maintenance_logs)
 SELECT {_JT} AS maintenance_type, CAST(count(*) AS BIGINT) AS event_count,
-       {q.half_up(q.scaled_sum('m.cost_cad', 2), 2)} AS total_cost_cad
+       {q.half_up(q.exact_sum('m.cost_cad'), 2)} AS total_cost_cad
 FROM jobs m GROUP BY 1"""
 
 TOP_MAINTENANCE_EVENTS_SQL = """
@@ -231,8 +231,8 @@ TECHNICIAN_WORKLOAD_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, technician, maintenance_type, duration_hours, cost_cad, resolved FROM maintenance_logs)
 SELECT upper(substr(lower(trim(technician)), 1, 1)) || substr(lower(trim(technician)), 2) AS technician,
        CAST(count(*) AS BIGINT) AS jobs,
-       coalesce({q.scaled_sum('duration_hours', 1)}, 0.0) AS hours,
-       {q.half_up(f"coalesce({q.scaled_sum('cost_cad', 2)}, 0.0)", 2)} AS cost_cad,
+       coalesce({q.exact_sum('duration_hours')}, 0.0) AS hours,
+       {q.half_up(f"coalesce({q.exact_sum('cost_cad')}, 0.0)", 2)} AS cost_cad,
        CAST(count(*) FILTER (WHERE lower(trim(maintenance_type)) = 'emergency') AS BIGINT) AS emergency_jobs,
        CAST(count(*) FILTER (WHERE NOT coalesce(resolved, false)) AS BIGINT) AS open_jobs
 FROM jobs GROUP BY 1"""
@@ -240,7 +240,7 @@ FROM jobs GROUP BY 1"""
 OPEN_MAINTENANCE_BACKLOG_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, asset_id, date, cost_cad, resolved FROM maintenance_logs)
 SELECT j.asset_id, a.asset_type, CAST(count(*) AS BIGINT) AS open_jobs,
-       coalesce({q.scaled_sum('j.cost_cad', 2)}, 0.0) AS open_cost_cad,
+       coalesce({q.exact_sum('j.cost_cad')}, 0.0) AS open_cost_cad,
        min(j.date) AS oldest_open_date,
        CAST(date_diff('day', min(j.date), DATE '2023-12-31') AS INTEGER) AS oldest_age_days
 FROM jobs j JOIN assets a ON j.asset_id = a.asset_id
@@ -250,8 +250,8 @@ GROUP BY 1, 2"""
 MAINTENANCE_MONTHLY_TREND_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, asset_id, date, maintenance_type, duration_hours, cost_cad, resolved FROM maintenance_logs)
 SELECT strftime(m.date, '%Y-%m') AS month, {_JT} AS maintenance_type, CAST(count(*) AS BIGINT) AS jobs,
-       coalesce({q.scaled_sum('m.duration_hours', 1)}, 0.0) AS hours,
-       {q.half_up(f"coalesce({q.scaled_sum('m.cost_cad', 2)}, 0.0)", 2)} AS cost_cad,
+       coalesce({q.exact_sum('m.duration_hours')}, 0.0) AS hours,
+       {q.half_up(f"coalesce({q.exact_sum('m.cost_cad')}, 0.0)", 2)} AS cost_cad,
        CAST(count(*) FILTER (WHERE NOT coalesce(m.resolved, false)) AS BIGINT) AS open_jobs
 FROM jobs m WHERE m.asset_id IN (SELECT asset_id FROM assets)
 GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
@@ -290,11 +290,11 @@ w AS (
      AND r.date BETWEEN j.date - 7 AND j.date + 7 AND r.date <> j.date
 )
 SELECT log_id, asset_id, date, {q.canonical_job_type('maintenance_type')} AS maintenance_type,
-       {q.scaled_mean('eff_before', 4)} AS before_efficiency,
-       {q.scaled_mean('eff_after', 4)} AS after_efficiency,
+       {q.exact_mean('eff_before')} AS before_efficiency,
+       {q.exact_mean('eff_after')} AS after_efficiency,
        CAST(count(eff_before) AS BIGINT) AS readings_before,
        CAST(count(eff_after) AS BIGINT) AS readings_after,
-       {q.scaled_mean('eff_after', 4)} - {q.scaled_mean('eff_before', 4)} AS change
+       {q.exact_mean('eff_after')} - {q.exact_mean('eff_before')} AS change
 FROM w GROUP BY log_id, asset_id, date, maintenance_type"""
 
 

@@ -15,35 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
-from gridpulse.functions.measures import decimal_mean, decimal_sum, half_even, half_up
+from gridpulse.functions.measures import exact_mean, exact_sum, half_even, half_up
 from gridpulse.operators.ranking import rank_within
 from gridpulse.operators.rollups import EFFICIENCY_METRICS_CTE
 
-# Fixed-point scales for re-aggregating metric columns: means carry up to 10
-# decimals, stored percentages and money 2.
-MEAN_SCALE = 10
-PCT_SCALE = 2
-
-
-def _eff_mean():
-    return decimal_mean("avg_efficiency", MEAN_SCALE)
-
-
-def _sum2(c):
-    return decimal_sum(c, PCT_SCALE)
-
-
-def _mean2(c):
-    return decimal_mean(c, PCT_SCALE)
-
 
 def fleet_summary(m: DataFrame) -> DataFrame:
     """Five fleet KPIs; rounding half to even. Empty input: sums 0, means null."""
     return m.agg(
-        half_even(F.coalesce(_sum2("total_output_kwh"), F.lit(0.0)) / 1000, 1).alias("total_output_mwh"),
-        half_even(_eff_mean() * 100, 2).alias("avg_fleet_efficiency"),
-        half_even(_mean2("availability_pct"), 2).alias("avg_availability_pct"),
-        half_even(F.coalesce(_sum2("total_maintenance_cost"), F.lit(0.0)), 2).alias("total_maintenance_cost"),
+        half_even(F.coalesce(exact_sum("total_output_kwh"), F.lit(0.0)) / 1000, 1).alias("total_output_mwh"),
+        half_even(exact_mean("avg_efficiency") * 100, 2).alias("avg_fleet_efficiency"),
+        half_even(exact_mean("availability_pct"), 2).alias("avg_availability_pct"),
+        half_even(F.coalesce(exact_sum("total_maintenance_cost"), F.lit(0.0)), 2).alias("total_maintenance_cost"),
         F.count_distinct("asset_id").alias("total_assets"),
     )
 
@@ -53,12 +36,12 @@ def monthly_fleet_trend(m: DataFrame) -> DataFrame:
     return (
         m.groupBy("month", "asset_type")
         .agg(
-            half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
-            half_up(_sum2("total_output_kwh") / 1000, 2).alias("output_mwh"),
-            half_up(_mean2("availability_pct"), 2).alias("availability_pct"),
-            half_up(_mean2("capacity_factor_pct"), 2).alias("capacity_factor_pct"),
+            half_up(exact_mean("avg_efficiency") * 100, 2).alias("avg_efficiency_pct"),
+            half_up(exact_sum("total_output_kwh") / 1000, 2).alias("output_mwh"),
+            half_up(exact_mean("availability_pct"), 2).alias("availability_pct"),
+            half_up(exact_mean("capacity_factor_pct"), 2).alias("capacity_factor_pct"),
             F.sum("maintenance_events").alias("maintenance_events"),
-            half_up(_sum2("total_maintenance_cost"), 2).alias("maintenance_cost_cad"),
+            half_up(exact_sum("total_maintenance_cost"), 2).alias("maintenance_cost_cad"),
         )
         .orderBy("month", "asset_type")
     )
@@ -66,11 +49,11 @@ def monthly_fleet_trend(m: DataFrame) -> DataFrame:
 
 def _asset_totals(m: DataFrame) -> DataFrame:
     return m.groupBy("asset_id", "asset_type", "region").agg(
-        _eff_mean().alias("mean_efficiency"),
-        _sum2("total_output_kwh").alias("output_kwh"),
+        exact_mean("avg_efficiency").alias("mean_efficiency"),
+        exact_sum("total_output_kwh").alias("output_kwh"),
         F.sum("maintenance_events").alias("events"),
-        _sum2("total_maintenance_cost").alias("cost"),
-        _mean2("availability_pct").alias("availability"),
+        exact_sum("total_maintenance_cost").alias("cost"),
+        exact_mean("availability_pct").alias("availability"),
     )
 
 
@@ -113,9 +96,9 @@ def regional_comparison(m: DataFrame, count_column: str = "assets") -> DataFrame
         m.groupBy("region", "asset_type")
         .agg(
             F.count_distinct("asset_id").alias(count_column),
-            half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
-            half_up(_sum2("total_output_kwh") / 1000, 1).alias("total_output_mwh"),
-            half_up(_sum2("total_maintenance_cost"), 2).alias("total_cost_cad"),
+            half_up(exact_mean("avg_efficiency") * 100, 2).alias("avg_efficiency_pct"),
+            half_up(exact_sum("total_output_kwh") / 1000, 1).alias("total_output_mwh"),
+            half_up(exact_sum("total_maintenance_cost"), 2).alias("total_cost_cad"),
         )
         .orderBy(F.col("avg_efficiency_pct").desc_nulls_last(), "region", "asset_type")
     )
@@ -136,12 +119,12 @@ def fleet_monthly_view(m: DataFrame) -> DataFrame:
         m.groupBy("month", "asset_type")
         .agg(
             F.count(F.lit(1)).alias("asset_count"),
-            half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
-            half_up(_sum2("total_output_kwh"), 0).alias("total_output_kwh"),
-            half_up(_mean2("availability_pct"), 2).alias("avg_availability_pct"),
-            half_up(_mean2("capacity_factor_pct"), 2).alias("avg_capacity_factor_pct"),
+            half_up(exact_mean("avg_efficiency") * 100, 2).alias("avg_efficiency_pct"),
+            half_up(exact_sum("total_output_kwh"), 0).alias("total_output_kwh"),
+            half_up(exact_mean("availability_pct"), 2).alias("avg_availability_pct"),
+            half_up(exact_mean("capacity_factor_pct"), 2).alias("avg_capacity_factor_pct"),
             F.sum("maintenance_events").alias("total_maintenance_events"),
-            half_up(_sum2("total_maintenance_cost"), 2).alias("total_maintenance_cost_cad"),
+            half_up(exact_sum("total_maintenance_cost"), 2).alias("total_maintenance_cost_cad"),
         )
         .orderBy("month", "asset_type")
     )
@@ -190,8 +173,8 @@ def asset_monthly_trend(m: DataFrame, asset_id: str = "WTG-001") -> DataFrame:
 def cost_per_mwh(m: DataFrame) -> DataFrame:
     """Maintenance cost per MWh of output per asset, highest first; unrounded."""
     totals = m.groupBy("asset_id", "asset_type", "region").agg(
-        (_sum2("total_output_kwh") / 1000).alias("output_mwh"),
-        _sum2("total_maintenance_cost").alias("maintenance_cost_cad"),
+        (exact_sum("total_output_kwh") / 1000).alias("output_mwh"),
+        exact_sum("total_maintenance_cost").alias("maintenance_cost_cad"),
     )
     return totals.withColumn(
         "cost_per_mwh", F.try_divide(F.col("maintenance_cost_cad"), F.col("output_mwh"))
@@ -204,11 +187,11 @@ def regional_monthly_trend(m: DataFrame) -> DataFrame:
         m.groupBy("month", "region")
         .agg(
             F.count(F.lit(1)).alias("assets"),
-            half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
-            half_up(_sum2("total_output_kwh") / 1000, 2).alias("output_mwh"),
-            half_up(_mean2("availability_pct"), 2).alias("availability_pct"),
+            half_up(exact_mean("avg_efficiency") * 100, 2).alias("avg_efficiency_pct"),
+            half_up(exact_sum("total_output_kwh") / 1000, 2).alias("output_mwh"),
+            half_up(exact_mean("availability_pct"), 2).alias("availability_pct"),
             F.sum("maintenance_events").alias("maintenance_events"),
-            half_up(_sum2("total_maintenance_cost"), 2).alias("maintenance_cost_cad"),
+            half_up(exact_sum("total_maintenance_cost"), 2).alias("maintenance_cost_cad"),
         )
         .orderBy("month", "region")
     )
@@ -222,18 +205,18 @@ def fleet_trend_cube(m: DataFrame) -> DataFrame:
     """
     return m.cube("month", "asset_type", "region").agg(
         F.count(F.lit(1)).alias("asset_months"),
-        half_up(_sum2("total_output_kwh") / 1000, 2).alias("output_mwh"),
-        half_up(_eff_mean() * 100, 2).alias("avg_efficiency_pct"),
+        half_up(exact_sum("total_output_kwh") / 1000, 2).alias("output_mwh"),
+        half_up(exact_mean("avg_efficiency") * 100, 2).alias("avg_efficiency_pct"),
     )
 
 
 def install_cohort_efficiency(m: DataFrame, assets: DataFrame) -> DataFrame:
     """Mean asset efficiency per type and installation year, to see ageing."""
-    per_asset = m.groupBy("asset_id").agg(_eff_mean().alias("asset_efficiency"))
+    per_asset = m.groupBy("asset_id").agg(exact_mean("avg_efficiency").alias("asset_efficiency"))
     cohort = per_asset.join(assets.select("asset_id", "asset_type", "install_year"), "asset_id")
     return cohort.groupBy("asset_type", "install_year").agg(
         F.count(F.lit(1)).alias("assets"),
-        half_up(decimal_mean("asset_efficiency", MEAN_SCALE) * 100, 2).alias("mean_efficiency_pct"),
+        half_up(exact_mean("asset_efficiency") * 100, 2).alias("mean_efficiency_pct"),
     )
 
 
@@ -265,7 +248,7 @@ def peer_efficiency_zscores(m: DataFrame) -> DataFrame:
     """
     peers = m.groupBy("month", "asset_type").agg(
         F.count("avg_efficiency").alias("peers"),
-        _eff_mean().alias("peer_mean"),
+        exact_mean("avg_efficiency").alias("peer_mean"),
         F.stddev_samp("avg_efficiency").alias("peer_stddev"),
     )
     out = m.select("asset_id", "month", "asset_type", "avg_efficiency").join(peers, ["month", "asset_type"])
@@ -306,7 +289,7 @@ def consecutive_low_months(m: DataFrame, limit: float = 0.75, min_months: int =
             F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
             F.count(F.lit(1)).alias("months"),
-            decimal_mean("avg_efficiency", MEAN_SCALE).alias("mean_efficiency"),
+            exact_mean("avg_efficiency").alias("mean_efficiency"),
         )
         .where(F.col("months") >= min_months)
         .select("asset_id", "first_month", "last_month", "months", "mean_efficiency")
@@ -337,33 +320,33 @@ def _with_metrics(body: str, extra_ctes: str = "") -> str:
     return f"WITH {ctes}\n{body}"
 
 
-_EFF = q.decimal_mean("avg_efficiency", MEAN_SCALE)
+_EFF = q.exact_mean("avg_efficiency")
 
 FLEET_SUMMARY_SQL = _with_metrics(f"""
-SELECT {q.half_even(f"coalesce({q.decimal_sum('total_output_kwh', 2)}, 0.0) / 1000", 1)} AS total_output_mwh,
+SELECT {q.half_even(f"coalesce({q.exact_sum('total_output_kwh')}, 0.0) / 1000", 1)} AS total_output_mwh,
        {q.half_even(f"{_EFF} * 100", 2)} AS avg_fleet_efficiency,
-       {q.half_even(q.decimal_mean('availability_pct', 2), 2)} AS avg_availability_pct,
-       {q.half_even(f"coalesce({q.decimal_sum('total_maintenance_cost', 2)}, 0.0)", 2)} AS total_maintenance_cost,
+       {q.half_even(q.exact_mean('availability_pct'), 2)} AS avg_availability_pct,
+       {q.half_even(f"coalesce({q.exact_sum('total_maintenance_cost')}, 0.0)", 2)} AS total_maintenance_cost,
        CAST(count(DISTINCT asset_id) AS BIGINT) AS total_assets
 FROM efficiency_metrics""")
 
 MONTHLY_FLEET_TREND_SQL = _with_metrics(f"""
 SELECT month, asset_type,
        {q.half_up(f"{_EFF} * 100", 2)} AS avg_efficiency_pct,
-       {q.half_up(f"{q.decimal_sum('total_output_kwh', 2)} / 1000", 2)} AS output_mwh,
-       {q.half_up(q.decimal_mean('availability_pct', 2), 2)} AS availability_pct,
-       {q.half_up(q.decimal_mean('capacity_factor_pct', 2), 2)} AS capacity_factor_pct,
+       {q.half_up(f"{q.exact_sum('total_output_kwh')} / 1000", 2)} AS output_mwh,
+       {q.half_up(q.exact_mean('availability_pct'), 2)} AS availability_pct,
+       {q.half_up(q.exact_mean('capacity_factor_pct'), 2)} AS capacity_factor_pct,
        CAST(sum(maintenance_events) AS BIGINT) AS maintenance_events,
-       {q.half_up(q.decimal_sum('total_maintenance_cost', 2), 2)} AS maintenance_cost_cad
+       {q.half_up(q.exact_sum('total_maintenance_cost'), 2)} AS maintenance_cost_cad
 FROM efficiency_metrics GROUP BY month, asset_type ORDER BY month, asset_type""")
 
 _RANKING_BODY = f"""
 SELECT asset_id, asset_type, region,
        {q.half_up(f"{_EFF} * 100", 2)} AS ytd_efficiency_pct,
-       {q.half_up(f"{q.decimal_sum('total_output_kwh', 2)} / 1000", 2)} AS ytd_output_mwh,
+       {q.half_up(f"{q.exact_sum('total_output_kwh')} / 1000", 2)} AS ytd_output_mwh,
        CAST(sum(maintenance_events) AS BIGINT) AS ytd_maintenance_events,
-       {q.half_up(q.decimal_sum('total_maintenance_cost', 2), 2)} AS ytd_cost_cad,
-       {q.half_up(q.decimal_mean('availability_pct', 2), 2)} AS ytd_availability_pct
+       {q.half_up(q.exact_sum('total_maintenance_cost'), 2)} AS ytd_cost_cad,
+       {q.half_up(q.exact_mean('availability_pct'), 2)} AS ytd_availability_pct
 FROM efficiency_metrics GROUP BY asset_id, asset_type, region"""
 
 ASSET_PERFORMANCE_RANKING_SQL = _with_metrics(
@@ -387,8 +370,8 @@ def _regional_sql(count_column: str) -> str:
     return _with_metrics(f"""
 SELECT region, asset_type, CAST(count(DISTINCT asset_id) AS BIGINT) AS {count_column},
        {q.half_up(f"{_EFF} * 100", 2)} AS avg_efficiency_pct,
-       {q.half_up(f"{q.decimal_sum('total_output_kwh', 2)} / 1000", 1)} AS total_output_mwh,
-       {q.half_up(q.decimal_sum('total_maintenance_cost', 2), 2)} AS total_cost_cad
+       {q.half_up(f"{q.exact_sum('total_output_kwh')} / 1000", 1)} AS total_output_mwh,
+       {q.half_up(q.exact_sum('total_maintenance_cost'), 2)} AS total_cost_cad
 FROM efficiency_metrics GROUP BY region, asset_type
 ORDER BY avg_efficiency_pct DESC NULLS LAST, region, asset_type""")
 
@@ -399,20 +382,20 @@ REGIONAL_EFFICIENCY_SQL = _regional_sql("asset_count")
 FLEET_MONTHLY_VIEW_SQL = _with_metrics(f"""
 SELECT month, asset_type, CAST(count(DISTINCT asset_id) AS BIGINT) AS asset_count,
        {q.half_up(f"{_EFF} * 100", 2)} AS avg_efficiency_pct,
-       {q.half_up(q.decimal_sum('total_output_kwh', 2), 0)} AS total_output_kwh,
-       {q.half_up(q.decimal_mean('availability_pct', 2), 2)} AS avg_availability_pct,
-       {q.half_up(q.decimal_mean('capacity_factor_pct', 2), 2)} AS avg_capacity_factor_pct,
+       {q.half_up(q.exact_sum('total_output_kwh'), 0)} AS total_output_kwh,
+       {q.half_up(q.exact_mean('availability_pct'), 2)} AS avg_availability_pct,
+       {q.half_up(q.exact_mean('capacity_factor_pct'), 2)} AS avg_capacity_factor_pct,
        CAST(sum(maintenance_events) AS BIGINT) AS total_maintenance_events,
-       {q.half_up(q.decimal_sum('total_maintenance_cost', 2), 2)} AS total_maintenance_cost_cad
+       {q.half_up(q.exact_sum('total_maintenance_cost'), 2)} AS total_maintenance_cost_cad
 FROM efficiency_metrics GROUP BY month, asset_type ORDER BY month, asset_type""")
 
 ASSET_EFFICIENCY_RANK_SQL = _with_metrics(f"""
 SELECT asset_id, asset_type, region,
        {q.half_up(f"{_EFF} * 100", 2)} AS ytd_avg_efficiency_pct,
-       {q.half_up(q.decimal_sum('total_output_kwh', 2), 0)} AS ytd_output_kwh,
+       {q.half_up(q.exact_sum('total_output_kwh'), 0)} AS ytd_output_kwh,
        CAST(sum(maintenance_events) AS BIGINT) AS ytd_maintenance_events,
-       {q.half_up(q.decimal_sum('total_maintenance_cost', 2), 2)} AS ytd_maintenance_cost_cad,
-       {q.half_up(q.decimal_mean('availability_pct', 2), 2)} AS ytd_availability_pct,
+       {q.half_up(q.exact_sum('total_maintenance_cost'), 2)} AS ytd_maintenance_cost_cad,
+       {q.half_up(q.exact_mean('availability_pct'), 2)} AS ytd_availability_pct,
        CAST(rank() OVER (PARTITION BY asset_type ORDER BY {_EFF} ASC NULLS FIRST) AS BIGINT) AS efficiency_rank_asc
 FROM efficiency_metrics GROUP BY asset_id, asset_type, region""")
 
@@ -427,31 +410,31 @@ FROM efficiency_metrics WHERE asset_id = 'WTG-001' ORDER BY month""")
 
 COST_PER_MWH_SQL = _with_metrics(f"""
 SELECT asset_id, asset_type, region,
-       {q.decimal_sum('total_output_kwh', 2)} / 1000 AS output_mwh,
-       {q.decimal_sum('total_maintenance_cost', 2)} AS maintenance_cost_cad,
-       ({q.decimal_sum('total_maintenance_cost', 2)}) / nullif({q.decimal_sum('total_output_kwh', 2)} / 1000, 0) AS cost_per_mwh
+       {q.exact_sum('total_output_kwh')} / 1000 AS output_mwh,
+       {q.exact_sum('total_maintenance_cost')} AS maintenance_cost_cad,
+       ({q.exact_sum('total_maintenance_cost')}) / nullif({q.exact_sum('total_output_kwh')} / 1000, 0) AS cost_per_mwh
 FROM efficiency_metrics GROUP BY asset_id, asset_type, region
 ORDER BY cost_per_mwh DESC NULLS LAST, asset_id""")
 
 REGIONAL_MONTHLY_TREND_SQL = _with_metrics(f"""
 SELECT month, region, CAST(count(DISTINCT asset_id) AS BIGINT) AS assets,
        {q.half_up(f"{_EFF} * 100", 2)} AS avg_efficiency_pct,
-       {q.half_up(f"{q.decimal_sum('total_output_kwh', 2)} / 1000", 2)} AS output_mwh,
-       {q.half_up(q.decimal_mean('availability_pct', 2), 2)} AS availability_pct,
+       {q.half_up(f"{q.exact_sum('total_output_kwh')} / 1000", 2)} AS output_mwh,
+       {q.half_up(q.exact_mean('availability_pct'), 2)} AS availability_pct,
        CAST(sum(maintenance_events) AS BIGINT) AS maintenance_events,
-       {q.half_up(q.decimal_sum('total_maintenance_cost', 2), 2)} AS maintenance_cost_cad
+       {q.half_up(q.exact_sum('total_maintenance_cost'), 2)} AS maintenance_cost_cad
 FROM efficiency_metrics GROUP BY month, region ORDER BY month, region""")
 
 FLEET_TREND_CUBE_SQL = _with_metrics(f"""
 SELECT month, asset_type, region, CAST(count(*) AS BIGINT) AS asset_months,
-       {q.half_up(f"{q.decimal_sum('total_output_kwh', 2)} / 1000", 2)} AS output_mwh,
+       {q.half_up(f"{q.exact_sum('total_output_kwh')} / 1000", 2)} AS output_mwh,
        {q.half_up(f"{_EFF} * 100", 2)} AS avg_efficiency_pct
 FROM efficiency_metrics GROUP BY CUBE (month, asset_type, region)""")
 
 INSTALL_COHORT_EFFICIENCY_SQL = _with_metrics(
     f"""
 SELECT a.asset_type, a.install_year, CAST(count(*) AS BIGINT) AS assets,
-       {q.half_up(q.decimal_mean('p.asset_efficiency', MEAN_SCALE) + ' * 100', 2)} AS mean_efficiency_pct
+       {q.half_up(q.exact_mean('p.asset_efficiency') + ' * 100', 2)} AS mean_efficiency_pct
 FROM per_asset p JOIN assets a ON p.asset_id = a.asset_id
 GROUP BY a.asset_type, a.install_year""",
     f"per_asset AS (SELECT asset_id, {_EFF} AS asset_efficiency FROM efficiency_metrics GROUP BY asset_id)",
@@ -469,7 +452,7 @@ ASSET_MONTH_EFFICIENCY_PIVOT_SQL = _with_metrics(
 CONSECUTIVE_LOW_MONTHS_SQL = _with_metrics(
     f"""
 SELECT asset_id, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS BIGINT) AS months,
-       {q.decimal_mean('avg_efficiency', MEAN_SCALE)} AS mean_efficiency
+       {q.exact_mean('avg_efficiency')} AS mean_efficiency
 FROM runs GROUP BY asset_id, run_key HAVING count(*) >= 3""",
     """
 low AS (

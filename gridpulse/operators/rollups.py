@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import month_of
-from gridpulse.functions.measures import half_even, scaled_mean, scaled_sum
+from gridpulse.functions.measures import exact_mean, exact_sum, half_even
 from gridpulse.operators.cleaning import current_readings, unique_jobs
 
 # Hours in the capacity-factor denominator: every month counts as 30 days.
@@ -36,9 +36,9 @@ def monthly_sensor_rollup(current: DataFrame) -> DataFrame:
         current.withColumn("month", month_of("date"))
         .groupBy("asset_id", "month")
         .agg(
-            scaled_mean("efficiency", 4).alias("avg_efficiency"),
-            F.coalesce(scaled_sum("output_kw", 2), F.lit(0.0)).alias("total_output_kwh"),
-            scaled_mean("uptime_hours", 1).alias("avg_uptime"),
+            exact_mean("efficiency").alias("avg_efficiency"),
+            F.coalesce(exact_sum("output_kw"), F.lit(0.0)).alias("total_output_kwh"),
+            exact_mean("uptime_hours").alias("avg_uptime"),
             F.max("output_kw").alias("peak_output_kw"),
         )
     )
@@ -51,8 +51,8 @@ def monthly_maintenance_rollup(jobs: DataFrame) -> DataFrame:
         .groupBy("asset_id", "month")
         .agg(
             F.count("log_id").alias("maintenance_events"),
-            F.coalesce(scaled_sum("cost_cad", 2), F.lit(0.0)).alias("total_maintenance_cost"),
-            F.coalesce(scaled_sum("duration_hours", 1), F.lit(0.0)).alias("maintenance_hours"),
+            F.coalesce(exact_sum("cost_cad"), F.lit(0.0)).alias("total_maintenance_cost"),
+            F.coalesce(exact_sum("duration_hours"), F.lit(0.0)).alias("maintenance_hours"),
         )
     )
 
@@ -109,9 +109,9 @@ EFFICIENCY_METRICS_CTE = f"""
 {q.CURRENT_READINGS_CTE.strip()},
 sensor_monthly AS (
     SELECT asset_id, strftime(date, '%Y-%m') AS month,
-           {q.scaled_mean('efficiency', 4)} AS avg_efficiency,
-           coalesce({q.scaled_sum('output_kw', 2)}, 0.0) AS total_output_kwh,
-           {q.scaled_mean('uptime_hours', 1)} AS avg_uptime,
+           {q.exact_mean('efficiency')} AS avg_efficiency,
+           coalesce({q.exact_sum('output_kw')}, 0.0) AS total_output_kwh,
+           {q.exact_mean('uptime_hours')} AS avg_uptime,
            max(output_kw) AS peak_output_kw
     FROM current_readings GROUP BY 1, 2
 ),
@@ -121,8 +121,8 @@ job_rows AS (
 ),
 maintenance_monthly AS (
     SELECT asset_id, strftime(date, '%Y-%m') AS month, count(log_id) AS maintenance_events,
-           coalesce({q.scaled_sum('cost_cad', 2)}, 0.0) AS total_maintenance_cost,
-           coalesce({q.scaled_sum('duration_hours', 1)}, 0.0) AS maintenance_hours
+           coalesce({q.exact_sum('cost_cad')}, 0.0) AS total_maintenance_cost,
+           coalesce({q.exact_sum('duration_hours')}, 0.0) AS maintenance_hours
     FROM job_rows GROUP BY 1, 2
 ),
 efficiency_metrics AS (

@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import month_of
-from gridpulse.functions.measures import decimal_mean, scaled_mean
+from gridpulse.functions.measures import exact_mean
 
 # Amplitudes and phase days of the seasonal curves, and the clip range.
 WIND_AMPLITUDE, WIND_PHASE_DAY = 0.15, 30
 SOLAR_AMPLITUDE, SOLAR_PHASE_DAY = 0.25, 80
 DAYS_PER_YEAR = 365
 EXPECTED_MIN, EXPECTED_MAX = 0.1, 1.0
-# Decimals kept when averaging expectations, for an order-independent mean.
-EXPECTATION_SCALE = 12
 
 
 def seasonal_factor(asset_type="asset_type", date_col="date"):
@@ -53,7 +51,7 @@ def seasonal_efficiency(current_listed: DataFrame) -> DataFrame:
     The base is one aggregate per asset joined back, so no window has to hold
     an asset's readings in one task.
     """
-    base = current_listed.groupBy("asset_id").agg(scaled_mean("efficiency", 4).alias("base_efficiency"))
+    base = current_listed.groupBy("asset_id").agg(exact_mean("efficiency").alias("base_efficiency"))
     rows = current_listed.join(base, "asset_id").withColumn("seasonal_factor", seasonal_factor())
     return rows.select(
         "reading_id",
@@ -72,8 +70,8 @@ def efficiency_vs_expected(seasonal: DataFrame) -> DataFrame:
         seasonal.withColumn("month", month_of("date"))
         .groupBy("asset_id", "month")
         .agg(
-            scaled_mean("efficiency", 4).alias("actual_efficiency"),
-            decimal_mean("expected_efficiency", EXPECTATION_SCALE).alias("expected_efficiency"),
+            exact_mean("efficiency").alias("actual_efficiency"),
+            exact_mean("expected_efficiency").alias("expected_efficiency"),
         )
         .withColumn("gap", F.col("actual_efficiency") - F.col("expected_efficiency"))
     )
@@ -82,7 +80,7 @@ def efficiency_vs_expected(seasonal: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB).
 SEASONAL_EFFICIENCY_SQL = f"""
 WITH {q.CURRENT_READINGS_CTE.strip()},
-base AS (SELECT asset_id, {q.scaled_mean('efficiency', 4)} AS base_efficiency FROM listed_readings GROUP BY asset_id),
+base AS (SELECT asset_id, {q.exact_mean('efficiency')} AS base_efficiency FROM listed_readings GROUP BY asset_id),
 f AS (
     SELECT r.reading_id, r.asset_id, r.date, r.efficiency, b.base_efficiency,
            CASE WHEN r.asset_type = 'Wind Turbine' THEN 1 + 0.15 * cos(2.0 * pi() * (dayofyear(r.date) - 30) / 365)
@@ -98,7 +96,7 @@ FROM f"""
 
 EFFICIENCY_VS_EXPECTED_SQL = f"""
 WITH s AS ({SEASONAL_EFFICIENCY_SQL})
-SELECT asset_id, strftime(date, '%Y-%m') AS month, {q.scaled_mean('efficiency', 4)} AS actual_efficiency,
-       {q.decimal_mean('expected_efficiency', 12)} AS expected_efficiency,
-       {q.scaled_mean('efficiency', 4)} - {q.decimal_mean('expected_efficiency', 12)} AS gap
+SELECT asset_id, strftime(date, '%Y-%m') AS month, {q.exact_mean('efficiency')} AS actual_efficiency,
+       {q.exact_mean('expected_efficiency')} AS expected_efficiency,
+       {q.exact_mean('efficiency')} - {q.exact_mean('expected_efficiency')} AS gap
 FROM s GROUP BY 1, 2"""

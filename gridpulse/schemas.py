@@ -106,12 +106,5 @@ ASSET_TYPES = ("Wind Turbine", "Solar Array", "Substation")
 MAINTENANCE_TYPES = ("Preventive", "Corrective", "Emergency", "Inspection")
 REGIONS = ("Northern Grid", "Southern Grid", "Eastern Grid", "Western Grid")
 
-# Measure columns of the reading feed with the number of decimals the loggers
-# deliver; the same precision is used for exact fixed-point sums.
-READING_MEASURES = {
-    "output_kw": 2,
-    "efficiency": 4,
-    "temperature_c": 1,
-    "vibration_mm": 3,
-    "uptime_hours": 1,
-}
+# Measure columns of the reading feed.
+READING_MEASURES = ("output_kw", "efficiency", "temperature_c", "vibration_mm", "uptime_hours")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gridpulse.functions.fleet import anomaly_filter, canonical_job_type, day_end, month_of, risk_level
-from gridpulse.functions.measures import scaled_sum
+from gridpulse.functions.measures import exact_sum
 from gridpulse.operators.cleaning import READING_COLUMNS, current_readings, listed, unlisted
 from gridpulse.operators.rollups import metrics_from_current
 from gridpulse.schemas import SENSOR_READINGS
@@ -392,7 +392,7 @@ def stream_late_reading_watermark(spark: SparkSession, source_dir: str, out_dir:
     watermark = marks.select(F.date_sub(F.max("max_date"), allowed_lateness_days)).scalar()
     schema = StructType([SENSOR_READINGS[c] for c in READING_VALUE_COLUMNS])
     daily = current_readings(spark.read.schema(schema).parquet(on_time_path).drop("batch_id")).groupBy("date").agg(
-        F.count(F.lit(1)).alias("readings"), scaled_sum("output_kw", 2).alias("output_kw_total")
+        F.count(F.lit(1)).alias("readings"), exact_sum("output_kw").alias("output_kw_total")
     )
     return daily.select("date", "readings", "output_kw_total", (F.col("date") < watermark).alias("final"))
 

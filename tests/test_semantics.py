@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridpulse.functions.measures import half_even, half_up
+from gridpulse.functions.measures import exact_mean, exact_sum, half_even, half_up
 from gridpulse.operators import anomalies as an
 from gridpulse.operators import feed as fd
 from gridpulse.operators import maintenance as mt
@@ -149,6 +149,13 @@ def test_rounding_conventions(spark):
     assert (row.a, row.b, row.c, row.d) == (0.13, 1.01, 0.12, 1.0)
 
 
+def test_sums_keep_every_digit_in_any_order(spark):
+    values = [0.123456789012, 1e11, 0.1, 0.2, None, -1e11]
+    for order in (values, values[::-1]):
+        row = spark.createDataFrame([(v,) for v in order], "x double").agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
+        assert (row.s, row.m) == (0.423456789012, 0.423456789012 / 5)
+
+
 def test_null_output_month_and_zero_capacity(spark):
     assets = spark.createDataFrame([("SPV-001", "Solar Array", "Eastern Grid", 0.0, None, None, None)], ASSETS)
     readings = spark.createDataFrame([reading("SPV-001", D(2023, 5, 1), 0.5, None, 20.0)], SENSOR_READINGS)
