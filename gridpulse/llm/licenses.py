@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.common import read_documents, whole_text
 
-#: Short licence notices in common use, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "This work is licensed under the Apache License, Version 2.0."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This work is licensed under the MIT License."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("CC0-1.0", "Licensed under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
-]
+#: What licences are called in a notice, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License, Version 2", "Apache 2.0 License", "Apache 2.0", "Apache 2 License"],
+    "MIT": ["MIT License", "MIT", "Expat License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "BSD 2-Clause", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD 3-Clause", "New BSD License", "Modified BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPL v2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 License", "CC0 1.0 Universal", "CC0 1.0 Universal License", "Creative Commons Zero 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+}
+for _id, _short, _long, _versions in [
+    ("GPL-2.0", "GPL", "General Public License", ("2", "2.0")),
+    ("GPL-3.0", "GPL", "General Public License", ("3", "3.0")),
+    ("LGPL-2.1", "LGPL", "Lesser General Public License", ("2.1",)),
+    ("LGPL-3.0", "LGPL", "Lesser General Public License", ("3", "3.0")),
+    ("AGPL-3.0", "AGPL", "Affero General Public License", ("3", "3.0")),
+]:
+    _called = [f"{gnu}{name}{mark}{v}" for gnu in ("GNU ", "") for name in (_short, _long) for mark in (" version ", " v", "v", " ") for v in _versions]
+    NAMES[f"{_id}-only"] = [*_called, *(f"{name} only" for name in _called)]
+    NAMES[f"{_id}-or-later"] = [f"{name} or {later}" for name in _called for later in ("later", "any later version", "(at your option) any later version")]
+for _short, _long in {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+    NAMES[f"CC-{_short}-4.0"] = [f"{name}{end}" for name in (f"CC {_short} 4.0", f"Creative Commons Attribution{_long} 4.0") for end in ("", " License", " International", " International License")]
+
+#: How a notice leads in to the name of a licence, in canonical text; all of them mean the same.
+LEAD_IN = r"^(?:(?:this|the) \p{L}+ is )?(?:licensed|released|distributed|published|(?:made )?available) under (?:the terms of )?(?:the |an? )?"
+
+#: What a text must have somewhere to be a notice.
+MARKED = r"(?i)licen|(?:released|distributed|published|available)\P{L}+under"
 
 #: Spellings that mean the same in a licence, after lower-casing.
 SPELLINGS = {
@@ -45,13 +53,13 @@ def canonical_text(text: Column) -> Column:
 
     Lines that start with a copyright mark go, letters become lower case,
     equivalent spellings become one, and every run of other characters than
-    letters and digits becomes one space.
+    letters and digits becomes one space. The lead-ins of notices become one.
     """
     text = F.regexp_replace(text, r"(?im)^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
     text = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{other}\b", usual)
-    return text
+    return F.regexp_replace(text, LEAD_IN, "licensed under ")
 
 
 def license_digest(text: Column) -> Column:
@@ -60,7 +68,8 @@ def license_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in notices as a table of licence texts."""
-    return spark.createDataFrame(NOTICES, "license string, license_text string")
+    notices = [(license_id, f"Licensed under {name}") for license_id, names in NAMES.items() for name in names]
+    return spark.createDataFrame(notices, "license string, license_text string")
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
@@ -73,8 +82,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     match, so a document without any has no row; missing and empty texts never
     match. Repeated rows match each by themselves.
 
-    Digests are joined as whole keys. Lines without the word licence (or a
-    spelling of it) are only compared when a known text does without it too.
+    Digests are joined as whole keys. Units without the word licence (or a
+    spelling of it) and without a lead-in are only compared when a known text
+    does without them too.
     """
     spark = docs.sparkSession
     known = (known_licenses(spark) if licenses is None else licenses).select("license", license_digest(F.col("license_text")).alias("digest"), canonical_text(F.col("license_text")).alias("body"))
@@ -85,7 +95,7 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     whole = F.array(F.struct(F.lit(0).alias("line"), text.alias("unit")))
     units = F.concat(whole, lines)
     if needs_word:
-        units = F.filter(units, lambda u: u["unit"].rlike("(?i)licen"))
+        units = F.filter(units, lambda u: u["unit"].rlike(MARKED))
     units = docs.select("doc_id", F.explode(units).alias("u")).select("doc_id", "u.line", license_digest(F.col("u.unit")).alias("digest"))
     return units.join(known.select("digest", "license").distinct(), "digest").select("doc_id", "line", "license", "digest")
 

@@ -26,6 +26,14 @@ def test_canonical_texts_match_whole_units_only(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_every_lead_in_goes_with_every_name(spark):
+    leads = [f"{work}{verb} under {the}" for work in ("", "This work is ") for verb in ("licensed", "released", "distributed", "available") for the in ("", "the ")]
+    notices = [(f"{lead}{name}.".capitalize(), license_id) for license_id, names in licenses.NAMES.items() for name in names for lead in leads]
+    docs = spark.createDataFrame([(i, "Intro.\n" + notice) for i, (notice, _) in enumerate(notices)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.license) for r in licenses.scan_licenses(docs).collect())
+    assert got == [(i, 2, license_id) for i, (_, license_id) in enumerate(notices)]
+
+
 def luhn(number: str) -> int:
     digits = [int(d) for d in re.sub(r"\D", "", number)][::-1]
     return sum(digits[0::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
