@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,24 @@ for _short, _long in {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial
 #: How a notice leads in to the name of a licence, in canonical text; all of them mean the same.
 LEAD_IN = r"^(?:(?:this|the) \p{L}+ is )?(?:licensed|released|distributed|published|(?:made )?available) under (?:the terms of )?(?:the |an? )?"
 
-#: What a text must have somewhere to be a notice.
-MARKED = r"(?i)licen|(?:released|distributed|published|available)\P{L}+under"
+#: Full licence texts, in files named by SPDX identifier, without the titles and copyright lines of short ones.
+TEXTS = Path(__file__).with_name("license_texts")
+
+#: What follows the terms of some licences; copies often leave it out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+#: Canonical texts that are licences or notices have one of these, and so have the texts as written.
+MARKED_BODY = "licen|permission|redistribut"
+MARKED = rf"(?i){MARKED_BODY}|(?:released|distributed|published|available)\P{{L}}+under"
+
+#: Lines that name who holds the copyright. Terms may also have a line that starts with the word.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n(©]*(?:(?:(?i:copyright)[ \t:]*)?(?:©|\((?i:c)\)[ \t]*(?:(?i:copyright)|[<\[{\d]))"
+    r"|(?i:copyright)[ \t:]*(?:\((?i:c)\)|[<\[{\d])|Copyright (?!Licen[sc]e|Holder|Owner|Notice|Law|Act\b)\p{Lu}|(?i:all rights reserved)\W*$)[^\n]*$"
+)
+
+#: Where licences name their holder or author, in canonical text.
+HOLDER = r"\b(name of|provided by|event shall)(?: [\p{L}\p{N}]+){1,15}? (nor the names of|as is|be liable)\b"
 
 #: Spellings that mean the same in a licence, after lower-casing.
 SPELLINGS = {
@@ -45,20 +63,23 @@ SPELLINGS = {
     "noncommercial": "non commercial",
     "organisation": "organization",
     "whilst": "while",
+    "https": "http",
 }
 
 
 def canonical_text(text: Column) -> Column:
     """A licence text without what may differ between copies of it.
 
-    Lines that start with a copyright mark go, letters become lower case,
-    equivalent spellings become one, and every run of other characters than
-    letters and digits becomes one space. The lead-ins of notices become one.
+    Lines that name a copyright holder go, and so do holders named in the terms
+    of short licences. Letters become lower case, equivalent spellings become
+    one, and every run of other characters than letters and digits becomes one
+    space. The lead-ins of notices become one.
     """
-    text = F.regexp_replace(text, r"(?im)^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(text, COPYRIGHT_LINE, " ")
     text = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{other}\b", usual)
+    text = F.regexp_replace(text, HOLDER, "$1 $2")
     return F.regexp_replace(text, LEAD_IN, "licensed under ")
 
 
@@ -66,31 +87,44 @@ def license_digest(text: Column) -> Column:
     return F.sha2(canonical_text(text), 256)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Licence texts with and without what copies put before or after the terms."""
+    found = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        license_id, text = path.stem, path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        bodies = [text, terms, terms + end] if end else [text]
+        titles = [""]
+        if len(text) < 2000:
+            names = NAMES[license_id]
+            titles += [f"{the}{name}{mark}\n" for name in names for the in ("", "The ") for mark in ("", f" ({license_id})")]
+        found += [(license_id, title + body) for title in titles for body in bodies]
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in notices as a table of licence texts."""
+    """The built-in notices and full texts as a table of licence texts."""
     notices = [(license_id, f"Licensed under {name}") for license_id, names in NAMES.items() for name in names]
-    return spark.createDataFrame(notices, "license string, license_text string")
+    return spark.createDataFrame(notices + full_texts(), "license string, license_text string")
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """Documents that are a known licence text, or state one as a line.
 
     ``licenses`` has ``license`` and ``license_text``, by default the built-in
-    notices; give it the full texts to find licence files. Whole units are
-    compared: a text as a whole (``line`` 0), and each of its lines, counted
+    notices and full texts. Whole units are compared: a text as a whole (``line`` 0), and each of its lines, counted
     from 1. Returns ``doc_id``, ``line``, ``license`` and ``digest`` for each
     match, so a document without any has no row; missing and empty texts never
     match. Repeated rows match each by themselves.
 
-    Digests are joined as whole keys. Units without the word licence (or a
-    spelling of it) and without a lead-in are only compared when a known text
-    does without them too.
+    Digests are joined as whole keys. Units without any word that marks a
+    licence are only compared when a known text does without them too.
     """
     spark = docs.sparkSession
     known = (known_licenses(spark) if licenses is None else licenses).select("license", license_digest(F.col("license_text")).alias("digest"), canonical_text(F.col("license_text")).alias("body"))
     known = known.where("body <> ''")
     text = whole_text()
-    needs_word = known.where("body not like '%licen%'").isEmpty()
+    needs_word = known.where(~F.col("body").rlike(MARKED_BODY)).isEmpty()
     lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct((i + 1).alias("line"), line.alias("unit")))
     whole = F.array(F.struct(F.lit(0).alias("line"), text.alias("unit")))
     units = F.concat(whole, lines)

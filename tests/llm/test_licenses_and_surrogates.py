@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from gridpulse.llm import licenses, surrogates
 
@@ -34,6 +35,23 @@ def test_every_lead_in_goes_with_every_name(spark):
     assert got == [(i, 2, license_id) for i, (_, license_id) in enumerate(notices)]
 
 
+def test_full_texts_match_however_they_are_wrapped(spark):
+    # Made-up copyright holders.
+    texts = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only"} <= set(texts)
+    copies = list(texts.items())
+    for license_id in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC"):
+        for width in range(40, 90, 7):
+            body = "\n".join(textwrap.fill(part, width) for part in texts[license_id].split("\n"))
+            copies.append((license_id, f"Copyright (c) 2021, Ada Example\nAll rights reserved.\n\n{body}"))
+    copies.append(("MIT", "The MIT License (MIT)\n\nCopyright 2020 Ada Example\n\n" + texts["MIT"]))
+    copies.append(("BSD-3-Clause", texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor")))
+    copies.append(("Apache-2.0", texts["Apache-2.0"].split("END OF TERMS")[0]))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate([*copies, ("", texts["MIT"] + "But not on Sundays.")])], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs).where("line = 0").collect())
+    assert got == [(i, license_id) for i, (license_id, _) in enumerate(copies)]
+
+
 def luhn(number: str) -> int:
     digits = [int(d) for d in re.sub(r"\D", "", number)][::-1]
     return sum(digits[0::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
