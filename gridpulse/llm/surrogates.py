@@ -9,7 +9,7 @@ from gridpulse.llm.common import free_name, read_documents, row_key, stored, who
 
 #: What counts as personal, tried in this order at each place of a text.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{N}._%+\p{M}-]+@[\p{L}\p{N}\p{M}-]+(?:\.[\p{L}\p{N}\p{M}-]+)+",
     "secret": r"(?<=(?:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\x22']?)[A-Za-z0-9_+/-]{6,}|AKIA[0-9A-Z]{16}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -31,21 +31,48 @@ SYLLABLES = {"latin": "ba del fen gor hal kim lan mor nel par rin sol tam ven wi
 #: Characters that stand in for each other, so that script and case stay.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâäçèéêëíîïñóôöùúûü", "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"]
 
+#: Replacements for all other letters, marks and digits: the first class that has the character counts.
+OTHER_LETTERS = {
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    r"[\p{IsGreek}&&\p{L}]": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
+    r"[\p{IsCyrillic}&&\p{L}]": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"[\p{IsArabic}&&\p{L}]": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"[\p{IsHebrew}&&\p{L}]": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कखगघचछजझटठडढतथदधनपफबभमयरलवशषसह",
+    r"[\p{IsThai}&&\p{L}]": "กขคงจชซญดตถทธนบปผพฟมยรลวสหอ",
+    r"[\p{IsHan}&&\p{L}]": "安白成德方高光国海和华江金林明南平清山文新阳永玉正中",
+    r"[\p{IsHiragana}&&\p{L}]": "あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほまみむめも",
+    r"[\p{IsKatakana}&&\p{L}]": "アイウエオカキクケコサシスセソタチツテトナニヌネノハヒフヘホマミムメモ",
+    r"[\p{IsHangul}&&\p{L}]": "가나다라마바사아자차카타파하고노도로모보소오조초코토포호",
+    r"\p{N}": "0123456789",
+    r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    r"[\p{L}\p{M}]": "abcdefghijklmnopqrstuvwxyz",
+}
+
+#: A name with a title, and where words begin and end.
+TITLED = f"^(?:{PATTERNS['woman']}|{PATTERNS['man']})$"
+WORD_EDGES = r"(?<![\p{L}\p{M}])(?=\p{L})|(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])"
+
 
 def _pick(options: str, *seed: Column) -> Column:
     """One of some words, or characters of one word, chosen by a hash."""
-    words = options.split() if " " in options else list(options)
-    return F.element_at(F.array(*map(F.lit, words)), (F.pmod(F.xxhash64(*seed), F.lit(len(words))) + 1).cast("int"))
+    words = options.split() if " " in options else options
+    place = (F.pmod(F.xxhash64(*seed), F.lit(len(words))) + 1).cast("int")
+    return F.substr(F.lit(words), place, F.lit(1)) if words is options else F.element_at(F.array(*map(F.lit, words)), place)
 
 
 def _reshape(text: Column, seed: Column) -> Column:
-    """The text with each letter and digit replaced by another of its alphabet."""
+    """The text with each letter and digit replaced by one of its alphabet or script."""
 
     def swap(char: Column, place: Column) -> Column:
         choice = F.lit(None).cast("string")
         for alphabet in ALPHABETS:
             choice = F.when(F.instr(F.lit(alphabet), char) > 0, _pick(alphabet, seed, place)).otherwise(choice)
-        return F.coalesce(choice, char)
+        other = char
+        for letters, alphabet in reversed(OTHER_LETTERS.items()):
+            other = F.when(char.rlike(letters), _pick(alphabet, seed, place)).otherwise(other)
+        return F.coalesce(choice, other)
 
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
@@ -57,13 +84,19 @@ def _checksum(digits: Column) -> Column:
 
 
 def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
-    """A surrogate that depends on the secret key, the entity and the attempt."""
+    """A surrogate that depends on the secret key, the entity and the attempt.
+
+    The first three attempts keep the length. Later ones add characters, so that
+    an entity without letters and digits changes too and no format runs out.
+    """
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), entity), 256)
+    more = max(0, attempt - 2)
+    more_letters, more_digits = (_reshape(F.lit(c * more), F.concat(seed, F.lit("+"))) if more else F.lit("") for c in "a0")
     reshaped = _reshape(entity, seed)
-    email = F.concat(_reshape(F.substring_index(entity, "@", 1), seed), F.lit("@"), _reshape(F.substring_index(F.substring_index(entity, "@", -1), ".", 1), seed), F.lit(".example.com"))
+    email = F.concat(more_letters, _reshape(F.substring_index(entity, "@", 1), seed), F.lit("@"), _reshape(F.substring_index(F.substring_index(entity, "@", -1), ".", 1), seed), F.lit(".example.com"))
     ip = F.concat_ws(".", *[(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
     code = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-]))?", 0)  # the country stays
-    phone = F.concat(code, _reshape(F.regexp_replace(entity, r"^\+\d{1,3}(?=[ .(-])", ""), seed))
+    phone = F.concat(code, _reshape(F.regexp_replace(entity, r"^\+\d{1,3}(?=[ .(-])", ""), seed), more_digits)
     body = F.regexp_replace(F.regexp_replace(reshaped, r"\d$", "0"), r"\D", "")
     valid = _checksum(F.regexp_replace(entity, r"\D", "")) == 0
     last = F.when(valid, (10 - _checksum(body)) % 10).otherwise((11 - _checksum(body)) % 10)
@@ -75,7 +108,7 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
         full = F.concat(F.when(entity.rlike(r"^\S+ \S+ "), F.concat(_pick(given, seed), F.lit(" "))).otherwise(""), family)
         person = F.when((kind == gender) & (script == letters), F.concat(title, full)).otherwise(person)
     return (
-        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", card).when(kind.isin("man", "woman"), person).otherwise(reshaped)
+        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", card).when(kind.isin("man", "woman"), person).otherwise(F.concat(reshaped, more_letters))
     )
 
 

@@ -84,6 +84,19 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert {r.text for r in surrogates.replace_personal_data(docs, "other").where("doc_id = 0").collect()} != {got[0]}
 
 
+def test_addresses_of_any_script_change(spark):
+    # Made-up addresses and secrets; some have no letter or digit to replace.
+    names = ["γιώργος", "محمد", "王小明", "łukasz", "сергей", "राजेश", "ひろし", "𠮷田", "Ωμέγα", "e\u0301va"]
+    mails = [f"{name}@{host}" for name in names for host in ("例え.jp", "例え.com")] + ["_@-.jp", "_@-.com"]
+    docs = spark.createDataFrame([(i, f"Write to {mail} now") for i, mail in enumerate(mails)] + [(99, "password=------")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert len(set(got.values())) == len(mails) + 1 and got[99] != "password=------"
+    for i, mail in enumerate(mails):
+        local = re.fullmatch(r"Write to (\S+)@\S+\.example\.com now", got[i]).group(1)
+        name = mail.split("@")[0]
+        assert name == "_" or (len(local) == len(name) and not set(local) >= set(name))
+
+
 def test_crowded_surrogates_stay_distinct(spark):
     entities = spark.range(3000).selectExpr("concat('Mr ', chr(cast(65 + id % 26 as int)), 'a', translate(cast(id as string), '0123456789', 'abcdefghij')) as entity")
     rows = surrogates.assign_surrogates(entities, "k").collect()
