@@ -120,7 +120,8 @@ def repeated_ranges(texts: DataFrame, length: int, grams: tuple[int, ...], block
     key. Where over ``crowd`` different runs share a gram, as around a passage
     that very many texts contain, these runs are split again by the next,
     longer gram of ``grams``. The last one is the string itself: then only equal
-    strings share it, which counting settles. So no task gets a whole crowd.
+    strings share it, which counting settles, also where runs of one repeated
+    character differ in length. So no task gets a whole crowd.
     """
     gram, *longer = grams
     runs = stored(texts.select("a", "b", "body").mapInArrow(_runs(length, gram), RUN), "passages-runs")
@@ -129,7 +130,8 @@ def repeated_ranges(texts: DataFrame, length: int, grams: tuple[int, ...], block
     shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("echo").alias("echoes")).where("kinds > 1 or echoes")
     whole = kinds.where("copies > 1").select("gram", "digest", F.lit(0).alias("first"), (F.col("starts") - 1).alias("last"))
     if not longer:
-        found = whole
+        again = kinds.groupBy("gram").agg(F.sum(F.col("copies") * F.col("starts")).alias("times")).where("times > 1")
+        found = kinds.join(again, "gram", "left_semi").select("gram", "digest", F.lit(0).alias("first"), (F.col("starts") - 1).alias("last"))
     else:
         open_ = stored(kinds.drop("echo", "copies").join(shared.select("gram", "kinds"), "gram"), "passages-open")
         body = F.expr(f"substring(body, start + 1, starts + {length - 1})")

@@ -39,8 +39,7 @@ def made_texts():
     return texts
 
 
-def check(spark, **options):
-    texts = made_texts()
+def check(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, body string")
     want = slow_removal([(t or "").encode() for t in texts], 400)
     rows = passages.remove_repeated_passages(docs).collect()
@@ -50,13 +49,15 @@ def check(spark, **options):
 
 
 def test_removed_bytes(spark):
-    check(spark)
+    check(spark, made_texts())
 
 
 def test_crowded_grams_give_the_same_result(spark, monkeypatch):
     usual = passages.repeated_ranges
     monkeypatch.setattr(passages, "repeated_ranges", lambda t, n, g, block=1000, crowd=3: usual(t, n, g, 1000, 3))
-    check(spark)
+    check(spark, made_texts())
+    # Made-up stretches of one character, each length once.
+    check(spark, [f"before {i} {'-' * (400 + 37 * i)} after {i}" for i in range(12)] + ["one " + "." * 400 + " alone"])
 
 
 def test_repeated_rows_and_empty_table(spark):
