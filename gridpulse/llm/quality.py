@@ -14,13 +14,16 @@ from gridpulse.llm.common import BLANKS, read_documents, row_key, select_rows, s
 
 WINDOW_WORDS = 5
 
+#: Letters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
+
 #: Each rule's bit is its place in this list. A rule fails where its condition on the measurements holds.
 RULES = {
     "few_words": "n_words < 10",
     "repeated_words": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "n_symbols > n_words",
     "repeated_lines": "n_dup_lines > 3 and 100 * n_dup_lines > 30 * n_lines",
-    "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "odd_word_length": "word_chars < 2 * n_words or (word_chars > 15 * n_words and not unspaced)",
 }
 
 #: Rules that reject a document, by policy version.
@@ -49,6 +52,12 @@ def _repeat_words(words: str) -> Column:
     return F.expr(f"case when size({words}) >= {WINDOW_WORDS} then {hashes} else cast(array() as array<bigint>) end")
 
 
+def _mostly_unspaced(text: Column) -> Column:
+    """Whether over half of the letters belong to scripts without blanks between words."""
+    letters = F.regexp_replace(text, r"\P{L}+", "")
+    return 2 * F.length(F.regexp_replace(letters, UNSPACED, "")) < F.length(letters)
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Measurements of every text, one row per input row.
 
@@ -56,12 +65,15 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (characters
     of ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those
     equal to an earlier one), ``n_repeat_words``; also ``key`` and ``doc_id``.
+    ``unspaced`` says of texts with over 15 characters a word whether their
+    script puts no blanks between words; of others it is false.
     """
     text = F.col("text")
     rows = docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))
     rows = rows.select(
         "key",
         "doc_id",
+        "text",
         F.length(F.translate(text, BLANKS, "")).alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).alias("n_symbols"),
         F.filter(F.split(text, "\n", -1), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0).alias("lines"),
@@ -97,6 +109,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0)).otherwise(repeated).cast("long").alias("n_repeat_words"),
+        F.when(F.col("word_chars") > 15 * F.size("words"), _mostly_unspaced(text)).otherwise(False).alias("unspaced"),
     )
 
 

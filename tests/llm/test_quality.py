@@ -50,6 +50,14 @@ def test_measurements_bits_and_policies(spark):
         assert r.rejected_alone == sum(x.failed & mask == bit for x in rows.values())
 
 
+def test_long_words_count_only_where_blanks_part_words(spark):
+    # Made-up prose without blanks between words, and long runs of Latin letters.
+    chinese = "\n".join(f"第{i}天早上我们沿着河边慢慢走到山下的小村子里去看望一位老朋友。" for i in range(12))
+    latin = " ".join(f"{chr(97 + i)}" + "abcdefghijklmnopqrstuvwxyz" for i in range(12))
+    docs = spark.createDataFrame([(1, chinese), (2, latin), (3, latin + " 山")], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality.quality_verdicts(docs).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.quality_verdicts(docs).count() == 0
