@@ -86,6 +86,8 @@ def _checksum(digits: Column) -> Column:
 def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     """A surrogate that depends on the secret key, the entity and the attempt.
 
+    People's names come in parts: of the kind ``family``, or ``woman`` or ``man`` for given names.
+
     The first three attempts keep the length. Later ones add characters, so that
     an entity without letters and digits changes too and no format runs out.
     """
@@ -101,39 +103,69 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     valid = _checksum(F.regexp_replace(entity, r"\D", "")) == 0
     last = F.when(valid, (10 - _checksum(body)) % 10).otherwise((11 - _checksum(body)) % 10)
     card = F.concat(F.regexp_replace(reshaped, r"\d$", ""), last.cast("string"))
-    title, script = F.regexp_extract(entity, r"^\S+ ", 0), F.when(entity.rlike(r" \p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    person = F.lit(None).cast("string")
-    for (gender, letters), given in NAMES.items():
-        family = F.initcap(F.concat(*[_pick(SYLLABLES[letters], seed, F.lit(i)) for i in range(3 + attempt)]))
-        full = F.concat(F.when(entity.rlike(r"^\S+ \S+ "), F.concat(_pick(given, seed), F.lit(" "))).otherwise(""), family)
-        person = F.when((kind == gender) & (script == letters), F.concat(title, full)).otherwise(person)
+    script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    name = F.lit(None).cast("string")
+    for letters, syllables in SYLLABLES.items():
+        family = F.initcap(F.concat(*[_pick(syllables, seed, F.lit(i)) for i in range(3 + attempt)]))
+        name = F.when((kind == "family") & (script == letters), family).otherwise(name)
+        for gender in ("woman", "man"):
+            given = F.concat(_pick(NAMES[gender, letters], seed), *[_pick(syllables, seed, F.lit(i)) for i in range(attempt)])
+            name = F.when((kind == gender) & (script == letters), given).otherwise(name)
     return (
-        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", card).when(kind.isin("man", "woman"), person).otherwise(F.concat(reshaped, more_letters))
+        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", card).when(kind.isin("family", "woman", "man"), name).otherwise(F.concat(reshaped, more_letters))
     )
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One surrogate for each distinct ``entity``, no two alike and none a real entity.
 
-    Of entities that draw the same surrogate the first keeps it; the others, and
-    those that drew a value that occurs in the texts, draw again.
+    Given and family names draw by themselves, so a person keeps the family name
+    where the given name is left out. Of those that draw the same surrogate the
+    first keeps it; the others, and those that drew a value that occurs in the
+    texts, draw again.
     """
     kind = F.lit("secret")
     for name, pattern in reversed(PATTERNS.items()):
         if name != "secret":
             kind = F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
-    real = stored(entities.select("entity").distinct().withColumn("kind", kind), "surrogates-entities")
+    whole = stored(entities.select("entity").distinct().withColumn("kind", kind), "surrogates-entities")
+    titled, words = F.col("kind").isin("woman", "man"), F.split("entity", " ")
+    family = F.struct(F.element_at(words, -1).alias("entity"), F.lit("family").alias("kind"))
+    given = F.struct(F.get(words, F.lit(1)).alias("entity"), F.col("kind").alias("kind"))
+    parts = F.when(titled & (F.size(words) > 2), F.array(family, given)).when(titled, F.array(family)).otherwise(F.array(F.struct("entity", "kind")))
+    real = stored(whole.select(F.explode(parts).alias("part")).select("part.*").distinct(), "surrogates-parts")
     pending, done, attempt = real, None, 0
     while not pending.isEmpty():
         drawn = stored(pending.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, attempt)), "surrogates-drawn")
         free = drawn.join(real.select(F.col("entity").alias("surrogate")), "surrogate", "left_anti")
         if done is not None:
             free = free.join(done.select("surrogate"), "surrogate", "left_anti")
-        settled = free.groupBy("surrogate").agg(F.min("entity").alias("entity")).select("entity", "surrogate")
+        settled = free.groupBy("surrogate").agg(F.min(F.struct("entity", "kind")).alias("part")).select("part.*", "surrogate")
         done = stored(settled if done is None else done.union(settled), "surrogates-settled")
-        pending = stored(drawn.select("entity", "kind").join(done, "entity", "left_anti"), "surrogates-pending")
+        pending = stored(drawn.select("entity", "kind").join(done, ["entity", "kind"], "left_anti"), "surrogates-pending")
         attempt += 1
-    return done if done is not None else real.select("entity", F.col("kind").alias("surrogate"))
+    if done is None:
+        return whole.select("entity", F.col("kind").alias("surrogate"))
+    people = whole.where(titled).select("entity", "kind", words[0].alias("title"), F.element_at(words, -1).alias("family"), F.when(F.size(words) > 2, F.get(words, F.lit(1))).alias("given"))
+    families = done.where("kind = 'family'").select(F.col("entity").alias("family"), F.col("surrogate").alias("new_family"))
+    givens = done.where(titled).select(F.col("entity").alias("given"), "kind", F.col("surrogate").alias("new_given"))
+    people = people.join(families, "family").join(givens, ["given", "kind"], "left")
+    return done.where(~F.col("kind").isin("family", "woman", "man")).select("entity", "surrogate").union(people.select("entity", F.concat_ws(" ", "title", "new_given", "new_family")))
+
+
+def _name_words(people: Column) -> Column:
+    """The family and given names of titled people, each with its surrogate."""
+
+    def words(people: Column, place: int) -> Column:
+        return F.transform(people, lambda p: F.struct(F.element_at(F.split(p["person"], " "), place).alias("word"), F.element_at(F.split(p["surrogate"], " "), place).alias("new")))
+
+    return F.array_distinct(F.concat(words(people, -1), words(F.filter(people, lambda p: p["person"].rlike(r"^\S+ \S+ ")), 2)))
+
+
+def _rename(text: Column, names: Column) -> Column:
+    """The text with each word that is one of some names replaced."""
+    renamed = F.transform(F.split(text, WORD_EDGES, -1), lambda w: F.coalesce(F.get(names["new"], (F.array_position(names["word"], w) - 1).cast("int")), w))
+    return F.when(F.size(names) > 0, F.array_join(renamed, "")).otherwise(text)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -141,22 +173,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     An entity gets the same surrogate wherever it occurs and different entities
     get different ones. E-mail addresses, IP addresses, phone and card numbers,
-    credentials after a key word, and names after a title are recognised.
+    credentials after a key word, and names after a title are recognised. The
+    given and family names of people with a title are also replaced where they
+    stand without one in the same text, before or after.
     Surrogates keep type, length classes, separators, letter case and script;
     names also the gender of their title, card numbers their checksum. Without
     ``key`` they can't be traced back. A missing text stays missing.
     """
     key_name, found, new = free_name(docs, "key"), free_name(docs, "found"), free_name(docs, "new")
+    names = free_name(docs, "names")
     searched = docs.withColumn(key_name, row_key()).withColumn(found, F.regexp_extract_all(whole_text(), F.lit(ENTITY), F.lit(0)))
     searched = stored(searched, "surrogates-searched")
     # Only documents with personal data take part in the joins; the others stay where they are.
     personal, clean = searched.where(F.size(found) > 0), searched.where(F.size(found) == 0)
     places = personal.select(F.col(key_name).alias("key"), F.col(found).alias("found")).distinct().select("key", F.posexplode("found").alias("place", "entity"))
     pairs = places.join(assign_surrogates(places, key), "entity")
-    lists = pairs.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
-    lists = stored(lists.select(F.col("key").alias(key_name), F.col("new.surrogate").alias(new)), "surrogates-lists")
+    lists = pairs.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate", F.when(F.col("entity").rlike(TITLED), F.col("entity")).alias("person")))).alias("new"))
+    people = F.filter("new", lambda n: n["person"].isNotNull())
+    lists = stored(lists.select(F.col("key").alias(key_name), F.col("new.surrogate").alias(new), _name_words(people).alias(names)), "surrogates-lists")
     rest = F.split("text", ENTITY, -1)
-    text = F.array_join(F.zip_with(rest, F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    text = F.array_join(F.zip_with(rest, F.col(new), lambda a, b: F.concat(_rename(a, F.col(names)), F.coalesce(b, F.lit("")))), "")
     columns = ["`" + c.replace("`", "``") + "`" for c in docs.columns]
     return clean.select(*columns).union(personal.join(lists, key_name).withColumn("text", text).select(*columns))
 

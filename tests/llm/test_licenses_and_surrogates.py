@@ -84,6 +84,18 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert {r.text for r in surrogates.replace_personal_data(docs, "other").where("doc_id = 0").collect()} != {got[0]}
 
 
+def test_people_keep_their_names_within_and_across_texts(spark):
+    # Made-up people.
+    texts = ["John Smith came. Mr John Smith met Mr Smith; John Smith's wife, Mrs Smith, saw Smithson.", "Mr Smith and Mr James Smith", "John Smith is not titled here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    given, family = re.match(r"(\w+) (\w+) came", got[0]).groups()
+    assert got[0] == texts[0].replace("John", given).replace("Smith ", f"{family} ").replace("Smith;", f"{family};").replace("Smith'", f"{family}'").replace("Smith,", f"{family},")
+    assert {given, family}.isdisjoint({"John", "Smith"})
+    other = re.fullmatch(rf"Mr {family} and Mr (\w+) {family}", got[1]).group(1)
+    assert other not in (given, "James") and got[2] == texts[2]
+
+
 def test_addresses_of_any_script_change(spark):
     # Made-up addresses and secrets; some have no letter or digit to replace.
     names = ["γιώργος", "محمد", "王小明", "łukasz", "сергей", "राजेश", "ひろし", "𠮷田", "Ωμέγα", "e\u0301va"]
