@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from gridpulse.llm.common import read_documents, stored, whole_text
 
 #: Words of the short grams that bring equal windows together.
-GRAM_WORDS = 8
+GRAM_WORDS = 6
 #: Characters of text that one step of a task works on.
 SLICE_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -92,7 +92,7 @@ def window_runs(texts: list[bytes], window: int, gram: int) -> dict[str, np.ndar
 
 
 def _runs(window: int, gram: int):
-    names = ["doc_id", "version", "start", "starts", "gram", "checks"]
+    names = ["doc_id", "at", "starts", "gram", "checks"]
 
     def rows(part: pa.RecordBatch) -> pa.RecordBatch | None:
         ids, versions, texts = (part.column(c) for c in ("doc_id", "version", "body"))
@@ -105,11 +105,11 @@ def _runs(window: int, gram: int):
         owner = pa.array(np.array(numbers)[runs["owner"]])
         # Known runs need no partner: they carry no checks and spread over all groups.
         carried = np.where(runs["known"], 0, runs["starts"])
-        spread = _mixed(versions.take(owner).to_numpy().astype(np.uint64) * np.uint64(BASE) + runs["start"].astype(np.uint64))
-        groups = np.where(runs["known"], spread, runs["gram"]).view(np.int64)
+        at = (versions.take(owner).to_numpy().astype(np.int64) << 32) + runs["start"]
+        groups = np.where(runs["known"], _mixed(at.view(np.uint64)), runs["gram"]).view(np.int64)
         checks = runs["checks"][np.repeat(~runs["known"], runs["starts"])].astype(np.uint32).view(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(carried)]), pa.int32()), pa.array(checks))
-        columns = [ids.take(owner), versions.take(owner), pa.array(runs["start"], pa.int32()), pa.array(runs["starts"], pa.int32()), pa.array(groups), lists]
+        columns = [ids.take(owner), pa.array(at), pa.array(runs["starts"], pa.int32()), pa.array(groups), lists]
         return pa.RecordBatch.from_arrays(columns, names)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,15 +131,18 @@ def repeated_windows(texts: DataFrame, window: int, gram: int = GRAM_WORDS) -> D
     ``texts`` has ``doc_id``, ``version`` (a number that tells texts under one id
     apart), ``body`` (binary) and ``size`` (its bytes).
     """
-    runs = texts.mapInArrow(_runs(window, min(gram, window)), "doc_id long, version int, start int, starts int, gram long, checks array<int>")
+    # ``at`` holds the version in its upper half and the first word in its lower half.
+    runs = texts.mapInArrow(_runs(window, min(gram, window)), "doc_id long, at long, starts int, gram long, checks array<int>")
     known = F.size("checks") == 0
     met = runs.withColumn("met", F.count("*").over(Window.partitionBy("gram"))).where(known | (F.col("met") > 1))
-    single = met.select("doc_id", "version", "start", "starts", "gram", F.posexplode_outer("checks").alias("place", "check"))
-    single = single.withColumn("start", F.col("start") + F.coalesce("place", F.lit(0)))
+    single = met.select("doc_id", "at", "starts", "gram", F.posexplode_outer("checks").alias("place", "check"))
+    single = single.withColumn("at", F.col("at") + F.coalesce("place", F.lit(0)))
     # Known runs have no check; each stands for itself.
-    earlier = F.rank().over(Window.partitionBy("gram", "check").orderBy("doc_id", "version", "start")) > 1
-    later = single.withColumn("again", F.col("check").isNull() | earlier).where("again")
-    return later.select("doc_id", "version", "start", F.when(F.col("check").isNull(), F.col("starts")).otherwise(1).alias("starts"))
+    alone = F.col("check").isNull()
+    earlier = F.rank().over(Window.partitionBy("gram", "check").orderBy("doc_id", "at")) > 1
+    later = single.withColumn("again", alone | earlier).where("again")
+    version, start = F.shiftright("at", 32).cast("int"), F.col("at").bitwiseAND(0xFFFFFFFF).cast("int")
+    return later.select("doc_id", version.alias("version"), start.alias("start"), F.when(alone, F.col("starts")).otherwise(1).alias("starts"))
 
 
 def removal_intervals(starts: np.ndarray, counts: np.ndarray, window: int) -> list[tuple[int, int]]:
