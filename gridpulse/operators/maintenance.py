@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import canonical_job_type, is_failure_job, is_open_job, month_of, technician_name
-from gridpulse.functions.measures import exact_mean, exact_sum, half_up
+from gridpulse.functions.measures import EXACT, exact_mean, exact_sum, half_up
 from gridpulse.operators.cleaning import listed, normalise_jobs, unique_jobs
 
 
@@ -90,6 +90,43 @@ def technician_workload(logs: DataFrame) -> DataFrame:
     )
 
 
+def technician_resolution_rate(logs: DataFrame, assets: DataFrame) -> DataFrame:
+    """Resolved share and mean duration per technician and job type, beside what to expect.
+
+    Technicians work on different asset types, some of which are harder. The
+    expected values (indirect standardisation) give each job the mean that all
+    technicians reach on jobs of its asset type and job type. Jobs are counted
+    by technician, job type and asset type once; everything else follows from
+    these counts, so a busy technician is never gathered in one task.
+    """
+    jobs = _listed_jobs(logs, assets, ["log_id", "asset_id", "technician", "maintenance_type", "duration_hours", "resolved"])
+    kind = ["asset_type", "maintenance_type"]
+    groups = jobs.groupBy(technician_name("technician").alias("technician"), *kind).agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count_if("resolved").alias("resolved"),
+        F.count("duration_hours").alias("timed"),
+        F.sum(F.col("duration_hours").cast(EXACT)).alias("hours"),
+    )
+    totals = groups.groupBy(*[F.col(c).alias(f"all_{c}") for c in kind]).agg(*[F.sum(c).alias(f"all_{c}") for c in ("jobs", "resolved", "timed", "hours")])
+    same = [F.col(c).eqNullSafe(F.col(f"all_{c}")) for c in kind]
+    rows = groups.join(totals, same[0] & same[1])
+    share = lambda a, b: F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
+    expected = rows.withColumn("expected_resolved", F.col("jobs") * share("all_resolved", "all_jobs"))
+    expected = expected.withColumn("expected_hours", F.when(F.col("timed") > 0, F.col("timed") * share("all_hours", "all_timed")))
+    sums = expected.groupBy("technician", "maintenance_type").agg(
+        *[F.sum(c).alias(c) for c in ("jobs", "resolved", "timed", "hours")], *[exact_sum(c).alias(c) for c in ("expected_resolved", "expected_hours")]
+    )
+    return sums.select(
+        "technician",
+        "maintenance_type",
+        "jobs",
+        share("resolved", "jobs").alias("resolved_share"),
+        share("expected_resolved", "jobs").alias("expected_resolved_share"),
+        share("hours", "timed").alias("mean_duration_hours"),
+        share("expected_hours", "timed").alias("expected_duration_hours"),
+    )
+
+
 def open_maintenance_backlog(logs: DataFrame, assets: DataFrame, as_of: str = "2023-12-31") -> DataFrame:
     """Per asset, the jobs not recorded as resolved up to ``as_of`` and the oldest one's age."""
     jobs = _listed_jobs(logs, assets, ["log_id", "asset_id", "date", "cost_cad", "resolved"])
@@ -237,6 +274,18 @@ SELECT upper(substr(lower(trim(technician)), 1, 1)) || substr(lower(trim(technic
        CAST(count(*) FILTER (WHERE NOT coalesce(resolved, false)) AS BIGINT) AS open_jobs
 FROM jobs GROUP BY 1"""
 
+TECHNICIAN_RESOLUTION_RATE_SQL = f"""
+WITH {q.UNIQUE_JOBS_CTE.strip()},
+jobs AS (
+    SELECT upper(substr(lower(trim(technician)), 1, 1)) || substr(lower(trim(technician)), 2) AS technician, job_type AS maintenance_type,
+           CAST(coalesce(resolved, false) AS INTEGER) AS done, duration_hours,
+           avg(CAST(coalesce(resolved, false) AS INTEGER)) OVER kind AS usual_done, avg(duration_hours) OVER kind AS usual_hours
+    FROM listed_jobs WINDOW kind AS (PARTITION BY asset_type, job_type)
+)
+SELECT technician, maintenance_type, count(*) AS jobs, avg(done) AS resolved_share, avg(usual_done) AS expected_resolved_share,
+       avg(duration_hours) AS mean_duration_hours, avg(usual_hours) FILTER (WHERE duration_hours IS NOT NULL) AS expected_duration_hours
+FROM jobs GROUP BY ALL"""
+
 OPEN_MAINTENANCE_BACKLOG_SQL = f"""
 WITH jobs AS (SELECT DISTINCT log_id, asset_id, date, cost_cad, resolved FROM maintenance_logs)
 SELECT j.asset_id, a.asset_type, CAST(count(*) AS BIGINT) AS open_jobs,

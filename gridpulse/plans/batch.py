@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import anomalies as an
 from gridpulse.operators import approximate as ax
+from gridpulse.operators import costs as co
+from gridpulse.operators import failures as fr
 from gridpulse.operators import feed as fd
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import models as ml
+from gridpulse.operators import notes as nt
 from gridpulse.operators import quality as qa
 from gridpulse.operators import reports as rp
 from gridpulse.operators import seasonality as se
-from gridpulse.operators.cleaning import current_readings, listed, unique_jobs
+from gridpulse.operators.cleaning import current_readings, listed, listed_jobs, unique_jobs
 from gridpulse.operators.rollups import efficiency_metrics as build_metrics
 from gridpulse.operators.rollups import monthly_maintenance_rollup as build_maintenance_rollup
 from gridpulse.operators.rollups import monthly_sensor_rollup as build_sensor_rollup
@@ -368,3 +371,53 @@ def learned_reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
             ["asset_type", "capacity_kw"],
         )
     )
+
+
+# -- faults, repairs and their causes ------------------------------------------------
+
+def _last_log_date(logs: DataFrame) -> DataFrame:
+    return logs.select(F.max("date"))
+
+
+def fault_response_times(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Which fault episodes were followed by a failure repair, and how soon."""
+    assets, _, logs = read_fleet(spark, tables_dir)
+    jobs = listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type"])
+    return fr.fault_response_times(fault_day_runs(spark, tables_dir), jobs, _last_log_date(logs), days)
+
+
+def alert_limit_backtest(spark: SparkSession, tables_dir: str, vibration_limits=fr.VIBRATION_LIMITS,
+                         temperature_limits=fr.TEMPERATURE_LIMITS, days: int = 7) -> DataFrame:
+    """How well each pair of alert limits would have warned of the repairs of the log."""
+    assets, _, logs = read_fleet(spark, tables_dir)
+    readings = listed_current(spark, tables_dir, ["asset_id", "date", "temperature_c", "vibration_mm"])
+    jobs = listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type"])
+    return fr.alert_limit_backtest(readings, jobs, _last_log_date(logs), vibration_limits, temperature_limits, days)
+
+
+def asset_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One score per asset and month from efficiency gap, anomaly rate and open repairs."""
+    assets, _, logs = read_fleet(spark, tables_dir)
+    readings = listed_current(
+        spark, tables_dir, ["asset_id", "date", "efficiency", "temperature_c", "vibration_mm"], ["asset_type"]
+    )
+    jobs = listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type", "resolved"])
+    return fr.asset_health_score(readings, se.efficiency_vs_expected(se.seasonal_efficiency(readings)), jobs)
+
+
+def technician_resolution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.technician_resolution_rate(read_table(spark, tables_dir, "maintenance_logs"), read_table(spark, tables_dir, "assets"))
+
+
+def maintenance_cost_forecast(spark: SparkSession, tables_dir: str, next_month: str = "2024-01") -> DataFrame:
+    """Each month's maintenance cost per asset type as the months before would have forecast it."""
+    assets, _, logs = read_fleet(spark, tables_dir)
+    jobs = listed_jobs(logs, assets, ["log_id", "asset_id", "date", "cost_cad"], ["asset_type"])
+    return co.maintenance_cost_forecast(co.monthly_costs(jobs, assets, next_month), next_month=next_month)
+
+
+def failure_causes_from_notes(spark: SparkSession, tables_dir: str, causes: int = 16) -> DataFrame:
+    """Failure repairs grouped by what their notes say was found."""
+    assets, _, logs = read_fleet(spark, tables_dir)
+    jobs = listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type", "notes"], ["asset_type"])
+    return nt.failure_causes(jobs, causes)

@@ -51,6 +51,7 @@ def register_views(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     rp.asset_efficiency_rank(m).createOrReplaceTempView("v_asset_efficiency_rank")
     mt.maintenance_by_type(logs, assets).createOrReplaceTempView("v_maintenance_by_type")
     rp.regional_efficiency(m).createOrReplaceTempView("v_regional_efficiency")
+    spark.conf.set(REGISTERED, tables_dir)
     return VIEW_NAMES
 
 
@@ -70,10 +71,25 @@ DEFAULT_SQL = (
 DEFAULT_PARAMS = (0.75,)
 
 
+#: Session setting that names the folder whose tables are registered.
+REGISTERED = "gridpulse.registered.tables"
+
+
+def is_registered(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether this session's named views are those of ``tables_dir``."""
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    return spark.conf.get(REGISTERED, None) == tables_dir and views.issuperset(VIEW_NAMES)
+
+
 def sql_query(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_SQL, params=DEFAULT_PARAMS,
-              out_dir: str | None = None) -> DataFrame:
-    """Run Spark SQL with ``?`` positional parameters over the registered names."""
-    register_views(spark, tables_dir, out_dir)
+              out_dir: str | None = None, refresh: bool = False) -> DataFrame:
+    """Run Spark SQL with ``?`` positional parameters over the registered names.
+
+    The first query of a session on a folder registers its tables and stores the
+    metrics. Later ones only query them, until ``refresh`` asks to build anew.
+    """
+    if refresh or not is_registered(spark, tables_dir):
+        register_views(spark, tables_dir, out_dir)
     return spark.sql(sql, args=list(params) if params else None)
 
 

@@ -6,9 +6,9 @@ schema is ever inferred, so a stray value cannot change a column's type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from gridpulse.schemas import TABLE_SCHEMAS
 
@@ -45,21 +45,40 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some field of the CSV files under ``path`` holds a line break.
+
+    Such a field begins on a line with an odd number of quotes, as quotes inside
+    a field are doubled; without one, every line has an even number. The lines
+    are counted by as many tasks as the files have splits.
+    """
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, missing: dict[str, Column] | None = None) -> DataFrame:
     """Read CSV files with a header row against a declared schema.
 
-    Columns are matched by the names in the header, in any order; a column that
-    the files lack is null, one that the schema lacks is left out. All files of
-    a folder must share one header. Empty fields become null, quoted empty text
-    stays empty, ``True``/``False`` parse as booleans, text is UTF-8 and may span
-    lines inside quotes. A row that does not parse fails the read and the error
-    names the row.
+    Columns are matched by the names in the header, in any order; one that the
+    schema lacks is left out, one that the files lack is null, or computed from
+    the others as ``missing`` says. All files of a folder must share one header.
+    Empty fields become null, quoted empty text stays empty, ``True``/``False``
+    parse as booleans, timestamps without a zone are UTC, text is UTF-8 and may
+    span lines inside quotes. A row that does not parse fails the read and the
+    error names the row.
+
+    Files without line breaks inside fields are read by many tasks each; the
+    others by one task for each file.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8").option("escape", '"')
+    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    reader = reader.option("multiLine", fields_span_lines(spark, path))
     header = reader.csv(path).columns
     declared = {field.name: field.dataType for field in schema}
+    # Timestamps are read as text, since the reader takes those without a zone for local time.
+    as_read = lambda name: StringType() if isinstance(declared.get(name), TimestampType) else declared.get(name, StringType())
     rows = (
-        reader.schema(StructType([StructField(name, declared.get(name, StringType())) for name in header]))
+        reader.schema(StructType([StructField(name, as_read(name)) for name in header]))
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("nullValue", "\0")  # any other value than "" keeps quoted empty text apart from empty fields
@@ -68,7 +87,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
-    return rows.select(*[F.col(name) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in declared.items()])
+    for name, kind in declared.items():
+        if name in header and isinstance(kind, TimestampType):
+            zoned = F.col(name).rlike(r"(?:[Zz]|[+-]\d\d:?\d\d)$")
+            rows = rows.withColumn(name, F.when(zoned, F.col(name)).otherwise(F.concat(name, F.lit("Z"))).cast(kind))
+    filled = missing or {}
+    absent = lambda name, kind: filled.get(name, F.lit(None)).cast(kind).alias(name)
+    return rows.select(*[F.col(name) if name in header else absent(name, kind) for name, kind in declared.items()])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import duckdb
@@ -50,3 +51,14 @@ def assert_same_rows(df, con, sql: str) -> None:
     assert len(got) == len(want), (len(got), len(want))
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, bad[:5]
+
+
+def assert_close_rows(df, con, sql: str) -> None:
+    """As :func:`assert_same_rows`, but doubles may differ in their last digits."""
+    got, cur = rows_of(df.collect()), con.execute(sql)
+    assert df.columns == [d[0] for d in cur.description]
+    want = rows_of(cur.fetchall())
+    close = lambda a, b: a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12))
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not all(map(close, g, w))]
+    assert not bad, bad[:5]
