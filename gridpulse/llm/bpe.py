@@ -18,35 +18,54 @@ LEAF_CHARS = 4096
 PART_CHARS = 1 << 16
 
 
+def whole_tokens(encoding, shift: int = 0) -> list[tuple | None]:
+    """What identifies each token: id, characters, and whether it begins and ends a word.
+
+    A character can be split into several tokens, some of them alike. These are
+    None, as their place inside the character is unknown.
+    """
+    spans, words = encoding.offsets, encoding.word_ids
+    last, found = len(spans) - 1, []
+    for k, (i, (a, b)) in enumerate(zip(encoding.ids, spans)):
+        shared = (k > 0 and spans[k - 1][1] > a) or (k < last and spans[k + 1][0] < b)
+        edges = k == 0 or words[k - 1] != words[k], k == last or words[k + 1] != words[k]
+        found.append(None if shared else (i, a + shift, b + shift, *edges))
+    return found
+
+
 def join_encodings(encoder: WordEncoder, left: str, left_ids: np.ndarray, right: str, right_ids: np.ndarray, window: int = 32) -> np.ndarray:
     """The ids of ``left + right``, given those of each side.
 
     A window around the join is encoded anew. Where it has a token in common
-    with the left side, the same characters under the same id, the tokens
-    before it are the left side's and those after it the window's; likewise on
-    the right. Adjacent BPE tokens are valid in pairs, so one common token on
-    each side makes the whole exact. Without one, the window doubles.
+    with the left side, the same whole characters under the same id and at the
+    same place in their word, the tokens before it are the left side's and those
+    after it the window's; likewise on the right. Adjacent BPE tokens are valid
+    in pairs, so one common token on each side makes the whole exact. Without
+    one, the window doubles.
     """
     while True:
         tail, head = left[-window:], right[:window]
         whole = encoder.encode_short(tail + head)
-        places = {(i, *span): k for k, (i, span) in enumerate(zip(whole.ids, whole.offsets))}
+        places = {token: k for k, token in enumerate(whole_tokens(whole)) if token}
         start = (0, 0) if len(tail) == len(left) else None
         if start is None:
             own = encoder.encode_short(tail)
-            for back in range(1, min(len(own.ids), len(left_ids)) + 1):
+            tokens = whole_tokens(own)
+            for back in range(1, min(len(tokens), len(left_ids)) + 1):
                 if own.ids[-back] != left_ids[-back]:
                     break
-                if (k := places.get((own.ids[-back], *own.offsets[-back]))) is not None:
+                # The first token's word may have begun before the window.
+                if back < len(tokens) and (k := places.get(tokens[-back])) is not None:
                     start = (len(left_ids) - back, k)
                     break
         end = (len(right_ids), len(whole.ids)) if len(head) == len(right) else None
         if end is None:
             own = encoder.encode_short(head)
-            for k, (i, (a, b)) in enumerate(zip(own.ids, own.offsets)):
-                if k >= len(right_ids) or i != right_ids[k]:
+            tokens = whole_tokens(own, len(tail))
+            for k, token in enumerate(tokens[:-1]):
+                if k >= len(right_ids) or own.ids[k] != right_ids[k]:
                     break
-                if (place := places.get((i, a + len(tail), b + len(tail)))) is not None:
+                if (place := places.get(token)) is not None:
                     end = (k, place)
                     break
         if start and end and start[1] <= end[1]:

@@ -62,13 +62,14 @@ def select_rows(docs: DataFrame, keys: DataFrame, copies: str | None = None) ->
     key, times = free_name(docs, "key"), free_name(docs, "copies")
     keyed = docs.withColumn(key, row_key())
     if copies is None:
-        return keyed.join(keys.select(F.col("key").alias(key)), key, "left_semi").select(*_columns(docs))
+        return keyed.join(keys.select(F.col("key").alias(key)), key, "left_semi").select(*columns_of(docs))
     repeated = keyed.join(keys.select(F.col("key").alias(key), F.col(copies).alias(times)), key)
     numbered = repeated.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))))
-    return numbered.select(*_columns(docs))
+    return numbered.select(*columns_of(docs))
 
 
-def _columns(docs: DataFrame) -> list[Column]:
+def columns_of(docs: DataFrame) -> list[Column]:
+    """All columns of ``docs``, whatever their names."""
     return [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]
 
 

@@ -3,7 +3,7 @@
 Each of ``n`` values below ``u`` is split: its low ``log2(u / n)`` bits are
 stored as they are, its high bits in unary in one bit array, about
 ``2 + log2(u / n)`` bits a value in all. The position of every 512th set bit is
-kept too, so that ``select`` finds any value by scanning a short stretch.
+kept too, so that ``select`` finds any values by scanning a short stretch.
 """
 
 from __future__ import annotations
@@ -46,27 +46,19 @@ class Sequence:
         self.low = np.frombuffer(data, np.uint8, (self.n * self.width + 7) // 8, at)
         self.end = at + len(self.low)
 
-    def select(self, i: int) -> int:
-        """The i-th value, without decoding the others."""
-        start = int(self.samples[i // SAMPLE])
-        left, byte = i % SAMPLE, start // 8
-        skip = start % 8
-        while True:
-            ones = np.flatnonzero(np.unpackbits(self.unary[byte : byte + 256])[skip:])
-            if left < len(ones):
-                high = byte * 8 + skip + int(ones[left]) - i
-                break
-            left, byte, skip = left - len(ones), byte + 256, 0
-        bit = i * self.width
-        chunk = int.from_bytes(self.low[bit // 8 : (bit + self.width + 7) // 8].tobytes(), "big")
-        spare = -(bit + self.width) % 8
-        return self.first + (high << self.width) + ((chunk >> spare) & ((1 << self.width) - 1))
-
-    def values(self) -> np.ndarray:
-        """All values as uint64."""
-        high = np.flatnonzero(np.unpackbits(self.unary))[: self.n] - np.arange(self.n)
-        bits = np.unpackbits(self.low)[: self.n * self.width].reshape(self.n, self.width)
-        wide = np.zeros((self.n, 64), dtype=np.uint8)
-        wide[:, 64 - self.width :] = bits
-        low = np.packbits(wide, axis=1).view(">u8").reshape(self.n).astype(np.uint64)
+    def select(self, first: int, last: int) -> np.ndarray:
+        """The values from the ``first`` up to the ``last``, end excluded, as uint64, without decoding the others."""
+        if first >= last:
+            return np.zeros(0, np.uint64)
+        start, after = int(self.samples[first // SAMPLE]), -(-last // SAMPLE)
+        end = int(self.samples[after]) if after < len(self.samples) else 8 * len(self.unary)
+        ones = np.flatnonzero(np.unpackbits(self.unary[start // 8 : end // 8 + 1])[start % 8 :])[first % SAMPLE :][: last - first]
+        high = ones + start - np.arange(first, last)
+        bit, wide = first * self.width, np.zeros((last - first, 64), dtype=np.uint8)
+        bits = np.unpackbits(self.low[bit // 8 : (last * self.width + 7) // 8])[bit % 8 :][: (last - first) * self.width]
+        wide[:, 64 - self.width :] = bits.reshape(last - first, self.width)
+        low = np.packbits(wide, axis=1).view(">u8").reshape(last - first).astype(np.uint64)
         return np.uint64(self.first) + (high.astype(np.uint64) << np.uint64(self.width)) + low
+
+    def __getitem__(self, i: int) -> int:
+        return int(self.select(i, i + 1)[0])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm import quotient_filter as qf
-from gridpulse.llm.common import BLANKS, free_name, read_documents, select_rows, row_key, stored, whole_text
+from gridpulse.llm.common import BLANKS, columns_of, free_name, read_documents, row_key, select_rows, stored, whole_text
 
 
 def normalized_text():
@@ -126,9 +126,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     digest = free_name(docs, "digest")
     rows = rows.withColumn(digest, F.sha2(normalized_text(), 256))
     surplus = again.select(F.col("text_sha256").alias(digest))
-    single = rows.join(surplus, digest, "left_anti").select(*rows.columns)
-    repeated = rows.join(surplus, digest, "left_semi").select(*rows.columns).dropDuplicates([digest])
-    return single.unionByName(repeated).drop(digest)
+    single = rows.join(surplus, digest, "left_anti").select(*columns_of(docs))
+    repeated = rows.join(surplus, digest, "left_semi").dropDuplicates([digest]).select(*columns_of(docs))
+    return single.union(repeated)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,10 @@ for _short, _long in {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial
     NAMES[f"CC-{_short}-4.0"] = [f"{name}{end}" for name in (f"CC {_short} 4.0", f"Creative Commons Attribution{_long} 4.0") for end in ("", " License", " International", " International License")]
 
 #: How a notice leads in to the name of a licence, in canonical text; all of them mean the same.
-LEAD_IN = r"^(?:(?:this|the) \p{L}+ is )?(?:licensed|released|distributed|published|(?:made )?available) under (?:the terms of )?(?:the |an? )?"
+LEAD_IN = r"^(?:(?:this|the) \p{L}+ is )?(?:licensed|released|distributed|published|(?:made )?available) under (?:the terms of )?(?:the |an? )?|^spdx license identifier "
+
+#: What a notice may say after the name, in canonical text: that it calls it "the License" from here on.
+LEAD_OUT = r"^(licensed under .{1,100}?) the license$"
 
 #: Full licence texts, in files named by SPDX identifier, without the titles and copyright lines of short ones.
 TEXTS = Path(__file__).with_name("license_texts")
@@ -47,7 +50,7 @@ MARKED = rf"(?i){MARKED_BODY}|(?:released|distributed|published|available)\P{{L}
 
 #: Lines that name who holds the copyright. Terms may also have a line that starts with the word.
 COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\n(©]*(?:(?:(?i:copyright)[ \t:]*)?(?:©|\((?i:c)\)[ \t]*(?:(?i:copyright)|[<\[{\d]))"
+    r"(?m)^[^\p{L}\n(©]*(?i:(?:portions|parts) )?(?:(?:(?i:copyright)[ \t:]*)?(?:©|\((?i:c)\)[ \t]*(?:(?i:copyright)|[<\[{\d]))"
     r"|(?i:copyright)[ \t:]*(?:\((?i:c)\)|[<\[{\d])|Copyright (?!Licen[sc]e|Holder|Owner|Notice|Law|Act\b)\p{Lu}|(?i:all rights reserved)\W*$)[^\n]*$"
 )
 
@@ -80,7 +83,7 @@ def canonical_text(text: Column) -> Column:
     for other, usual in SPELLINGS.items():
         text = F.regexp_replace(text, rf"\b{other}\b", usual)
     text = F.regexp_replace(text, HOLDER, "$1 $2")
-    return F.regexp_replace(text, LEAD_IN, "licensed under ")
+    return F.regexp_replace(F.regexp_replace(text, LEAD_IN, "licensed under "), LEAD_OUT, "$1")
 
 
 def license_digest(text: Column) -> Column:
@@ -104,7 +107,7 @@ def full_texts() -> list[tuple[str, str]]:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in notices and full texts as a table of licence texts."""
-    notices = [(license_id, f"Licensed under {name}") for license_id, names in NAMES.items() for name in names]
+    notices = [(license_id, f"Licensed under {name}") for license_id, names in NAMES.items() for name in (license_id, *names)]
     return spark.createDataFrame(notices + full_texts(), "license string, license_text string")
 
 

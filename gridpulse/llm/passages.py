@@ -196,4 +196,5 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept"),  # a cut may leave part of a character
     )

@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.common import free_name, read_documents, row_key, stored, whole_text
 
-#: What counts as personal, tried in this order at each place of a text.
+#: Titles before names, by the gender they tell, and those that may follow another title.
+TITLES = {
+    "woman": "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Srta|Dra|Signora|Г-жа",
+    "man": "Mr|Herr|Monsieur|Señor|Sr|Signor|Г-н",
+    "person": "Dr|Prof|Professor",
+}
+TITLE = {gender: rf"(?<!\p{{L}})(?:{titles})\.?(?: (?:Dr|Prof)\.?(?= ))*" for gender, titles in TITLES.items()}
+#: One name or initial, also with an apostrophe or a hyphen inside, and the small words that come before family names.
+NAME = r"(?:(?:van|von|der|den|de|del|della|di|da|du|la|le|bin|al) ){0,3}+\p{Lu}(?:\.|[\p{L}\p{M}]*+(?:(?:['’](?=\p{Lu})|-)[\p{L}\p{M}]++)*+)"
+
+#: What counts as personal, tried in this order at each place of a text. Runs without blanks are
+#: entered at their start only and never given back, so the search takes time in proportion to the text.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+\p{M}-]+@[\p{L}\p{N}\p{M}-]+(?:\.[\p{L}\p{N}\p{M}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+\p{M}-])[\p{L}\p{N}._%+\p{M}-]++@[\p{L}\p{N}\p{M}-]++(?:\.[\p{L}\p{N}\p{M}-]++)++",
     "secret": r"(?<=(?:password|passwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\x22']?)[A-Za-z0-9_+/-]{6,}|AKIA[0-9A-Z]{16}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "woman": r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Г-жа)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
-    "man": r"(?:Mr|Herr|Monsieur|Señor|Г-н)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
-}
+    "ip6": r"(?<![\p{L}\p{N}:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])\d{3}([.-])\d{3}\1\d{4}(?![.-]?\d)",
+    "id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)",
+    # Cards start with 2 to 6. Times in milliseconds start with 1, numbers of books with 9.
+    "card": r"(?<!\d)(?<!\d[ -])[2-6](?:[ -]?\d){12,18}(?!\d)",
+} | {gender: rf"{title} {NAME}(?: {NAME}){{0,3}}+" for gender, title in TITLE.items()}
+GENDERS = tuple(TITLES)
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Given names and parts of family names for people, by script.
 NAMES = {
     ("woman", "latin"): "Anna Clara Elena Ida Julia Laura Maria Nora Rosa Sofia Teresa Vera",
     ("man", "latin"): "Adam Bruno Carl Daniel Emil Felix Hugo Leo Martin Oscar Paul Victor",
+    ("person", "latin"): "Alex Andrea Chris Dominique Jamie Kim Luca Nicola Robin Sam Sascha Toni",
     ("woman", "cyrillic"): "Анна Вера Дарья Елена Ирина Лариса Мария Нина Ольга София",
     ("man", "cyrillic"): "Антон Борис Виктор Глеб Иван Кирилл Лев Максим Олег Павел",
+    ("person", "cyrillic"): "Валя Женя Саша Шура",
 }
 SYLLABLES = {"latin": "ba del fen gor hal kim lan mor nel par rin sol tam ven wil zan", "cyrillic": "ба вел гор дан жен зор кам лин мор нел пар рин сол там фен шан"}
 
@@ -50,11 +67,17 @@ OTHER_LETTERS = {
     r"[\p{L}\p{M}]": "abcdefghijklmnopqrstuvwxyz",
 }
 
-#: A name with a title, and where words begin and end.
-TITLED = f"^(?:{PATTERNS['woman']}|{PATTERNS['man']})$"
+#: Any title, a name with a title, and where words begin and end.
+ANY_TITLE = "^(?:" + "|".join(TITLE.values()) + ") "
+TITLED = "^(?:" + "|".join(PATTERNS[g] for g in GENDERS) + ")$"
 WORD_EDGES = r"(?<![\p{L}\p{M}])(?=\p{L})|(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])"
 
 
+def _names_of(person: Column) -> Column:
+    """The names of a titled person, without the title."""
+    return F.split(F.regexp_replace(person, ANY_TITLE, ""), " ")
+
+
 def _pick(options: str, *seed: Column) -> Column:
     """One of some words, or characters of one word, chosen by a hash."""
     words = options.split() if " " in options else options
@@ -86,7 +109,7 @@ def _checksum(digits: Column) -> Column:
 def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     """A surrogate that depends on the secret key, the entity and the attempt.
 
-    People's names come in parts: of the kind ``family``, or ``woman`` or ``man`` for given names.
+    People's names come in parts: of the kind ``family``, or one of :data:`GENDERS` for given names.
 
     The first three attempts keep the length. Later ones add characters, so that
     an entity without letters and digits changes too and no format runs out.
@@ -97,6 +120,7 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     reshaped = _reshape(entity, seed)
     email = F.concat(more_letters, _reshape(F.substring_index(entity, "@", 1), seed), F.lit("@"), _reshape(F.substring_index(F.substring_index(entity, "@", -1), ".", 1), seed), F.lit(".example.com"))
     ip = F.concat_ws(".", *[(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
+    hexadecimal = F.transform(F.split(entity, ""), lambda c, i: F.when(c == ":", c).otherwise(_pick("0123456789abcdef", seed, i)))
     code = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-]))?", 0)  # the country stays
     phone = F.concat(code, _reshape(F.regexp_replace(entity, r"^\+\d{1,3}(?=[ .(-])", ""), seed), more_digits)
     body = F.regexp_replace(F.regexp_replace(reshaped, r"\d$", "0"), r"\D", "")
@@ -108,11 +132,17 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     for letters, syllables in SYLLABLES.items():
         family = F.initcap(F.concat(*[_pick(syllables, seed, F.lit(i)) for i in range(3 + attempt)]))
         name = F.when((kind == "family") & (script == letters), family).otherwise(name)
-        for gender in ("woman", "man"):
+        for gender in GENDERS:
             given = F.concat(_pick(NAMES[gender, letters], seed), *[_pick(syllables, seed, F.lit(i)) for i in range(attempt)])
             name = F.when((kind == gender) & (script == letters), given).otherwise(name)
     return (
-        F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", card).when(kind.isin("family", "woman", "man"), name).otherwise(F.concat(reshaped, more_letters))
+        F.when(kind == "email", email)
+        .when(kind == "ip", ip)
+        .when(kind == "ip6", F.array_join(hexadecimal, ""))
+        .when(kind.isin("phone", "id"), phone)
+        .when(kind == "card", card)
+        .when(kind.isin("family", *GENDERS), name)
+        .otherwise(F.concat(reshaped, more_letters))
     )
 
 
@@ -129,10 +159,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if name != "secret":
             kind = F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     whole = stored(entities.select("entity").distinct().withColumn("kind", kind), "surrogates-entities")
-    titled, words = F.col("kind").isin("woman", "man"), F.split("entity", " ")
-    family = F.struct(F.element_at(words, -1).alias("entity"), F.lit("family").alias("kind"))
-    given = F.struct(F.get(words, F.lit(1)).alias("entity"), F.col("kind").alias("kind"))
-    parts = F.when(titled & (F.size(words) > 2), F.array(family, given)).when(titled, F.array(family)).otherwise(F.array(F.struct("entity", "kind")))
+    titled, names = F.col("kind").isin(*GENDERS), _names_of(F.col("entity"))
+    family = F.array(F.struct(F.element_at(names, -1).alias("entity"), F.lit("family").alias("kind")))
+    given = F.transform(F.slice(names, 1, F.size(names) - 1), lambda n: F.struct(n.alias("entity"), F.col("kind").alias("kind")))
+    parts = F.when(titled, F.concat(family, given)).otherwise(F.array(F.struct("entity", "kind")))
     real = stored(whole.select(F.explode(parts).alias("part")).select("part.*").distinct(), "surrogates-parts")
     pending, done, attempt = real, None, 0
     while not pending.isEmpty():
@@ -146,25 +176,23 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
     if done is None:
         return whole.select("entity", F.col("kind").alias("surrogate"))
-    people = whole.where(titled).select("entity", "kind", words[0].alias("title"), F.element_at(words, -1).alias("family"), F.when(F.size(words) > 2, F.get(words, F.lit(1))).alias("given"))
-    families = done.where("kind = 'family'").select(F.col("entity").alias("family"), F.col("surrogate").alias("new_family"))
-    givens = done.where(titled).select(F.col("entity").alias("given"), "kind", F.col("surrogate").alias("new_given"))
-    people = people.join(families, "family").join(givens, ["given", "kind"], "left")
-    return done.where(~F.col("kind").isin("family", "woman", "man")).select("entity", "surrogate").union(people.select("entity", F.concat_ws(" ", "title", "new_given", "new_family")))
+    people = whole.where(titled).select("entity", "kind", F.posexplode(names).alias("place", "name"), F.size(names).alias("n"))
+    people = people.withColumn("kind", F.when(F.col("place") == F.col("n") - 1, "family").otherwise(F.col("kind")))
+    people = people.join(done.withColumnRenamed("entity", "name"), ["name", "kind"]).groupBy("entity").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
+    renamed = F.concat(F.regexp_extract("entity", ANY_TITLE, 0), F.array_join("new.surrogate", " "))
+    return done.where(~F.col("kind").isin("family", *GENDERS)).select("entity", "surrogate").union(people.select("entity", renamed))
 
 
 def _name_words(people: Column) -> Column:
-    """The family and given names of titled people, each with its surrogate."""
-
-    def words(people: Column, place: int) -> Column:
-        return F.transform(people, lambda p: F.struct(F.element_at(F.split(p["person"], " "), place).alias("word"), F.element_at(F.split(p["surrogate"], " "), place).alias("new")))
-
-    return F.array_distinct(F.concat(words(people, -1), words(F.filter(people, lambda p: p["person"].rlike(r"^\S+ \S+ ")), 2)))
+    """The names of titled people, each with its surrogate, without initials and small words."""
+    pairs = F.transform(people, lambda p: F.zip_with(_names_of(p["person"]), _names_of(p["surrogate"]), lambda a, b: F.struct(a.alias("word"), b.alias("new"))))
+    return F.array_distinct(F.filter(F.flatten(pairs), lambda n: n["word"].rlike(r"^\p{Lu}['’]?\p{L}")))
 
 
 def _rename(text: Column, names: Column) -> Column:
-    """The text with each word that is one of some names replaced."""
-    renamed = F.transform(F.split(text, WORD_EDGES, -1), lambda w: F.coalesce(F.get(names["new"], (F.array_position(names["word"], w) - 1).cast("int")), w))
+    """The text with each word that is one of some names replaced, first those of several parts."""
+    whole = F.aggregate(F.filter(names, lambda n: n["word"].rlike("['’-]")), text, lambda t, n: F.replace(t, n["word"], n["new"]))
+    renamed = F.transform(F.split(whole, WORD_EDGES, -1), lambda w: F.coalesce(F.get(names["new"], (F.array_position(names["word"], w) - 1).cast("int")), w))
     return F.when(F.size(names) > 0, F.array_join(renamed, "")).otherwise(text)
 
 
@@ -172,13 +200,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with personal data in ``text`` replaced, all other columns as they are.
 
     An entity gets the same surrogate wherever it occurs and different entities
-    get different ones. E-mail addresses, IP addresses, phone and card numbers,
+    get different ones. E-mail and IP addresses, phone, identity and card numbers,
     credentials after a key word, and names after a title are recognised. The
-    given and family names of people with a title are also replaced where they
-    stand without one in the same text, before or after.
-    Surrogates keep type, length classes, separators, letter case and script;
-    names also the gender of their title, card numbers their checksum. Without
-    ``key`` they can't be traced back. A missing text stays missing.
+    names of people with a title are also replaced where they stand without one
+    in the same text, before or after. Surrogates keep type, length classes,
+    separators, letter case and script; names also the gender of their title,
+    card numbers their checksum. Without ``key`` they can't be traced back. A
+    missing text stays missing.
     """
     key_name, found, new = free_name(docs, "key"), free_name(docs, "found"), free_name(docs, "new")
     names = free_name(docs, "names")
@@ -197,6 +225,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return clean.select(*columns).union(personal.join(lists, key_name).withColumn("text", text).select(*columns))
 
 
-def replace_personal_data_job(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session setting ``gridpulse.surrogates.key``, else a new random one.
+
+    Set it to get the same surrogates on every run, and keep it as secret as the texts.
+    """
+    return spark.conf.get("gridpulse.surrogates.key", None) or secrets.token_hex(32)
+
+
+def replace_personal_data_job(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """The documents table with personal data replaced."""
-    return replace_personal_data(read_documents(spark, tables_dir), key)
+    return replace_personal_data(read_documents(spark, tables_dir), key or secret_key(spark))

@@ -48,18 +48,27 @@ class TokenFile:
             raise ValueError("not a token file")
         self.known = elias_fano.Sequence(data, struct.calcsize(HEADER))
         self.ends = elias_fano.Sequence(data, self.known.end)
-        count = self.ends.select(self.ends.n - 1) if self.ends.n else 0
+        count = self.ends[self.ends.n - 1] if self.ends.n else 0
         self.ids = np.frombuffer(data, f"<u{width}", count, self.ends.end)
 
     def __len__(self) -> int:
         return self.ends.n
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.missing + (self.known.values() ^ SIGN).view(np.int64).tolist()
+    def doc_ids(self, first: int, last: int) -> list[int | None]:
+        """The ids of some documents, end excluded; those without one come first."""
+        missing = max(0, min(last, self.missing) - first)
+        known = self.known.select(first + missing - self.missing, last - self.missing) if last > self.missing else np.zeros(0, np.uint64)
+        return [None] * missing + (known ^ SIGN).view(np.int64).tolist()
+
+    def bounds(self, first: int, last: int) -> np.ndarray:
+        """Where some documents begin in the id array, and where the last of them ends."""
+        ends = self.ends.select(max(0, first - 1), last).astype(np.int64)
+        return ends if first else np.concatenate([[0], ends])
 
     def document(self, i: int) -> np.ndarray:
         """The ids of the i-th document."""
-        return self.ids[self.ends.select(i - 1) if i else 0 : self.ends.select(i)]
+        start, end = self.bounds(i, i + 1)
+        return self.ids[start:end]
 
 
 def _write_part(tokenizer, end_id: int, width: int):
@@ -106,21 +115,12 @@ def _read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data in batch.column(0):
             file = TokenFile(data.as_buffer())
-            doc_ids, ends = file.doc_ids(), file.ends.values().astype(np.int64)
-            starts = np.concatenate([[0], ends[:-1]])
             for at in range(0, len(file), 2000):
-                some = slice(at, at + 2000)
-                ids = [file.ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[some], ends[some])]
-                n = len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([file.part] * n, pa.int64()),
-                        pa.array(doc_ids[some], pa.int64()),
-                        pa.array(starts[some]),
-                        pa.array(ids, pa.binary()),
-                    ],
-                    ["part", "doc_id", "start_in_file", "ids"],
-                )
+                last = min(at + 2000, len(file))
+                bounds = file.bounds(at, last)
+                ids = [file.ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                columns = [pa.array([file.part] * len(ids), pa.int64()), pa.array(file.doc_ids(at, last), pa.int64()), pa.array(bounds[:-1]), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start_in_file", "ids"])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

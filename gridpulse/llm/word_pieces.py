@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import lru_cache
 
+import tokenizers
 from tokenizers import Tokenizer
 
 #: A space or line feed before white space can belong to one token with it.
@@ -64,10 +64,18 @@ class WordEncoder:
         return self.library.encode(text, add_special_tokens=False)
 
 
-@lru_cache(maxsize=2)
 def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of a tokenizer file, which later tasks of the same Python worker use again."""
-    return WordEncoder(tokenizer_json)
+    """The encoder of a tokenizer file, which later tasks of the same Python worker use again.
+
+    Workers may get this module's code anew with each task, so the last encoders
+    are kept with the library's module, which stays.
+    """
+    kept = vars(tokenizers).setdefault("_word_encoders", {})
+    if tokenizer_json not in kept:
+        while len(kept) > 1:
+            del kept[next(iter(kept))]
+        kept[tokenizer_json] = WordEncoder(tokenizer_json)
+    return kept[tokenizer_json]
 
 
 class _Words(dict):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import textwrap
 
 from gridpulse.llm import licenses, surrogates
@@ -52,6 +53,20 @@ def test_full_texts_match_however_they_are_wrapped(spark):
     assert got == [(i, license_id) for i, (license_id, _) in enumerate(copies)]
 
 
+def test_notices_in_other_words(spark):
+    mit = next(text for name, text in licenses.full_texts() if name == "MIT")
+    texts = {
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance',
+        "MIT": "// SPDX-License-Identifier: MIT",
+        "BSD-3-Clause": "# SPDX-License-Identifier: BSD-3-Clause\nimport x",
+        "whole": f"MIT License\n\nCopyright (c) 2020 Some One\nPortions copyright (c) 2021 Another One\n\n{mit}",
+        "none": "SPDX-License-Identifier: unknown\nThe license is here.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.license) for r in licenses.scan_licenses(docs).collect())
+    assert got == [(0, 1, "Apache-2.0"), (1, 0, "MIT"), (1, 1, "MIT"), (2, 1, "BSD-3-Clause"), (3, 0, "MIT")]
+
+
 def luhn(number: str) -> int:
     digits = [int(d) for d in re.sub(r"\D", "", number)][::-1]
     return sum(digits[0::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10
@@ -96,6 +111,38 @@ def test_people_keep_their_names_within_and_across_texts(spark):
     assert other not in (given, "James") and got[2] == texts[2]
 
 
+def test_no_part_of_an_entity_stays(spark):
+    # Made-up personal data of many forms; the words after the bar must not stay.
+    cases = """Mr O'Brien came, O'Brien's car|Brien
+        Mrs Smith-Jones and Smith-Jones Ltd|Jones Smith
+        Mr John Ronald Tolkien; Ronald left|John Ronald Tolkien
+        Dr Alan Turing|Alan Turing
+        Sra. López y Srta. María del Carmen|López María Carmen
+        Frau Dr. Weber, Prof. J. K. Huber|Weber Huber
+        Herr von Braun|Braun
+        call 555-123-4567 or 555.987.6543|123 4567 987 6543
+        number 123-45-6789|123 45 6789
+        host 2001:db8:85a3:0:0:8a2e:370:7334 and fe80::1ff:fe23|85a3 7334 fe23
+        card 4539 1488 0343 6467|4539 1488 0343 6467"""
+    kept = ["ISBN 978-3-16-148410-0", "at 1700000000000 ms", "12:30:45 std::vector a::b", "Mr and Mrs", "10-11-2023, 2023-11-10", "Drop it. Mister X", "1.2.3"]
+    texts = [line.strip().split("|") for line in cases.split("\n")]
+    docs = spark.createDataFrame([*enumerate(t for t, _ in texts), *enumerate(kept, 100)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    for i, (text, parts) in enumerate(texts):
+        assert not set(re.findall(r"\w+", got[i])) & set(parts.split()), (text, got[i])
+        assert len(got[i].split()) == len(text.split())
+    assert [got[i] for i in range(100, 100 + len(kept))] == kept
+
+
+def test_long_runs_without_blanks_take_linear_time(spark):
+    runs = ["aB3" * 400_000, "7" * 1_000_000, "a.b-" * 250_000, "x@" * 500_000, "Mr a " * 300_000]  # made-up encoded data
+    docs = spark.createDataFrame([*enumerate(runs), (9, runs[0] + " a@b.com")], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert time.monotonic() - start < 60
+    assert [got[i] for i in range(len(runs))] == runs and got[9] != runs[0] + " a@b.com"
+
+
 def test_addresses_of_any_script_change(spark):
     # Made-up addresses and secrets; some have no letter or digit to replace.
     names = ["γιώργος", "محمد", "王小明", "łukasz", "сергей", "राजेश", "ひろし", "𠮷田", "Ωμέγα", "e\u0301va"]

@@ -47,6 +47,23 @@ def test_tree_of_any_leaf_size_equals_the_library(path):
             assert bpe.encode_text(encoder, text, leaf).tolist() == want, (text[:60], leaf)
 
 
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_joins_are_exact_at_every_cut(path):
+    encoder = WordEncoder(open(path, encoding="utf-8").read())
+    encode = lambda text: np.array(encoder.library.encode(text, add_special_tokens=False).ids, "<u4")
+    rng = random.Random(7)
+    scripts = [(0x4E00, 0x9FFF), (0xAC00, 0xD7A3), (0x400, 0x4FF), (0x600, 0x6FF), (0x900, 0x97F), (0x1F300, 0x1F6FF), (0x3040, 0x30FF), (0x300, 0x345), (0x1100, 0x11FF)]
+    letters = [chr(c) for script in scripts for c in rng.sample(range(*script), 30)] + list("似域가") * 10
+    letters += list("abcdefghij'sstmre  \n\t\xa0\x85\x1c\u202f.-_0123456789ABÉéß") * 4 + ["'s", "\r\n", "ΑΣ"]
+    for kinds in (2, 5, 40, 300) * 5:
+        some = rng.sample(letters, kinds)
+        text = "".join(rng.choice(some) for _ in range(90))
+        want = encode(text).tolist()
+        for cut in range(1, len(text)):
+            left, right = text[:cut], text[cut:]
+            assert bpe.join_encodings(encoder, left, encode(left), right, encode(right), 4).tolist() == want, (left[-9:], right[:9])
+
+
 def frame(spark, texts):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
 
@@ -70,8 +87,10 @@ def test_documents_and_digests(spark):
 def test_coded_sequences_return_their_values(values):
     data = b"xx" + elias_fano.encode(np.array(values, dtype=np.uint64)) + b"yy"
     sequence = elias_fano.Sequence(data, 2)
-    assert sequence.values().tolist() == values
-    assert [sequence.select(i) for i in range(0, len(values), 7)] == values[::7]
+    assert sequence.select(0, len(values)).tolist() == values
+    assert [sequence[i] for i in range(0, len(values), 7)] == values[::7]
+    for first in range(0, len(values), 311):
+        assert sequence.select(first, min(first + 700, len(values))).tolist() == values[first : first + 700]
     assert data[sequence.end :] == b"yy"
 
 
