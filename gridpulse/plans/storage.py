@@ -201,9 +201,7 @@ def store_fleet_tables_job(spark: SparkSession, tables_dir: str, out_dir: str |
     assets = read_table(spark, tables_dir, "assets")
     readings = ingest_sensor_readings_job(spark, tables_dir, f"{out.root}/ingest_readings")
     logs = ingest_maintenance_logs_job(spark, tables_dir, f"{out.root}/ingest_logs")
-    raw_readings = read_table(spark, tables_dir, "sensor_readings")
-    raw_logs = read_table(spark, tables_dir, "maintenance_logs")
-    metrics = efficiency_metrics(raw_readings, raw_logs, assets)
+    metrics = metrics_from_current(readings, logs, assets)  # from the stored rows, so versions are picked once
     counts = []
     for name, df in (("assets", assets), ("sensor_readings", readings), ("maintenance_logs", logs),
                      ("efficiency_metrics", metrics)):
