@@ -14,7 +14,8 @@ BATCH_QUERIES = [
     and name not in {"metrics", "listed_current", "asset_profile_clusters", "failure_risk_model",
                      "efficiency_forecast", "learned_reading_anomalies"}
 ]
-PANDAS_BACKED = {"sigma_clipped_efficiency", "approx_top_anomaly_assets"}
+# The cost forecast runs in pandas over one row for each month and asset type.
+PANDAS_BACKED = {"sigma_clipped_efficiency", "approx_top_anomaly_assets", "maintenance_cost_forecast"}
 
 
 def plan_of(df) -> str:
