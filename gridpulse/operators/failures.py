@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import is_anomalous, is_failure_job, is_open_job, month_of
+from gridpulse.functions.measures import exact_mean
 from gridpulse.operators.anomalies import FAULT_DAY_RUNS_SQL
 from gridpulse.operators.seasonality import EFFICIENCY_VS_EXPECTED_SQL
 
@@ -129,6 +130,46 @@ def asset_health_score(readings: DataFrame, expected: DataFrame, jobs: DataFrame
     return rows.select("asset_id", "month", "efficiency_gap", "anomaly_rate", "open_repairs", health_score().alias("health_score"))
 
 
+def output_lost_to_faults(readings: DataFrame) -> DataFrame:
+    """Output that each asset lost on its fault days, against its own normal days of the month.
+
+    ``readings`` are current readings of listed assets. Both means come from one
+    aggregate. A month without normal days has nothing to compare with and
+    yields null; a negative loss means that fault days yielded more.
+    """
+    fault, output = is_anomalous(), F.col("output_kw")
+    months = readings.where(output.isNotNull()).groupBy("asset_id", month_of().alias("month")).agg(
+        F.count_if(fault).alias("fault_days"),
+        exact_mean(F.when(~fault, output)).alias("normal_output_kw"),
+        exact_mean(F.when(fault, output)).alias("fault_output_kw"),
+    )
+    lost = (F.col("normal_output_kw") - F.col("fault_output_kw")) * F.col("fault_days")
+    return months.where("fault_days > 0").withColumn("lost_output_kwh", lost)
+
+
+def failure_free_time(jobs: DataFrame, last_log_date: DataFrame) -> DataFrame:
+    """How long assets run after each kind of job until their next failure repair.
+
+    ``jobs`` are of listed assets, with canonical job types and their
+    ``asset_type``. The surviving share is the Kaplan-Meier estimate: spans that
+    no failure has ended yet count as at risk for as long as they were seen.
+    The first window holds an asset's days with jobs, the second the lengths
+    of a group's spans in days, so neither grows with the number of jobs.
+    """
+    starts = jobs.groupBy("asset_id", "asset_type", "date", "maintenance_type").agg(F.lit(1).alias("spans"))
+    day = F.unix_date("date")
+    later = Window.partitionBy("asset_id").orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    failed = F.min(F.when(is_failure_job(), F.col("date"))).over(later)
+    spans = starts.withColumn("failed", failed).withColumn("days", F.datediff(F.coalesce("failed", last_log_date.scalar()), "date"))
+    group = ["asset_type", "maintenance_type"]
+    lengths = spans.groupBy(*group, "days").agg(F.count("*").alias("spans"), F.count("failed").alias("failures"))
+    longest_first = Window.partitionBy(*group).orderBy(F.desc("days"))
+    lengths = lengths.withColumn("at_risk", F.sum("spans").over(longest_first)).where("failures > 0")
+    shortest_first = Window.partitionBy(*group).orderBy("days")
+    surviving = F.product(1 - F.col("failures") / F.col("at_risk")).over(shortest_first)
+    return lengths.select(*group, "days", "at_risk", "failures", surviving.alias("surviving_share"))
+
+
 # Reference SQL (DuckDB).
 _REPAIRS = """repairs AS (
     SELECT DISTINCT m.log_id, m.asset_id, m.date, m.resolved FROM maintenance_logs m JOIN assets a ON m.asset_id = a.asset_id
@@ -187,3 +228,36 @@ months AS (
 SELECT m.asset_id, m.month, e.gap AS efficiency_gap, m.anomaly_rate,
        (SELECT count(*) FROM repairs r WHERE r.asset_id = m.asset_id AND strftime(r.date, '%Y-%m') <= m.month AND NOT coalesce(r.resolved, false)) AS open_repairs
 FROM months m LEFT JOIN expected e USING (asset_id, month)"""
+
+OUTPUT_LOST_TO_FAULTS_SQL = f"""
+WITH {q.CURRENT_READINGS_CTE.strip()},
+days AS (
+    SELECT asset_id, month, output_kw, coalesce(vibration_mm > 2.5, false) OR coalesce(temperature_c > 70, false) AS fault
+    FROM listed_readings WHERE output_kw IS NOT NULL
+),
+months AS (
+    SELECT asset_id, month, count(*) FILTER (WHERE fault) AS fault_days,
+           {q.exact_mean('CASE WHEN NOT fault THEN output_kw END')} AS normal_output_kw,
+           {q.exact_mean('CASE WHEN fault THEN output_kw END')} AS fault_output_kw
+    FROM days GROUP BY ALL
+)
+SELECT *, (normal_output_kw - fault_output_kw) * fault_days AS lost_output_kwh FROM months WHERE fault_days > 0"""
+
+FAILURE_FREE_TIME_SQL = f"""
+WITH {q.UNIQUE_JOBS_CTE.strip()},
+starts AS (SELECT DISTINCT asset_id, asset_type, date, job_type AS maintenance_type FROM listed_jobs),
+ends AS (
+    SELECT s.*, (SELECT min(f.date) FROM starts f WHERE f.asset_id = s.asset_id AND f.date > s.date
+                 AND f.maintenance_type IN ('Emergency', 'Corrective')) AS failed
+    FROM starts s
+),
+spans AS (SELECT *, coalesce(failed, (SELECT max(date) FROM maintenance_logs)) - date AS days FROM ends),
+lengths AS (
+    SELECT asset_type, maintenance_type, CAST(days AS INT) AS days, count(*) AS failures FROM spans WHERE failed IS NOT NULL GROUP BY ALL
+),
+risks AS (
+    SELECT l.asset_type, l.maintenance_type, l.days, (SELECT count(*) FROM spans s WHERE s.asset_type = l.asset_type
+           AND s.maintenance_type IS NOT DISTINCT FROM l.maintenance_type AND s.days >= l.days) AS at_risk, failures
+    FROM lengths l
+)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY asset_type, maintenance_type ORDER BY days) AS surviving_share FROM risks"""

@@ -140,6 +140,39 @@ def open_maintenance_backlog(logs: DataFrame, assets: DataFrame, as_of: str = "2
     )
 
 
+def plan_open_repairs(logs: DataFrame, assets: DataFrame, as_of: str = "2023-12-31", crew_hours: float = 24.0) -> DataFrame:
+    """The order in which each region's crew does its open jobs, and when each can start.
+
+    Emergencies come first, then corrective jobs, then the rest; within these the
+    oldest job comes first. A job without a duration is planned with the mean of
+    its region. A region's queue may be long, so no task sorts it whole: sums per
+    region, urgency and day tell what lies ahead of a day, and only the
+    jobs of one such day are put in order by their ids.
+    """
+    jobs = _listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type", "duration_hours", "resolved"], ["region"])
+    kind = F.col("maintenance_type")
+    urgency = F.when(kind == "Emergency", 1).when(kind == "Corrective", 2).otherwise(3)
+    queue = jobs.where(is_open_job() & (F.col("date") <= F.to_date(F.lit(as_of)))).withColumn("urgency", urgency)
+    hours = F.col("duration_hours").cast(EXACT)
+    days = queue.groupBy("region", "urgency", "date").agg(
+        F.count("*").alias("jobs"), F.count("duration_hours").alias("timed"), F.coalesce(F.sum(hours), F.lit(0)).alias("hours")
+    )
+    region = Window.partitionBy("region")
+    ahead = region.orderBy("urgency", "date").rowsBetween(Window.unboundedPreceding, -1)
+    mean = F.try_divide(F.sum("hours").over(region).cast("double"), F.sum("timed").over(region).cast("double"))
+    days = days.withColumn("usual", F.coalesce(mean, F.lit(0.0)))
+    planned = F.col("hours").cast("double") + (F.col("jobs") - F.col("timed")) * F.col("usual")
+    before = lambda c: F.coalesce(F.sum(c).over(ahead), F.lit(0))
+    days = days.select("region", "urgency", "date", "usual", before("jobs").alias("jobs_before"), before(planned.cast(EXACT)).alias("hours_before"))
+    rows = queue.join(days, ["region", "urgency", "date"]).withColumn("planned_hours", F.coalesce("duration_hours", "usual"))
+    same_day = Window.partitionBy("region", "urgency", "date").orderBy("log_id")
+    earlier = F.sum(F.col("planned_hours").cast(EXACT)).over(same_day.rowsBetween(Window.unboundedPreceding, -1))
+    hours_ahead = F.col("hours_before").cast("double") + F.coalesce(earlier, F.lit(0)).cast("double")
+    position = F.col("jobs_before") + F.row_number().over(same_day)
+    rows = rows.select("log_id", "asset_id", "region", position.alias("position"), "planned_hours", hours_ahead.alias("hours_ahead"))
+    return rows.withColumn("start_in_days", F.col("hours_ahead") / crew_hours)
+
+
 def maintenance_monthly_trend(logs: DataFrame, assets: DataFrame) -> DataFrame:
     """Jobs, hours, cost and open jobs per month and job type, months without readings included."""
     jobs = _listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type", "duration_hours", "cost_cad", "resolved"], ())
@@ -383,3 +416,17 @@ SELECT {q.canonical_job_type('j.maintenance_type')} AS maintenance_type, CAST(co
            SELECT 1 FROM jobs k WHERE k.asset_id = j.asset_id AND k.date BETWEEN j.date + 1 AND j.date + 30))
        AS DOUBLE) / count(*) * 100''', 1)} AS repeat_rate_pct
 FROM jobs j GROUP BY 1"""
+
+PLAN_OPEN_REPAIRS_SQL = f"""
+WITH {q.UNIQUE_JOBS_CTE.strip()},
+queue AS (
+    SELECT *, CASE job_type WHEN 'Emergency' THEN 1 WHEN 'Corrective' THEN 2 ELSE 3 END AS urgency,
+           coalesce(duration_hours, avg(duration_hours) OVER (PARTITION BY region), 0) AS planned_hours
+    FROM listed_jobs WHERE NOT coalesce(resolved, false) AND date <= DATE '2023-12-31'
+),
+placed AS (
+    SELECT log_id, asset_id, region, row_number() OVER w AS position, planned_hours,
+           coalesce(sum(planned_hours) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS hours_ahead
+    FROM queue WINDOW w AS (PARTITION BY region ORDER BY urgency, date, log_id)
+)
+SELECT *, hours_ahead / 24 AS start_in_days FROM placed"""

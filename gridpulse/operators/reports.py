@@ -11,13 +11,15 @@ whatever its number of days) and skip nulls.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.measures import exact_mean, exact_sum, half_even, half_up
 from gridpulse.operators.ranking import rank_within
-from gridpulse.operators.rollups import EFFICIENCY_METRICS_CTE
+from gridpulse.operators.rollups import DAYS_PER_MONTH, EFFICIENCY_METRICS_CTE, HOURS_PER_DAY
 
 
 def fleet_summary(m: DataFrame) -> DataFrame:
@@ -197,6 +199,25 @@ def regional_monthly_trend(m: DataFrame) -> DataFrame:
     )
 
 
+def regional_capacity_factor_trend(m: DataFrame) -> DataFrame:
+    """Capacity factor per month and region, weighted by capacity and unweighted.
+
+    Assets without a rated capacity have no capacity factor and count in
+    neither. The unweighted mean is the one that the other reports use; large
+    assets move only the weighted one by their size.
+    """
+    rated = lambda c: F.when(F.col("capacity_kw") != 0, F.col(c))
+    hours = HOURS_PER_DAY * DAYS_PER_MONTH
+    sums = m.groupBy("month", "region").agg(
+        F.coalesce(exact_sum(rated("capacity_kw")), F.lit(0.0)).alias("capacity_kw"),
+        exact_sum(rated("total_output_kwh")).alias("output"),
+        exact_mean(rated("capacity_factor_pct")).alias("mean_capacity_factor_pct"),
+    )
+    weighted = F.try_divide("output", F.col("capacity_kw") * hours) * 100
+    columns = ["month", "region", "capacity_kw", weighted.alias("weighted_capacity_factor_pct"), "mean_capacity_factor_pct"]
+    return sums.select(*columns).orderBy("month", "region")
+
+
 def fleet_trend_cube(m: DataFrame) -> DataFrame:
     """Output and efficiency over every combination of month, type and region.
 
@@ -297,12 +318,20 @@ def consecutive_low_months(m: DataFrame, limit: float = 0.75, min_months: int =
 
 
 def sampled_fleet_summary(m: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
-    """Fleet KPIs estimated from a Bernoulli sample of asset-months.
+    """Fleet KPIs estimated from an evenly spread random sample of asset-months.
 
-    Each row enters independently with probability ``fraction``; sums are
-    scaled up by ``1 / fraction``.
+    Every row enters with probability ``fraction``; sums are scaled up by
+    ``1 / fraction``. Few asset-months hold most of the cost, so independent draws
+    would often miss the totals by over 5%. Instead the rows are sorted by size
+    of cost and output, and each part of the sorted rows is sampled at equal steps from a
+    random start. Rows of every size then enter in their true share.
     """
-    s = m.sample(withReplacement=False, fraction=fraction, seed=seed)
+    seed = random.getrandbits(31) if seed is None else seed
+    by_size = m.orderBy(F.floor(F.log2(1 + F.abs("total_maintenance_cost"))), "total_output_kwh", "asset_id", "month")
+    start = F.pmod(F.xxhash64(F.lit(seed), F.spark_partition_id()), F.lit(1 << 30)) / (1 << 30)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # counts from 0 in each partition
+    steps = by_size.withColumn("start", start).withColumn("place", place)
+    s = steps.where(F.floor((F.col("place") + 1) * fraction + F.col("start")) > F.floor(F.col("place") * fraction + F.col("start")))
     return s.agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum("total_output_kwh"), F.lit(0.0)) / 1000 / fraction).alias("total_output_mwh"),
@@ -464,3 +493,13 @@ runs AS (
     SELECT *, month_index - row_number() OVER (PARTITION BY asset_id ORDER BY month_index) AS run_key FROM low
 )""",
 )
+
+REGIONAL_CAPACITY_FACTOR_TREND_SQL = _with_metrics("""
+SELECT g.month, g.region, coalesce(s.capacity_kw, 0) AS capacity_kw, s.output / (s.capacity_kw * 720) * 100 AS weighted_capacity_factor_pct,
+       s.mean_capacity_factor_pct
+FROM (SELECT DISTINCT month, region FROM efficiency_metrics) g LEFT JOIN sums s USING (month, region)""", f"""
+sums AS (
+    SELECT month, region, {q.exact_sum('capacity_kw')} AS capacity_kw, {q.exact_sum('total_output_kwh')} AS output,
+           {q.exact_mean('capacity_factor_pct')} AS mean_capacity_factor_pct
+    FROM efficiency_metrics WHERE capacity_kw <> 0 GROUP BY ALL
+)""")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import reference_sql as q
 from gridpulse.functions.fleet import month_of
-from gridpulse.functions.measures import exact_mean
+from gridpulse.functions.measures import exact_mean, half_up
 
 # Amplitudes and phase days of the seasonal curves, and the clip range.
 WIND_AMPLITUDE, WIND_PHASE_DAY = 0.15, 30
@@ -77,6 +77,42 @@ def efficiency_vs_expected(seasonal: DataFrame) -> DataFrame:
     )
 
 
+def efficiency_change_drivers(expected: DataFrame, assets: DataFrame) -> DataFrame:
+    """What changed each asset type's mean efficiency from one calendar month to the next.
+
+    ``expected`` is the result of :func:`efficiency_vs_expected`. The change is
+    split into assets that joined, assets that left, the season, and assets that
+    ran better or worse than their season. The four effects add up to it; they
+    are null where no asset reports in both months.
+
+    Every asset-month stands once for its own month and once for the next, so a
+    single grouping brings both months of an asset together.
+    """
+    known = expected.where("actual_efficiency is not null")
+    following = F.date_format(F.add_months(F.to_date("month", "yyyy-MM"), 1), "yyyy-MM")
+    roles = F.explode(F.array(F.struct(F.col("month"), F.lit(True).alias("own")), F.struct(following.alias("month"), F.lit(False).alias("own"))))
+    seen = known.select("asset_id", "actual_efficiency", "expected_efficiency", roles.alias("role"))
+    pick = lambda column, own: F.max(F.when(F.col("role.own") == own, F.col(column)))
+    pairs = seen.groupBy("asset_id", F.col("role.month").alias("month")).agg(
+        pick("actual_efficiency", True).alias("now"), pick("actual_efficiency", False).alias("before"),
+        pick("expected_efficiency", True).alias("now_expected"), pick("expected_efficiency", False).alias("before_expected"),
+    )
+    stays = F.col("now").isNotNull() & F.col("before").isNotNull()
+    means = pairs.join(assets.select("asset_id", "asset_type"), "asset_id").groupBy("asset_type", "month").agg(
+        F.count_if(stays).alias("continuing_assets"), exact_mean("now").alias("now"), exact_mean("before").alias("before"),
+        *[exact_mean(F.when(stays, F.col(c))).alias(f"stay_{c}") for c in ("now", "before", "now_expected", "before_expected")],
+    )
+    season = F.col("stay_now_expected") - F.col("stay_before_expected")
+    return means.where("now is not null and before is not null").select(
+        "asset_type", "month", "continuing_assets",
+        half_up(F.col("now") - F.col("before"), 8).alias("change"),
+        half_up(F.col("now") - F.col("stay_now"), 8).alias("joined_effect"),
+        half_up(F.col("stay_before") - F.col("before"), 8).alias("left_effect"),
+        half_up(season, 8).alias("season_effect"),
+        half_up(F.col("stay_now") - F.col("stay_before") - season, 8).alias("own_effect"),
+    )
+
+
 # Reference SQL (DuckDB).
 SEASONAL_EFFICIENCY_SQL = f"""
 WITH {q.CURRENT_READINGS_CTE.strip()},
@@ -100,3 +136,19 @@ SELECT asset_id, strftime(date, '%Y-%m') AS month, {q.exact_mean('efficiency')}
        {q.exact_mean('expected_efficiency')} AS expected_efficiency,
        {q.exact_mean('efficiency')} - {q.exact_mean('expected_efficiency')} AS gap
 FROM s GROUP BY 1, 2"""
+
+EFFICIENCY_CHANGE_DRIVERS_SQL = f"""
+WITH e AS (
+    SELECT a.asset_type, v.asset_id, CAST(v.month || '-01' AS DATE) AS start, v.actual_efficiency AS actual, v.expected_efficiency AS expected
+    FROM ({EFFICIENCY_VS_EXPECTED_SQL}) v JOIN assets a ON v.asset_id = a.asset_id WHERE v.actual_efficiency IS NOT NULL
+),
+every AS (SELECT asset_type, start, avg(actual) AS actual FROM e GROUP BY ALL),
+stay AS (
+    SELECT n.asset_type, n.start, count(*) AS assets, avg(n.actual) AS actual, avg(p.actual) AS previous, avg(n.expected) - avg(p.expected) AS season
+    FROM e n JOIN e p ON n.asset_id = p.asset_id AND n.start = p.start + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT n.asset_type, strftime(n.start, '%Y-%m') AS month, coalesce(s.assets, 0) AS continuing_assets, round(n.actual - p.actual, 8) AS change,
+       round(n.actual - s.actual, 8) AS joined_effect, round(s.previous - p.actual, 8) AS left_effect, round(s.season, 8) AS season_effect,
+       round(s.actual - s.previous - s.season, 8) AS own_effect
+FROM every n JOIN every p ON n.asset_type = p.asset_type AND n.start = p.start + INTERVAL 1 MONTH
+LEFT JOIN stay s ON n.asset_type = s.asset_type AND n.start = s.start"""

@@ -119,6 +119,10 @@ def fleet_trend_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.fleet_trend_cube(metrics(spark, tables_dir))
 
 
+def regional_capacity_factor_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.regional_capacity_factor_trend(metrics(spark, tables_dir))
+
+
 def install_cohort_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.install_cohort_efficiency(metrics(spark, tables_dir), read_table(spark, tables_dir, "assets"))
 
@@ -167,6 +171,12 @@ def open_maintenance_backlog(spark: SparkSession, tables_dir: str, as_of: str =
     )
 
 
+def plan_open_repairs(spark: SparkSession, tables_dir: str, as_of: str = "2023-12-31", crew_hours: float = 24.0) -> DataFrame:
+    return mt.plan_open_repairs(
+        read_table(spark, tables_dir, "maintenance_logs"), read_table(spark, tables_dir, "assets"), as_of, crew_hours
+    )
+
+
 def maintenance_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.maintenance_monthly_trend(read_table(spark, tables_dir, "maintenance_logs"), read_table(spark, tables_dir, "assets"))
 
@@ -321,6 +331,10 @@ def efficiency_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.efficiency_vs_expected(seasonal_efficiency(spark, tables_dir))
 
 
+def efficiency_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.efficiency_change_drivers(efficiency_vs_expected(spark, tables_dir), read_table(spark, tables_dir, "assets"))
+
+
 # -- approximate and robust statistics -------------------------------------------
 
 def approx_efficiency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -386,6 +400,18 @@ def fault_response_times(spark: SparkSession, tables_dir: str, days: int = 7) ->
     return fr.fault_response_times(fault_day_runs(spark, tables_dir), jobs, _last_log_date(logs), days)
 
 
+def output_lost_to_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fault days cost each asset in output."""
+    return fr.output_lost_to_faults(listed_current(spark, tables_dir, ["asset_id", "date", "output_kw", "temperature_c", "vibration_mm"]))
+
+
+def failure_free_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long assets run after each kind of job before they fail again."""
+    assets, _, logs = read_fleet(spark, tables_dir)
+    jobs = listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type"], ["asset_type"])
+    return fr.failure_free_time(jobs, _last_log_date(logs))
+
+
 def alert_limit_backtest(spark: SparkSession, tables_dir: str, vibration_limits=fr.VIBRATION_LIMITS,
                          temperature_limits=fr.TEMPERATURE_LIMITS, days: int = 7) -> DataFrame:
     """How well each pair of alert limits would have warned of the repairs of the log."""

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from gridpulse.operators import costs, failures, maintenance, notes
+from gridpulse.operators import costs, failures, maintenance, notes, reports, seasonality
 from gridpulse.plans import batch
 
 from fleet_checks import assert_close_rows, duckdb_over, tables_dir
@@ -16,6 +16,11 @@ CASES = {
     "fault_response_times": (batch.fault_response_times, failures.FAULT_RESPONSE_TIMES_SQL),
     "alert_limit_backtest": (batch.alert_limit_backtest, failures.ALERT_LIMIT_BACKTEST_SQL),
     "technician_resolution_rate": (batch.technician_resolution_rate, maintenance.TECHNICIAN_RESOLUTION_RATE_SQL),
+    "output_lost_to_faults": (batch.output_lost_to_faults, failures.OUTPUT_LOST_TO_FAULTS_SQL),
+    "failure_free_time": (batch.failure_free_time, failures.FAILURE_FREE_TIME_SQL),
+    "plan_open_repairs": (batch.plan_open_repairs, maintenance.PLAN_OPEN_REPAIRS_SQL),
+    "efficiency_change_drivers": (batch.efficiency_change_drivers, seasonality.EFFICIENCY_CHANGE_DRIVERS_SQL),
+    "regional_capacity_factor_trend": (batch.regional_capacity_factor_trend, reports.REGIONAL_CAPACITY_FACTOR_TREND_SQL),
     "health values": (lambda spark, tables: batch.asset_health_score(spark, tables).drop("health_score"), failures.HEALTH_VALUES_SQL),
 }
 
@@ -86,3 +91,20 @@ def test_causes_follow_the_notes(spark):
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 4
     assert "bearing" in causes["J0"].cause_words
     assert notes.failure_causes(jobs.limit(3)).where("cause is null").count() == 3
+
+
+def test_sampled_summary_stays_close_for_every_seed(spark, scratch_dir):
+    batch.metrics(spark, tables_dir("sf0.1")).write.parquet(f"{scratch_dir}/metrics")
+    m = spark.read.parquet(f"{scratch_dir}/metrics")
+    whole = np.array(reports.sampled_fleet_summary(m, 1.0).first())
+    assert whole[0] == m.count() >= 10_000
+    samples = np.array([reports.sampled_fleet_summary(m, 0.1, seed).first() for seed in range(40)])
+    assert (abs(samples[:, 0] - whole[0] / 10) <= 8).all() and len(set(samples[:, 1])) > 5
+    errors = abs(samples[:, 1:] / whole[1:] - 1).max(axis=0)
+    assert (errors < 0.05).all(), errors
+
+
+def test_effects_add_up_to_the_change(spark):
+    rows = batch.efficiency_change_drivers(spark, tables_dir("sf0.01")).where("continuing_assets > 0").toPandas()
+    effects = rows[["joined_effect", "left_effect", "season_effect", "own_effect"]].sum(axis=1)
+    assert len(rows) > 20 and abs(effects - rows.change).max() < 1e-7
