@@ -76,3 +76,10 @@ def stream_late_reading_watermark(spark: SparkSession, tables_dir: str, out_dir:
     return jobs.stream_late_reading_watermark(
         spark, tables_dir, _out(spark, out_dir, "stream_watermark"), pattern=READINGS_FILE
     )
+
+
+def stream_unattended_faults(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.stream_unattended_faults(
+        spark, tables_dir, tables_dir, read_table(spark, tables_dir, "assets"), _out(spark, out_dir, "stream_faults"),
+        READINGS_FILE, JOBS_FILE,
+    )

@@ -49,7 +49,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: str | Sequence[s
 
 
 def touched_rows(spark: SparkSession, path: str, touched: DataFrame, partition_cols: str | Sequence[str],
-                 schema: StructType) -> DataFrame:
+                 schema: StructType | str) -> DataFrame:
     """Stored rows of the partitions that ``touched`` has rows for.
 
     The distinct partition values, at most as many as the table has partitions,
@@ -95,8 +95,10 @@ def _upsert(updates: DataFrame, path: str, keys: Sequence[str], parts: list[str]
     write_partitioned(carried.unionByName(updates), path, parts)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a partitioned table. With its declared schema, it can also be read while it has no rows."""
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a partitioned table. With its declared schema, it can also be read while it has no rows or is not written yet."""
+    if schema and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 

@@ -25,8 +25,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from gridpulse.functions.fleet import anomaly_filter, canonical_job_type, day_end, month_of, risk_level
+from gridpulse.functions.fleet import (
+    anomaly_filter,
+    canonical_job_type,
+    day_end,
+    is_failure_job,
+    is_high_risk,
+    month_of,
+    risk_level,
+)
 from gridpulse.functions.measures import exact_sum
+from gridpulse.functions.reference_sql import CURRENT_READINGS_CTE
 from gridpulse.operators.cleaning import READING_COLUMNS, current_readings, listed, unlisted
 from gridpulse.operators.rollups import metrics_from_current
 from gridpulse.schemas import SENSOR_READINGS
@@ -57,6 +66,9 @@ STORED_READINGS = StructType(
     [SENSOR_READINGS[c] for c in READING_VALUE_COLUMNS] + [StructField(PART, StringType()), StructField(BUCKET, IntegerType())]
 )
 
+FAULT_DAYS = f"asset_id string, days array<date>, {PART} string, {BUCKET} int"
+LAST_REPAIRS = f"asset_id string, repair_date date, {BUCKET} int"
+
 
 def merge_latest_readings(updates: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
                           extra: dict[str, F.Column] | None = None, every_version: bool = False) -> None:
@@ -295,6 +307,54 @@ def stream_maintenance_cost_totals(spark: SparkSession, source_dir: str, out_dir
     return spark.read.parquet(path).select(*COST_TOTAL_COLUMNS)
 
 
+def maintain_last_repairs(spark: SparkSession, stream: DataFrame, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Keep the latest failure repair of each asset in ``out_dir/last_repairs``.
+
+    The latest date is the same in whatever order, and however often, the jobs arrive.
+    """
+    path = f"{out_dir}/last_repairs"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = lambda rows: rows.groupBy("asset_id", BUCKET).agg(F.max("repair_date").alias("repair_date"))
+        repairs = batch.where(is_failure_job() & F.col("asset_id").isNotNull()).withColumn(BUCKET, asset_bucket(buckets))
+        repairs = latest(repairs.select("asset_id", BUCKET, F.col("date").alias("repair_date")))
+        if table_exists(spark, path):
+            repairs = latest(touched_rows(spark, path, repairs, BUCKET, LAST_REPAIRS).unionByName(repairs))
+        write_partitioned(repairs, path, BUCKET)
+
+    run_available(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoints/last_repairs")
+
+
+def stream_unattended_faults(spark: SparkSession, readings_dir: str, jobs_dir: str, assets: DataFrame, out_dir: str,
+                             readings_pattern: str = "*.parquet", jobs_pattern: str = "*.parquet",
+                             max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Alarm board: assets with high-risk faults that no failure repair has followed yet.
+
+    Each call takes in what has arrived on both feeds and renews the board in
+    ``out_dir/unattended_faults``. Behind it stand the fault days of each asset and
+    month, renewed wherever readings change, and each asset's latest repair. A
+    corrected reading so withdraws its fault, and a repair clears the faults up to
+    its date, whichever of them arrives first. The board is made from these small
+    tables alone and written whole, so assets with nothing unattended leave it.
+    """
+
+    def fault_days(rows: DataFrame) -> DataFrame:
+        # An asset-month without faults keeps a row with no days, which replaces earlier ones.
+        return rows.groupBy("asset_id", PART, BUCKET).agg(F.collect_set(F.when(is_high_risk(), F.col("date"))).alias("days"))
+
+    readings = reading_stream(spark, readings_dir, readings_pattern, max_files_per_trigger)
+    maintain_current_readings(spark, readings, assets, out_dir, {"fault_days": fault_days}, buckets)
+    maintain_last_repairs(spark, job_stream(spark, jobs_dir, jobs_pattern, max_files_per_trigger), out_dir, buckets)
+    faults = read_partitioned(spark, f"{out_dir}/fault_days", FAULT_DAYS).select("asset_id", F.explode("days").alias("date"))
+    repairs = read_partitioned(spark, f"{out_dir}/last_repairs", LAST_REPAIRS).select("asset_id", "repair_date")
+    unattended = faults.join(repairs, "asset_id", "left").where("repair_date is null or date > repair_date")
+    board = unattended.groupBy("asset_id").agg(
+        F.count("*").alias("unattended_faults"), F.min("date").alias("first_fault_date"), F.max("date").alias("last_fault_date")
+    )
+    board.write.mode("overwrite").parquet(f"{out_dir}/unattended_faults")
+    return spark.read.schema(board.schema).parquet(f"{out_dir}/unattended_faults")
+
+
 LATE_AFTER_HOURS = 48
 
 
@@ -426,3 +486,12 @@ FROM sensor_readings GROUP BY 1"""
 STREAM_ASSET_LAST_SEEN_SQL = """
 SELECT asset_id, max(reported_at) AS last_reported_at, max(date) AS latest_date, CAST(count(*) AS BIGINT) AS deliveries
 FROM sensor_readings GROUP BY asset_id"""
+
+STREAM_UNATTENDED_FAULTS_SQL = f"""
+WITH {CURRENT_READINGS_CTE.strip()}
+SELECT r.asset_id, count(*) AS unattended_faults, min(r.date) AS first_fault_date, max(r.date) AS last_fault_date
+FROM listed_readings r
+WHERE r.vibration_mm > 2.5 AND r.temperature_c > 70 AND NOT EXISTS (
+    SELECT 1 FROM maintenance_logs m WHERE m.asset_id = r.asset_id AND m.date >= r.date
+    AND lower(trim(m.maintenance_type)) IN ('emergency', 'corrective'))
+GROUP BY r.asset_id"""

@@ -156,3 +156,45 @@ def test_late_deliveries_are_set_aside(spark, scratch_dir):
             ("01", 1, 6.0, True), ("08", 1, 9.0, False), ("09", 1, 7.0, False),
         ]
         assert [r.reading_id for r in spark.read.parquet(f"{scratch_dir}/{name}/late_deliveries").collect()] == ["B-1"]
+
+
+def test_alarm_board_follows_both_feeds(spark, feed, scratch_dir):
+    assets = read_table(spark, feed["dir"], "assets")
+    readings, repairs = f"{scratch_dir}/readings", f"{scratch_dir}/jobs"
+    landings = zip(_land(feed["readings"], readings, replay=True), _land(feed["jobs"][::-1], repairs, replay=True))
+    for _ in landings:
+        board = jobs.stream_unattended_faults(spark, readings, repairs, assets, f"{scratch_dir}/board", buckets=1)
+    assert_same_rows(board, feed["con"], jobs.STREAM_UNATTENDED_FAULTS_SQL)
+
+
+def test_alarms_are_withdrawn_and_cleared(spark, scratch_dir):
+    # Made-up deliveries: asset A has two faults, asset B one that a later version corrects.
+    def land(name, frame):
+        frame.coalesce(1).write.parquet(f"{scratch_dir}/{name}")
+
+    def reading(asset, day, vibration, hour):
+        return (f"{asset}-{day}", asset, f"2023-05-{day}", vibration, f"2023-05-{day} {hour}:00:00")
+
+    def readings(*rows):
+        frame = spark.createDataFrame(list(rows), "reading_id string, asset_id string, date string, vibration_mm double, reported_at string")
+        return frame.selectExpr("reading_id", "asset_id", "cast(date as date) date", "1D output_kw", "1D efficiency", "80D temperature_c",
+                                "vibration_mm", "1D uptime_hours", "cast(reported_at as timestamp) reported_at", "'' month")
+
+    def repair(log_id, asset, day, kind):
+        return spark.sql(f"SELECT '{log_id}' log_id, '{asset}' asset_id, DATE '2023-05-{day}' date, '{kind}' maintenance_type, false resolved")
+
+    assets = spark.createDataFrame([("A",), ("B",)], "asset_id string")
+
+    def board():
+        rows = jobs.stream_unattended_faults(spark, f"{scratch_dir}/r/*", f"{scratch_dir}/j/*", assets, f"{scratch_dir}/out", buckets=2)
+        return {r.asset_id: (r.unattended_faults, r.first_fault_date.day, r.last_fault_date.day) for r in rows.collect()}
+
+    land("r/1", readings(reading("A", "10", 3.0, "20"), reading("A", "12", 3.0, "20"), reading("B", "10", 3.0, "20")))
+    land("j/1", repair("J1", "A", "12", "Inspection"))
+    assert board() == {"A": (2, 10, 12), "B": (1, 10, 10)}
+    land("r/2", readings(reading("B", "10", 1.0, "22")))
+    land("j/2", repair("J2", "A", "10", " EMERGENCY"))
+    assert board() == {"A": (1, 12, 12)}
+    land("r/3", readings(reading("B", "10", 3.0, "21")))
+    land("j/3", repair("J3", "A", "13", "corrective"))
+    assert board() == {} == board()
