@@ -137,7 +137,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, parts: int = 2) -
         index.append(fingerprints.select(part.alias("value"), value.alias("b")))
         probes.append(fingerprints.select(part.alias("part"), value.alias("a"), flip.alias("flip")).select(F.col("part").bitwiseXOR(F.col("flip")).alias("value"), "a"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    found = _union(probes).join(_union(index), "value").where(near & (F.col("a") != F.col("b")))
+    # A shuffle join, since Spark's size estimate misses the many probes of each fingerprint and would broadcast them.
+    found = _union(probes).hint("merge").join(_union(index), "value").where(near & (F.col("a") != F.col("b")))
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
