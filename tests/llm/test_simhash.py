@@ -6,6 +6,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from gridpulse.llm import simhash
 from gridpulse.llm.components import connected_components
@@ -80,3 +81,8 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_probes_are_never_broadcast(spark):
+    nodes = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    assert "Broadcast" not in simhash.near_links(nodes)._jdf.queryExecution().toString()
