@@ -385,22 +385,17 @@ def repair_effectiveness(logs: DataFrame, assets: DataFrame, within_days: int =
 
     Failure repairs are emergency and corrective jobs of listed assets (one
     per ``log_id``). A repair is followed up when the same asset has a failure
-    repair on one of the next ``within_days`` days. Each failure day is
-    expanded backwards over its window and equi-joined on (asset_id, date),
-    so no pair of jobs is enumerated.
+    repair on one of the next ``within_days`` days. Repairs are first counted by
+    day, so the look ahead passes over few rows and enumerates no pairs of jobs.
     """
     jobs = _listed_jobs(logs, assets, ["log_id", "asset_id", "date", "maintenance_type"], ())
     failures = jobs.where(is_failure_job("maintenance_type"))
-    followed = (
-        failures.select("asset_id", "date").distinct()
-        .select("asset_id", F.explode(F.sequence(F.date_sub("date", within_days), F.date_sub("date", 1))).alias("date"))
-        .distinct()
-        .withColumn("followed_up", F.lit(True))
-    )
-    marked = failures.join(followed, ["asset_id", "date"], "left")
+    days = failures.groupBy("asset_id", "date", "maintenance_type").agg(F.count(F.lit(1)).alias("n"))
+    ahead = Window.partitionBy("asset_id").orderBy(F.unix_date("date")).rangeBetween(1, within_days)
+    marked = days.withColumn("followed_up", F.min("date").over(ahead).isNotNull())
     return marked.groupBy("maintenance_type").agg(
-        F.count(F.lit(1)).alias("repairs"),
-        F.count_if(F.coalesce("followed_up", F.lit(False))).alias("followed_within_window"),
+        F.sum("n").alias("repairs"),
+        F.sum(F.when(F.col("followed_up"), F.col("n")).otherwise(0)).alias("followed_within_window"),
     ).withColumn("repeat_rate_pct", half_up(F.col("followed_within_window") / F.col("repairs") * 100, 1))
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gridpulse.operators import models
+from gridpulse.operators import maintenance, models
 
 ASSETS = "asset_id string"
 JOBS = "log_id string, asset_id string, date date, maintenance_type string"
@@ -20,6 +20,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_repairs_are_followed_up_within_the_window(spark):
+    days = [0, 0, 30, 61, None]  # the second follows the first two, the third comes a day too late
+    jobs = spark.createDataFrame([(str(i), "A", None if d is None else day(d), "Emergency") for i, d in enumerate(days)], JOBS)
+    result = maintenance.repair_effectiveness(jobs, spark.createDataFrame([("A",)], ASSETS))
+    assert [tuple(r) for r in result.collect()] == [("Emergency", 5, 2, 40.0)]
+    assert "Generate" not in plan_of(result)
+
+
 def test_examples_see_repairs_before_and_after(spark):
     columns = "asset_id string, date date, asset_type string, capacity_kw double, efficiency double, temperature_c double, vibration_mm double, uptime_hours double"
     readings = spark.createDataFrame([("A", day(n), "Substation", 1.0, 0.9, 20.0, 0.1, 24.0) for n in range(120)], columns)
