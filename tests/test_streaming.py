@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.feed import DAILY_FLEET_OUTPUT_SQL
 from gridpulse.operators.maintenance import MAINTENANCE_COST_BY_EVENT_TYPE_SQL
+from gridpulse.plans import streams
 from gridpulse.plans.storage import BUILD_EFFICIENCY_METRICS_SQL, INGEST_SENSOR_READINGS_SQL
 from gridpulse.sources.tables import read_table
 from gridpulse.streaming import jobs
 
-from fleet_checks import assert_same_rows, duckdb_over, tables_dir
+from fleet_checks import assert_same_rows, duckdb_over, rows_of, tables_dir
 
 PIECES = 5
 
@@ -198,3 +199,18 @@ def test_alarms_are_withdrawn_and_cleared(spark, scratch_dir):
     land("r/3", readings(reading("B", "10", 3.0, "21")))
     land("j/3", repair("J3", "A", "13", "corrective"))
     assert board() == {} == board()
+
+
+STREAMED_TABLES = (
+    streams.stream_ingest_sensor_readings,
+    streams.stream_asset_last_seen,
+)
+
+
+def test_tables_kept_as_folders_are_streamed_whole(spark, scratch_dir):
+    source = tables_dir("sf0.001")
+    for name in ("assets", "sensor_readings", "maintenance_logs"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in STREAMED_TABLES:
+        rows = rows_of(job(spark, scratch_dir).collect())
+        assert rows and rows == rows_of(job(spark, source).collect())
