@@ -204,6 +204,7 @@ def test_alarms_are_withdrawn_and_cleared(spark, scratch_dir):
 STREAMED_TABLES = (
     streams.stream_ingest_sensor_readings,
     streams.stream_asset_last_seen,
+    streams.stream_daily_fleet_output,
 )
 
 
