@@ -205,6 +205,7 @@ STREAMED_TABLES = (
     streams.stream_ingest_sensor_readings,
     streams.stream_asset_last_seen,
     streams.stream_daily_fleet_output,
+    streams.stream_efficiency_metrics,
 )
 
 
