@@ -206,6 +206,7 @@ STREAMED_TABLES = (
     streams.stream_asset_last_seen,
     streams.stream_daily_fleet_output,
     streams.stream_efficiency_metrics,
+    streams.stream_hourly_delivery_counts,
 )
 
 
