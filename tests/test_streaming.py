@@ -207,6 +207,7 @@ STREAMED_TABLES = (
     streams.stream_daily_fleet_output,
     streams.stream_efficiency_metrics,
     streams.stream_hourly_delivery_counts,
+    streams.stream_late_reading_watermark,
 )
 
 
