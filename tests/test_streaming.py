@@ -208,6 +208,7 @@ STREAMED_TABLES = (
     streams.stream_efficiency_metrics,
     streams.stream_hourly_delivery_counts,
     streams.stream_late_reading_watermark,
+    streams.stream_maintenance_cost_totals,
 )
 
 
