@@ -209,6 +209,7 @@ STREAMED_TABLES = (
     streams.stream_hourly_delivery_counts,
     streams.stream_late_reading_watermark,
     streams.stream_maintenance_cost_totals,
+    streams.stream_sensor_anomaly_alerts,
 )
 
 
