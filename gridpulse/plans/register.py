@@ -13,6 +13,11 @@ from gridpulse.operators.rollups import EFFICIENCY_METRICS_CTE, metrics_from_cur
 from gridpulse.session import run_dir
 
 
+def stored_name(spark: SparkSession, name: str) -> str:
+    """The full name of a stored table, which a view of the session can't hide."""
+    return f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def replace_version(df: DataFrame, name: str) -> DataFrame:
     """Write a new version of a stored table beside the old one, then give it the table's name.
 
@@ -20,11 +25,11 @@ def replace_version(df: DataFrame, name: str) -> DataFrame:
     sees the old version whole, so a job that fails before it leaves the table as it was.
     """
     spark = df.sparkSession
-    path = run_dir(spark, f"version-{name}")
+    path, table = run_dir(spark, f"version-{name}"), stored_name(spark, name)
     df.write.parquet(path)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def release(spark: SparkSession, name: str, key: str, changes: DataFrame) -> None:
@@ -33,10 +38,10 @@ def release(spark: SparkSession, name: str, key: str, changes: DataFrame) -> Non
     Rows that are in the clean table already, from a run that stopped halfway,
     are not added again. They leave the quarantine only once they are stored.
     """
-    held, clean = spark.table(f"{name}_quarantine"), spark.table(name)
+    held, clean = (spark.table(stored_name(spark, n)) for n in (f"{name}_quarantine", name))
     arrived = listed(clean.select("asset_id", key), changes).select(key)
     released = listed(held, changes).join(arrived, key, "left_anti").select(*clean.columns)
-    released.write.mode("append").format("parquet").saveAsTable(name)
+    released.write.mode("append").format("parquet").saveAsTable(stored_name(spark, name))
     replace_version(unlisted(held, changes), f"{name}_quarantine")
 
 
@@ -50,12 +55,12 @@ def apply_register_changes(spark: SparkSession, changes: DataFrame) -> DataFrame
     values. Applying the same changes again, also after a failure at any step,
     ends with the same tables.
     """
-    assets = spark.table("assets")
+    assets = spark.table(stored_name(spark, "assets"))
     assets = replace_version(unlisted(assets, changes).unionByName(changes.select(*assets.columns)), "assets")
     release(spark, "sensor_readings", "reading_id", changes)
     release(spark, "maintenance_logs", "log_id", changes)
-    readings, logs = (listed(spark.table(name), changes) for name in ("sensor_readings", "maintenance_logs"))
-    metrics = spark.table("efficiency_metrics")
+    readings, logs = (listed(spark.table(stored_name(spark, name)), changes) for name in ("sensor_readings", "maintenance_logs"))
+    metrics = spark.table(stored_name(spark, "efficiency_metrics"))
     renewed = metrics_from_current(readings, logs, listed(assets, changes))
     return replace_version(unlisted(metrics, changes).unionByName(renewed), "efficiency_metrics")
 

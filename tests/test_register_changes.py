@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gridpulse.plans import register, storage
+from gridpulse.plans import catalog, register, storage
 from gridpulse.sources.tables import read_fleet
 
 from fleet_checks import assert_same_rows, duckdb_over, rows_of, tables_dir
@@ -59,3 +59,16 @@ def test_a_run_that_stopped_halfway_is_completed(spark, scratch_dir):
     held.select(*spark.table("sensor_readings").columns).write.mode("append").format("parquet").saveAsTable("sensor_readings")
     register.apply_register_changes(spark, changes)
     assert spark.table("sensor_readings").count() == total
+
+
+def test_views_named_like_the_stored_tables_are_no_obstacle(spark, scratch_dir):
+    directory = tables_dir("sf0.001")
+    catalog.register_views(spark, directory)
+    storage.store_fleet_tables_job(spark, directory, scratch_dir)
+    assert not {t.name for t in spark.catalog.listTables() if t.isTemporary} & {"assets", "efficiency_metrics"}
+    change = spark.table("assets").where("asset_id = 'WTG-001'").withColumn("capacity_kw", F.lit(1234.5))
+    catalog.register_views(spark, directory)
+    metrics = register.apply_register_changes(spark, change)
+    assert {r[0] for r in metrics.where("asset_id = 'WTG-001'").select("capacity_kw").collect()} == {1234.5}
+    for name in catalog.VIEW_NAMES:
+        spark.catalog.dropTempView(name)
