@@ -5,8 +5,8 @@
 * distinct reporting assets come from an HLL sketch (``hll_sketch_agg``);
 * heavy hitters come from Misra-Gries summaries built per partition with
   bounded memory and merged by a grouped sum;
-* the sigma-clipped mean iterates per asset-month inside ``applyInPandas``,
-  where each group holds at most one current reading per day.
+* the sigma-clipped mean takes each asset-month as one row with a list of its
+  values, at most one a day, and iterates over many such rows at once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -113,33 +114,35 @@ CLIPPED_SCHEMA = StructType(
 )
 
 
-def _clip_group(sigmas: float):
-    """The per-group function run by ``applyInPandas``.
+def _clip_groups(sigmas: float):
+    """Clip the lists of values of all rows of a batch together.
 
-    It is self-contained (numpy and pandas only), so Python workers need no
-    access to this package to run it.
+    The returned function is self-contained (numpy and pyarrow only), so Python
+    workers need no access to this package to run it.
     """
 
-    def clip(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf["efficiency"].to_numpy(dtype="float64")
-        # Repeatedly drop values farther than ``sigmas`` population standard
-        # deviations from the mean, until a round drops nothing.
-        kept, rounds = values, 0
-        while kept.size:
-            keep = np.abs(kept - kept.mean()) <= sigmas * kept.std()
-            if keep.all():
-                break
-            kept, rounds = kept[keep], rounds + 1
-        return pd.DataFrame(
-            {
-                "asset_id": [pdf["asset_id"].iloc[0]],
-                "month": [pdf["month"].iloc[0]],
-                "readings": [values.size],
-                "kept": [kept.size],
-                "rounds": [rounds],
-                "clipped_mean": [float(kept.mean()) if kept.size else None],
-            }
-        )
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, n = batch.column("values"), batch.num_rows
+            readings = lists.value_lengths().to_numpy(zero_copy_only=False).astype("int64")
+            kept, group = lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(n), readings)
+            rounds = np.zeros(n, dtype="int64")
+            # Repeatedly drop values farther than ``sigmas`` population standard
+            # deviations from their group's mean, until a round drops nothing.
+            with np.errstate(invalid="ignore", divide="ignore"):
+                while True:
+                    size = np.bincount(group, minlength=n)
+                    mean = np.bincount(group, kept, n) / size
+                    distance = np.abs(kept - mean[group])
+                    deviation = np.sqrt(np.bincount(group, distance**2, n) / size)
+                    keep = distance <= sigmas * deviation[group]
+                    if keep.all():
+                        break
+                    rounds[np.unique(group[~keep])] += 1
+                    kept, group = kept[keep], group[keep]
+            columns = [batch.column("asset_id"), batch.column("month"), pa.array(readings), pa.array(size.astype("int64"))]
+            columns += [pa.array(rounds), pa.array(mean, mask=size == 0)]
+            yield pa.RecordBatch.from_arrays(columns, ["asset_id", "month", "readings", "kept", "rounds", "clipped_mean"])
 
     return clip
 
@@ -153,4 +156,6 @@ def sigma_clipped_efficiency(current_listed: DataFrame, sigmas: float = 3.0) ->
     values = current_listed.where(F.col("efficiency").isNotNull()).select(
         "asset_id", month_of("date").alias("month"), "efficiency"
     )
-    return values.groupBy("asset_id", "month").applyInPandas(_clip_group(sigmas), CLIPPED_SCHEMA)
+    # In order, so that sums of doubles are the same in every run.
+    groups = values.groupBy("asset_id", "month").agg(F.sort_array(F.collect_list("efficiency")).alias("values"))
+    return groups.mapInArrow(_clip_groups(sigmas), CLIPPED_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -177,3 +178,14 @@ def test_distinct_sketch_exact_for_small_counts(spark):
         .collect()
     }
     assert got == exact
+
+
+def test_asset_months_are_clipped_side_by_side(spark):
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=n) for n in range(31)]
+    # Made-up months: a far value that hides a nearer one, and one without outliers.
+    values = {"A": [0.9] * 14 + [0.91] * 15 + [0.5, -40.0], "B": [0.8, 0.9, 0.7]}
+    rows = [(asset, day, value) for asset, column in values.items() for day, value in zip(days, column)]
+    clipped = ax.sigma_clipped_efficiency(spark.createDataFrame(rows, "asset_id string, date date, efficiency double"))
+    got = {r["asset_id"]: (r["readings"], r["kept"], r["rounds"], round(r["clipped_mean"], 9)) for r in clipped.collect()}
+    assert got == {"A": (31, 29, 2, round((0.9 * 14 + 0.91 * 15) / 29, 9)), "B": (3, 3, 0, 0.8)}
+    assert "InPandas" not in clipped._jdf.queryExecution().toString()  # a call for each month took most of the time
