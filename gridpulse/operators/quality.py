@@ -135,11 +135,14 @@ def exact_repeat_counts(tables: dict[str, DataFrame]) -> DataFrame:
     Grouping by every column (nulls compare equal in grouping) gives one row
     per set of identical rows with its size; summing those sizes gives the row
     count in the same pass.
+
+    Few rows repeat, so counting them before the shuffle would only fill memory:
+    a task would hold all rows of its part of a file. The rows are dealt out first.
     """
     frames = []
     for table in ("assets", "sensor_readings", "maintenance_logs"):
         df = tables[table]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         frames.append(
             groups.agg(
                 F.lit(table).alias("table_name"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gridpulse.operators import quality
 from gridpulse.operators import reports as rp
 from gridpulse.operators.rollups import efficiency_metrics
 from gridpulse.sources.tables import read_fleet
@@ -48,3 +49,10 @@ def test_report_consistency(fleet):
     assert trend_events == ranking_events
     ordered = [r.ytd_efficiency_pct for r in ranking.collect()]
     assert ordered == sorted(ordered, key=lambda v: (v is not None, v))
+
+
+def test_rows_are_dealt_out_before_repeats_are_counted(spark):
+    table = spark.createDataFrame([("A", 1), ("A", 1), (None, 1), (None, 1), ("B", 2)], "name string, n int")
+    counts = quality.exact_repeat_counts({name: table for name in ("assets", "sensor_readings", "maintenance_logs")})
+    assert [tuple(r)[1:] for r in counts.collect()] == [(5, 3, 2)] * 3
+    assert counts._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") >= 3
