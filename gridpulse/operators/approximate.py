@@ -133,6 +133,7 @@ def _clip_groups(sigmas: float):
                 while True:
                     size = np.bincount(group, minlength=n)
                     mean = np.bincount(group, kept, n) / size
+                    mean += np.bincount(group, kept - mean[group], n) / size  # makes up for the sum's rounding
                     distance = np.abs(kept - mean[group])
                     deviation = np.sqrt(np.bincount(group, distance**2, n) / size)
                     keep = distance <= sigmas * deviation[group]
