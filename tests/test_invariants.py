@@ -52,7 +52,7 @@ def test_report_consistency(fleet):
 
 
 def test_rows_are_dealt_out_before_repeats_are_counted(spark):
-    table = spark.createDataFrame([("A", 1), ("A", 1), (None, 1), (None, 1), ("B", 2)], "name string, n int")
+    table = spark.createDataFrame([("A", 1), ("A", 1), (None, 1), (None, 1), ("B", 2)], "name string, size int")
     counts = quality.exact_repeat_counts({name: table for name in ("assets", "sensor_readings", "maintenance_logs")})
     assert [tuple(r)[1:] for r in counts.collect()] == [(5, 3, 2)] * 3
-    assert counts._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") >= 3
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 3
