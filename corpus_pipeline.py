@@ -33,9 +33,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode each text and decode it again."""
+    """Encode each text and decode it again.
+
+    The ids are stored in between, so that no task needs a Python worker for
+    each of the two steps at the same time.
+    """
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    return bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    return bpe.decode_documents(stored(bpe.encode_documents(docs, tokenizer), "corpus-ids"), tokenizer)
 
 
 STAGES = [

@@ -25,6 +25,12 @@ def test_run_encodes_what_is_left(spark):
     assert rows.where("length(decoded) = 0").count() == 0 < rows.count()
 
 
+def test_encoding_and_decoding_run_in_tasks_of_their_own(spark):
+    docs = read_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plan = corpus_pipeline.encode(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_stages_take_odd_tables(spark):
     # Made-up rows: missing values in every column, repeated rows, and names that need quoting.
     long = " ".join(f"word{i} is here." for i in range(40))
