@@ -74,13 +74,14 @@ def alert_limit_backtest(readings: DataFrame, jobs: DataFrame, last_log_date: Da
     repair_days = jobs.where(is_failure_job()).select("asset_id", F.col("date").alias("repair_date")).distinct()
     around = repair_days.select("asset_id", "repair_date", F.explode(F.sequence(F.date_sub("repair_date", days), F.col("repair_date"))).alias("date"))
     levels = readings.select("asset_id", "date", _level("vibration_mm", vibration).alias("v"), _level("temperature_c", temperature).alias("t"))
-    levels = levels.where("v > 0 or t > 0").groupBy("asset_id", "date", "v", "t").agg(F.count("*").alias("n"))
-    followed = around.select("asset_id", "date").distinct().withColumn("followed", F.lit(True))
+    levels = levels.where("v > 0 or t > 0")
+    # Shuffle joins, since Spark's size estimate misses the many days of each repair and would broadcast them.
+    followed = around.select("asset_id", "date").distinct().withColumn("followed", F.lit(True)).hint("merge")
     judged = F.coalesce(F.date_add("date", days) <= last_log_date.scalar(), F.lit(False))
     alerts = levels.join(followed, ["asset_id", "date"], "left").withColumn("judged", judged).groupBy("v", "t").agg(
-        F.sum("n").alias("alerts"), F.sum(F.when(F.col("judged"), F.col("n"))).alias("judged_alerts"), F.sum(F.when(F.col("judged") & F.col("followed"), F.col("n"))).alias("followed_alerts")
+        F.count("*").alias("alerts"), F.count_if("judged").alias("judged_alerts"), F.count_if(F.col("judged") & F.col("followed")).alias("followed_alerts")
     )
-    before = around.join(levels, ["asset_id", "date"]).groupBy("asset_id", "repair_date").agg(F.max("v").alias("v"), F.max("t").alias("t"))
+    before = around.hint("merge").join(levels, ["asset_id", "date"]).groupBy("asset_id", "repair_date").agg(F.max("v").alias("v"), F.max("t").alias("t"))
     warned = before.groupBy("v", "t").agg(F.count("*").alias("warned"))
 
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(float(v)).alias("vibration_limit"), F.lit(float(t)).alias("temperature_limit")) for i, v in enumerate(vibration) for j, t in enumerate(temperature)])

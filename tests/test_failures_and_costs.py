@@ -32,6 +32,12 @@ def test_matches_reference(spark, name, scale):
     assert_close_rows(job(spark, tables_dir(scale)), duckdb_over(tables_dir(scale)), sql)
 
 
+def test_days_before_repairs_are_never_broadcast(spark):
+    plan = batch.alert_limit_backtest(spark, tables_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "date" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_long_episodes_find_each_repair_once(spark):
     day = lambda n: dt.date(2023, 1, 1) + dt.timedelta(n)
     episodes = spark.createDataFrame([("A", day(0), day(200), 3), ("A", day(300), day(300), 0), ("B", day(5), day(6), 1)], "asset_id string, start_date date, end_date date, high_risk_days long")
