@@ -141,21 +141,23 @@ def ingest_sensor_readings_job(spark: SparkSession, tables_dir: str, out_dir: st
     Writes ``sensor_readings`` (clean), ``sensor_readings_quarantine`` (current
     versions naming unlisted assets, with the reason) and
     ``sensor_readings_ingest_report`` (counts of rows read, versions
-    superseded, exact repeats dropped, readings kept and quarantined).
+    superseded, exact repeats dropped, readings kept and quarantined). The view
+    ``sensor_readings_current`` shows the current versions of both tables.
     Returns the clean table read back.
     """
     out = _output(spark, out_dir, "ingest_sensor_readings")
     assets = read_table(spark, tables_dir, "assets")
     raw = read_table(spark, tables_dir, "sensor_readings")
-    # One stored copy of the current versions, split into clean and
-    # quarantined rows without recomputing the version pick.
-    current = store_table(current_readings(raw), "sensor_readings_current", out.table("sensor_readings_current"))
-    clean = store_table(listed(current, assets), "sensor_readings", out.table("sensor_readings"))
+    # A reading names one asset in all its versions, so the feed is split before the
+    # version pick: each row is shuffled and stored once, as clean or as quarantined.
+    columns = raw.columns
+    clean = store_table(current_readings(listed(raw, assets)).select(*columns), "sensor_readings", out.table("sensor_readings"))
     quarantine = store_table(
-        unlisted(current, assets).withColumn("reason", F.lit("unknown_asset")),
+        current_readings(unlisted(raw, assets)).withColumn("reason", F.lit("unknown_asset")),
         "sensor_readings_quarantine",
         out.table("sensor_readings_quarantine"),
     )
+    clean.unionByName(quarantine.select(*columns)).createOrReplaceTempView("sensor_readings_current")
     versions = raw.select("reading_id", "reported_at").distinct().count()
     rows = raw.count()
     kept = clean.count()
@@ -164,7 +166,7 @@ def ingest_sensor_readings_job(spark: SparkSession, tables_dir: str, out_dir: st
         [(rows, versions - (kept + held), rows - versions, kept, held)], INGEST_REPORT
     )
     store_table(report, "sensor_readings_ingest_report", out.table("sensor_readings_ingest_report"))
-    return clean.select(*[c for c in raw.columns])
+    return clean
 
 
 def ingest_maintenance_logs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -199,15 +201,18 @@ def store_fleet_tables_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = _output(spark, out_dir, "store_fleet_tables")
     assets = read_table(spark, tables_dir, "assets")
-    readings = ingest_sensor_readings_job(spark, tables_dir, f"{out.root}/ingest_readings")
-    logs = ingest_maintenance_logs_job(spark, tables_dir, f"{out.root}/ingest_logs")
-    metrics = metrics_from_current(readings, logs, assets)  # from the stored rows, so versions are picked once
+    # Ingestion stores the clean readings and jobs where this job keeps its tables.
+    stored = {
+        "assets": store_table(assets, "assets", out.table("assets")),
+        "sensor_readings": ingest_sensor_readings_job(spark, tables_dir, out.root),
+        "maintenance_logs": ingest_maintenance_logs_job(spark, tables_dir, out.root),
+    }
+    metrics = metrics_from_current(stored["sensor_readings"], stored["maintenance_logs"], assets)  # versions are picked once
+    stored["efficiency_metrics"] = store_table(metrics, "efficiency_metrics", out.table("efficiency_metrics"))
     counts = []
-    for name, df in (("assets", assets), ("sensor_readings", readings), ("maintenance_logs", logs),
-                     ("efficiency_metrics", metrics)):
-        stored = store_table(df, name, out.table(name))
-        write_csv(stored, out.csv(name))
-        counts.append((name, stored.count()))
+    for name, df in stored.items():
+        write_csv(df, out.csv(name))
+        counts.append((name, df.count()))
     return spark.createDataFrame(counts, STORED_TABLES)
 
 

@@ -92,6 +92,16 @@ def test_store_fleet_tables_round_trip(spark, small, scratch_dir):
     assert dict(stored.dtypes)["reported_at"] == "timestamp"
 
 
+def test_readings_are_stored_once(spark, small, scratch_dir):
+    directory, con = small
+    storage.store_fleet_tables_job(spark, directory, scratch_dir)
+    folders = {os.path.dirname(f) for f in glob.glob(f"{scratch_dir}/**/*.parquet", recursive=True)}
+    held = {os.path.relpath(f, scratch_dir) for f in folders if "readings" in f and not f.endswith("report")}
+    assert held == {"tables/sensor_readings", "tables/sensor_readings_quarantine"}
+    readings = con.execute("SELECT count(DISTINCT reading_id) FROM sensor_readings").fetchone()[0]
+    assert spark.table("sensor_readings_current").count() == readings
+
+
 @pytest.mark.parametrize("cutoff", [dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc),
                                     dt.datetime(2023, 6, 15, 12, tzinfo=dt.timezone.utc)])
 def test_incremental_refresh_equals_full_build(spark, small, scratch_dir, cutoff):
