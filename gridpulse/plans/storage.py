@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -20,7 +20,7 @@ from gridpulse.functions.fleet import canonical_job_type, month_of
 from gridpulse.operators import anomalies as an
 from gridpulse.operators import maintenance as mt
 from gridpulse.operators import reports as rp
-from gridpulse.operators.cleaning import current_readings, listed, unique_jobs, unlisted
+from gridpulse.operators.cleaning import counted_readings, current_readings, listed, unique_jobs, unlisted
 from gridpulse.operators.rollups import (
     EFFICIENCY_METRICS_CTE,
     EFFICIENCY_METRICS_SQL,
@@ -149,16 +149,22 @@ def ingest_sensor_readings_job(spark: SparkSession, tables_dir: str, out_dir: st
     assets = read_table(spark, tables_dir, "assets")
     raw = read_table(spark, tables_dir, "sensor_readings")
     # A reading names one asset in all its versions, so the feed is split before the
-    # version pick: each row is shuffled and stored once, as clean or as quarantined.
+    # version pick: each row is shuffled and stored once, as clean or as quarantined,
+    # and its versions are counted on the way.
     columns = raw.columns
-    clean = store_table(current_readings(listed(raw, assets)).select(*columns), "sensor_readings", out.table("sensor_readings"))
+    counts = [Observation(), Observation()]
+    picked = [
+        counted_readings(part).observe(seen, F.sum("versions").alias("versions")).select(*columns)
+        for part, seen in zip((listed(raw, assets), unlisted(raw, assets)), counts)
+    ]
+    clean = store_table(picked[0], "sensor_readings", out.table("sensor_readings"))
     quarantine = store_table(
-        current_readings(unlisted(raw, assets)).withColumn("reason", F.lit("unknown_asset")),
+        picked[1].withColumn("reason", F.lit("unknown_asset")),
         "sensor_readings_quarantine",
         out.table("sensor_readings_quarantine"),
     )
     clean.unionByName(quarantine.select(*columns)).createOrReplaceTempView("sensor_readings_current")
-    versions = raw.select("reading_id", "reported_at").distinct().count()
+    versions = sum(seen.get.get("versions") or 0 for seen in counts)
     rows = raw.count()
     kept = clean.count()
     held = quarantine.count()

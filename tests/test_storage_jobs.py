@@ -10,9 +10,10 @@ import pytest
 
 from pyspark.sql.types import StructType
 
+from gridpulse.operators.cleaning import counted_readings, current_readings
 from gridpulse.plans import catalog, incremental, storage
 from gridpulse.sources.tables import read_csv
-from gridpulse.schemas import EFFICIENCY_METRICS
+from gridpulse.schemas import ASSETS, EFFICIENCY_METRICS, SENSOR_READINGS
 
 from fleet_checks import assert_same_rows, duckdb_over, rows_of, tables_dir
 
@@ -125,3 +126,30 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert [(r.id, str(r.day), r.done, r.note, r.month) for r in rows] == [
         (1, "2024-01-02", True, "", None), (2, "None", False, None, None), (3, "2024-01-03", None, "two\nlines", None),
     ]
+
+
+def made_up_feed(spark, rows):
+    """Made-up deliveries: reading number, asset, hour reported, output."""
+    day = dt.date(2023, 5, 1)
+    full = [(f"r{n}", asset, day, kw, 0.9, 20.0, 1.0, 24.0, dt.datetime(2023, 5, 2, hour), None) for n, asset, hour, kw in rows]
+    return spark.createDataFrame(full, SENSOR_READINGS)
+
+
+def test_versions_are_picked_and_counted_in_one_shuffle(spark):
+    feed = made_up_feed(spark, [(1, "A", 1, 1.0), (1, "A", 3, 3.0), (1, "A", 3, 3.0), (1, "A", 2, 2.0), (2, "A", 1, 5.0), (3, "B", 1, None)])
+    picked = counted_readings(feed)
+    assert picked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.reading_id: (r.output_kw, r.versions) for r in picked.collect()} == {"r1": (3.0, 3), "r2": (5.0, 1), "r3": (None, 1)}
+    assert picked.drop("versions").exceptAll(current_readings(feed)).isEmpty()
+
+
+@pytest.mark.parametrize("rows, report", [
+    ([(1, "A", 1, 1.0), (1, "A", 3, 3.0), (1, "A", 3, 3.0), (2, "gone", 1, 5.0), (2, "gone", 2, 5.0)], (5, 2, 1, 1, 1)),
+    ([(1, "A", 1, 1.0), (1, "A", 1, 1.0)], (2, 0, 1, 1, 0)),
+    ([], (0, 0, 0, 0, 0)),
+])
+def test_ingestion_report_counts(spark, scratch_dir, rows, report):
+    made_up_feed(spark, rows).write.parquet(f"{scratch_dir}/in/sensor_readings.parquet")
+    spark.createDataFrame([("A", "Wind Turbine", "Northern Grid", 1.0, 2000, "x", None)], ASSETS).write.parquet(f"{scratch_dir}/in/assets.parquet")
+    storage.ingest_sensor_readings_job(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert tuple(spark.table("sensor_readings_ingest_report").first()) == report
