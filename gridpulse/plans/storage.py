@@ -25,7 +25,6 @@ from gridpulse.operators.rollups import (
     EFFICIENCY_METRICS_CTE,
     EFFICIENCY_METRICS_SQL,
     METRIC_INPUT_COLUMNS,
-    efficiency_metrics,
     metrics_from_current,
 )
 from gridpulse.session import run_dir
@@ -56,7 +55,8 @@ def build_efficiency_metrics_job(spark: SparkSession, tables_dir: str, out_dir:
     """
     out = _output(spark, out_dir, "build_efficiency_metrics")
     assets, readings, logs = read_fleet(spark, tables_dir)
-    stored = store_table(efficiency_metrics(readings, logs, assets), "efficiency_metrics", out.table("efficiency_metrics"))
+    metrics = metrics_from_current(counted_readings(readings, METRIC_INPUT_COLUMNS), logs, assets)
+    stored = store_table(metrics, "efficiency_metrics", out.table("efficiency_metrics"))
     write_csv(stored, out.csv("efficiency_metrics"))
     return stored
 
